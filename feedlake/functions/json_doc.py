@@ -21,7 +21,8 @@ from pyspark.sql.functions import pandas_udf
 # number, boolean, null, or NULL when the text is not one strict JSON
 # document. members: for an object its member names in document order with
 # repeats; for an array of strings its items in order; otherwise NULL.
-SHAPE_TYPE = "struct<kind:string,members:array<string>>"
+# truthy: whether the document is truthy ({} [] null false 0 "" are not).
+SHAPE_TYPE = "struct<kind:string,members:array<string>,truthy:boolean>"
 
 
 class _Members(list):
@@ -42,14 +43,19 @@ def _check_text(text: str) -> None:
     text.encode("utf-8")
 
 
-def json_shape_of(text: str | None, decoder: json.JSONDecoder | None = None) -> tuple[str | None, list[str] | None]:
-    """Kind and members of ``text`` as one strict JSON document."""
+def json_shape_of(text: str | None, decoder: json.JSONDecoder | None = None) -> tuple[str | None, list[str] | None, bool | None]:
+    """Kind, members and truthiness of ``text`` as one strict JSON document."""
     if text is None:
-        return None, None
+        return None, None, None
     try:
         doc = (decoder or strict_decoder()).decode(text)
     except (ValueError, RecursionError):
-        return None, None
+        return None, None, None
+    kind, members = _kind_of(doc)
+    return kind, members, (bool(doc) if kind is not None else None)
+
+
+def _kind_of(doc) -> tuple[str | None, list[str] | None]:
     if isinstance(doc, _Members):
         names = [name for name, _ in doc]
         try:
@@ -76,25 +82,27 @@ def json_shape_of(text: str | None, decoder: json.JSONDecoder | None = None) ->
     return "number", None
 
 
-def json_shape_of_bytes(data: bytes | None, decoder: json.JSONDecoder | None = None) -> tuple[str | None, list[str] | None]:
+def json_shape_of_bytes(data: bytes | None, decoder: json.JSONDecoder | None = None) -> tuple[str | None, list[str] | None, bool | None]:
     """As :func:`json_shape_of`, for UTF-8 bytes; other bytes are not JSON."""
     if data is None:
-        return None, None
+        return None, None, None
     try:
         text = bytes(data).decode("utf-8")
     except UnicodeDecodeError:
-        return None, None
+        return None, None, None
     return json_shape_of(text, decoder)
 
 
 def _shapes(values: pd.Series, reader) -> pd.DataFrame:
-    kinds, members = [], []
+    kinds, members, truthy = [], [], []
     decoder = strict_decoder()
     for value in values:
-        kind, names = reader(value, decoder)
+        kind, names, truth = reader(value, decoder)
         kinds.append(kind)
         members.append(names)
-    return pd.DataFrame({"kind": kinds, "members": members})
+        truthy.append(truth)
+    frame = pd.DataFrame({"kind": kinds, "members": members, "truthy": truthy})
+    return frame.astype({"truthy": "boolean"})
 
 
 @pandas_udf(SHAPE_TYPE)

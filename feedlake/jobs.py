@@ -300,3 +300,232 @@ def run_request_validate(spark: SparkSession, tables_dir: str, out_dir: str | No
     days.where(F.col("reason").isNull()).write.parquet(f"{out_dir}/run_days")
     days.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/quarantine")
     return days
+
+
+# Runs with side effects -----------------------------------------------------
+
+
+def _portal(spark: SparkSession, tables_dir: str):
+    from feedlake.sources.portal import TablePortal
+
+    t = FeedTables(spark, tables_dir)
+    return TablePortal(t.portal_listings, t.portal_files)
+
+
+def _sink(spark: SparkSession, sink):
+    from feedlake.sinks.messages import TopicSink
+
+    return sink if sink is not None else TopicSink("parquet", new_run_dir(spark, "topic"))
+
+
+def _run_dates(spark: SparkSession, flow: str, run_dates, as_of) -> DataFrame:
+    if run_dates is None:
+        return spark.range(1).select(F.lit(flow).alias("flow"), man.previous_day(as_of).alias("list_date"))
+    return spark.createDataFrame([(flow, d) for d in run_dates], "flow string, list_date date")
+
+
+def daily_ingest(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, run_dates=None, as_of=None,
+                 root: str | None = None, topic: str | None = None, sink=None, announce: str = "listed") -> DataFrame:
+    """List, download, store and announce ``flow`` for the run dates.
+
+    Run dates default to the day before ``as_of`` (default: today). Any
+    listed file that does not download with status 200 fails the job.
+    Columns: list_date, outcome, filenames.
+    """
+    from feedlake.plans.ingest import ingest
+
+    code = flow.strip().lower()
+    result = ingest(
+        spark, _run_dates(spark, code, run_dates, as_of), _portal(spark, tables_dir),
+        root or new_run_dir(spark, "store"), _sink(spark, sink), new_run_dir(spark, "daily-ingest"),
+        strict=True, announce=announce, topic=topic or f"feed.{code}.files",
+    )
+    return result.days.select("list_date", "outcome", "filenames")
+
+
+def _requested(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
+    from feedlake.sources.requests import requested_ingest_days
+
+    requests = FeedTables(spark, tables_dir).run_requests
+    request_days(requests).where(F.col("reason").isNotNull()).write.parquet(f"{work_dir}/quarantine")
+    return materialize(requested_ingest_days(requests), f"{work_dir}/requested")
+
+
+def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, sink=None) -> DataFrame:
+    """Ingest every (flow, day) valid run requests name, isolating failed days.
+
+    Columns: flow, list_date, outcome, filenames.
+    """
+    from feedlake.plans.ingest import ingest
+
+    work = new_run_dir(spark, "backfill")
+    days = _requested(spark, tables_dir, work)
+    result = ingest(spark, days, _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
+                    _sink(spark, sink), work, strict=False)
+    return result.days.select("flow", "list_date", "outcome", "filenames")
+
+
+def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET, root: str | None = None,
+                  sink=None, receipt_log: str | None = None) -> DataFrame:
+    """Redo requested days not yet announced, fetching only unstored files.
+
+    New receipts are appended to ``receipt_log`` in the receipt log's
+    layout. Columns: flow, list_date, outcome, filenames, n_fetched,
+    n_skipped.
+    """
+    from feedlake.plans.ingest import ingest
+    from feedlake.reports.listings import stored_names
+
+    t = FeedTables(spark, tables_dir)
+    work = new_run_dir(spark, "resume")
+    requested = _requested(spark, tables_dir, work)
+    done = ann.announced_days(t.announcements).select(F.lower("flow").alias("flow"), "list_date")
+    open_days = requested.join(done, ["flow", "list_date"], "left_anti")
+    result = ingest(spark, open_days, _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
+                    _sink(spark, sink), work, strict=False, stored=stored_names(t.upload_receipts, bucket))
+    log = result.receipts.select(
+        F.abs(F.xxhash64(F.lit(work), "filename")).alias("receipt_id"),
+        "listing_id",
+        F.col("filename").alias("object_name"),
+        F.lit(bucket).alias("bucket"),
+        "ok",
+        "error",
+        F.current_timestamp().alias("uploaded_at"),
+    )
+    log.write.mode("append").parquet(receipt_log or new_run_dir(spark, "receipt-log"))
+    return result.days
+
+
+def backfill_until_complete(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
+                            root: str | None = None, sink=None, max_rounds: int = 3) -> DataFrame:
+    """Retry backfill rounds until each requested day is announced or given up.
+
+    Columns: flow, list_date, outcome, rounds, state, filenames.
+    """
+    from feedlake.plans.announce import backfill_until_complete as rounds
+
+    t = FeedTables(spark, tables_dir)
+    work = new_run_dir(spark, "backfill-rounds")
+    requested = _requested(spark, tables_dir, work)
+    return rounds(spark, requested, t.announcements, t.upload_receipts, _portal(spark, tables_dir),
+                  root or new_run_dir(spark, "store"), _sink(spark, sink), work, bucket, max_rounds)
+
+
+def reannounce_days(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, bucket: str = DEFAULT_BUCKET,
+                    first_day=None, last_day=None, sink=None) -> DataFrame:
+    """Publish the missing announcement of every fully stored day.
+
+    Columns: topic, list_date, msg_key, msg_value.
+    """
+    from feedlake.plans.announce import reannounce_days as missing
+
+    t = FeedTables(spark, tables_dir)
+    rows = materialize(
+        missing(t.portal_listings, t.upload_receipts, t.announcements, flow, bucket, first_day, last_day),
+        new_run_dir(spark, "reannounce"),
+    )
+    _sink(spark, sink).publish(rows)
+    return rows
+
+
+def feed_mirror(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, first_day=None, last_day=None,
+                root: str | None = None) -> DataFrame:
+    """Store every listed file of a date range unchanged, failures as rows.
+
+    Columns: list_date, filename, status, ok, n_bytes.
+    """
+    from feedlake.plans.mirror import feed_mirror as mirror
+    from feedlake.plans.mirror import published_names
+
+    work = new_run_dir(spark, "mirror")
+    names = published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
+    return mirror(names, _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+
+
+def decompress_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, first_day=None,
+                       last_day=None, root: str | None = None) -> DataFrame:
+    """Download listed files leniently, gunzip them and store them as .csv.
+
+    Columns: filename, object_name, n_bytes, ok, error.
+    """
+    from feedlake.plans.mirror import decompress_publish as publish
+    from feedlake.plans.mirror import published_names
+
+    work = new_run_dir(spark, "decompress-publish")
+    names = published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
+    return publish(names.select("filename"), _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+
+
+def _manifest(spark: SparkSession, tables_dir: str, flow: str, list_dates, work: str) -> DataFrame:
+    answers = lst.day_answers(FeedTables(spark, tables_dir).portal_listings, flow)
+    if list_dates is not None:
+        answers = answers.where(F.col("list_date").isin(*[F.lit(d).cast("date") for d in list_dates]))
+    return materialize(man.manifest_explode(answers), f"{work}/manifest")
+
+
+def fetch_strict(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
+    """Download every manifest file; any status but 200 fails the job."""
+    from feedlake.operators.fetch import fetch_strict as fetch
+
+    work = new_run_dir(spark, "fetch")
+    return fetch(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+
+
+def fetch_lenient(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
+    """Download every manifest file, keeping failures as rows."""
+    from feedlake.operators.fetch import fetch_lenient as fetch
+
+    work = new_run_dir(spark, "fetch")
+    return fetch(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+
+
+def object_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store every 200-status served file under its own name; one receipt each."""
+    from feedlake.sinks.objects import write_objects
+
+    files = FeedTables(spark, tables_dir).portal_files.where(F.col("status") == 200)
+    staged = files.select(F.col("file_name").alias("object_name"), "content")
+    receipts = write_objects(staged, root or new_run_dir(spark, "store"))
+    return materialize(receipts, new_run_dir(spark, "object-write"))
+
+
+def message_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, topic: str = "files",
+                    sink=None) -> DataFrame:
+    """Publish each day's announcement of ``flow`` and read the topic back.
+
+    Columns: topic, msg_key, n_files.
+    """
+    from feedlake.sinks.messages import delivered
+
+    target = _sink(spark, sink)
+    messages = manifest_message(spark, tables_dir, flow).withColumn("topic", F.lit(topic))
+    target.publish(messages)
+    return delivered(target.read_back(spark))
+
+
+def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None,
+                          quarantine_dir: str | None = None) -> DataFrame:
+    """Gunzip and store every valid served file; quarantine the others.
+
+    Input: served files with status below 400. Bad archives are written to
+    ``quarantine_dir`` with their original bytes and reason. Columns:
+    file_name, object_name, n_bytes, sha, reason.
+    """
+    from feedlake.sinks.objects import write_objects
+    from feedlake.workspace import broadcast_if_small
+
+    files = FeedTables(spark, tables_dir).portal_files.where(F.col("status") < 400)
+    checked = dec.decompress_or_quarantine(files)
+    receipts = materialize(
+        write_objects(checked, root or new_run_dir(spark, "store"), name_col="object_name",
+                      keep=["file_name", "object_name", "sha", "reason"], error_col="reason"),
+        new_run_dir(spark, "decompress-quarantine"),
+    )
+    bad = receipts.where(F.col("reason").isNotNull()).select("file_name", "reason")
+    files.join(broadcast_if_small(bad), "file_name", "inner").write.parquet(
+        quarantine_dir or new_run_dir(spark, "archive-quarantine")
+    )
+    return receipts.select(
+        "file_name", "object_name",
+        F.when(F.col("reason").isNull(), F.col("n_bytes")).alias("n_bytes"), "sha", "reason",
+    )

@@ -71,7 +71,12 @@ def manifest_explode(answers: DataFrame, keys: tuple[str, ...] = ("list_date",))
     ok = answers.where(
         F.coalesce((F.col("status") == 200) & (F.col("kind") == "object"), F.lit(False))
     )
-    return ok.select(
+    return explode_names(ok, keys)
+
+
+def explode_names(answers: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """(keys, pos, filename) for each distinct name of ``members``, in order."""
+    return answers.select(
         *keys, F.posexplode(distinct_names(F.col("members"))).alias("pos", "filename")
     ).withColumn("pos", F.col("pos").cast("int"))
 

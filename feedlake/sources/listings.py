@@ -39,11 +39,14 @@ def redact(text: Column) -> Column:
 
 
 def with_shape(listings: DataFrame) -> DataFrame:
-    """Add ``kind`` and ``members`` (names with repeats) of each body."""
+    """Add ``kind``, ``members`` (names with repeats) and ``truthy`` of each body."""
     shaped = listings.withColumn("_shape", json_shape("body"))
-    return shaped.withColumn("kind", F.col("_shape.kind")).withColumn(
-        "members", F.col("_shape.members")
-    ).drop("_shape")
+    return (
+        shaped.withColumn("kind", F.col("_shape.kind"))
+        .withColumn("members", F.col("_shape.members"))
+        .withColumn("truthy", F.col("_shape.truthy"))
+        .drop("_shape")
+    )
 
 
 def usable(status: Column, kind: Column) -> Column:
