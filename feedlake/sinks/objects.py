@@ -65,7 +65,7 @@ def put_object(fs, base: str, local: bool, name: str, chunks) -> int:
     fs.create_dir(parent, recursive=True)
     path = f"{parent}/.{uuid.uuid4().hex}.part" if local else target
     size = 0
-    with fs.open_output_stream(path) as out:
+    with fs.open_output_stream(path, compression=None) as out:
         for chunk in chunks:
             out.write(chunk)
             size += len(chunk)
@@ -154,7 +154,7 @@ def copy_objects(df: DataFrame, root: str, path_col: str = "path", name_col: str
                         raise FileNotFoundError(f"source is missing: {path}")
 
                     def run():
-                        with src_fs.open_input_stream(src_path) as src:
+                        with src_fs.open_input_stream(src_path, compression=None) as src:
                             return put_object(fs, base, local, name, iter(lambda: src.read(COPY_CHUNK), b""))
 
                     size = _with_retries(run)
@@ -170,5 +170,5 @@ def copy_objects(df: DataFrame, root: str, path_col: str = "path", name_col: str
 def read_object(root: str, name: str) -> bytes:
     """The bytes stored under ``root/<name>`` (for checks and tools)."""
     fs, base, _ = open_store(root)
-    with fs.open_input_stream(f"{base}/{name}") as src:
+    with fs.open_input_stream(f"{base}/{name}", compression=None) as src:
         return src.read()

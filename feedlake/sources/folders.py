@@ -74,7 +74,7 @@ def read_files(listing: DataFrame, parallelism: int | None = None) -> DataFrame:
             contents = []
             for path in cols["path"]:
                 fs, file_path, _ = open_store(path)
-                with fs.open_input_stream(file_path) as src:
+                with fs.open_input_stream(file_path, compression=None) as src:
                     contents.append(src.read())
             cols["content"] = contents
             yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
