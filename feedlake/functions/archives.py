@@ -18,6 +18,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -107,7 +108,7 @@ def count_records(payload: bytes) -> tuple[int, int | None]:
     count = None
     if trailer is not None and trailer.startswith(b"FTR|"):
         rest = trailer[4:]
-        if _INTEGER.fullmatch(rest):
+        if _INTEGER.fullmatch(rest) and -(2**63) <= int(rest) < 2**63:
             count = int(rest)
     return n_records, count
 
@@ -120,9 +121,20 @@ def _is_utf8(payload: bytes) -> bool:
     return True
 
 
-REPORT_TYPE = (
-    "struct<verdict:string,members:int,n_bytes:bigint,crlf:boolean,utf8:boolean,sha:string>"
-)
+REPORT_TYPE = T.StructType([
+    T.StructField("verdict", T.StringType()),
+    T.StructField("members", T.IntegerType()),
+    T.StructField("n_bytes", T.LongType()),
+    T.StructField("crlf", T.BooleanType()),
+    T.StructField("utf8", T.BooleanType()),
+    T.StructField("sha", T.StringType()),
+])
+GUNZIP_TYPE = T.StructType([T.StructField("verdict", T.StringType()), T.StructField("content", T.BinaryType())])
+COUNTS_TYPE = T.StructType([
+    T.StructField("verdict", T.StringType()),
+    T.StructField("n_records", T.LongType()),
+    T.StructField("trailer_count", T.LongType()),
+])
 
 
 @pandas_udf(REPORT_TYPE)
@@ -148,7 +160,7 @@ def gzip_report(content: Column | str) -> Column:
     return _gzip_report(F.col(content) if isinstance(content, str) else content)
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def _gunzip_strict(names: pd.Series, contents: pd.Series) -> pd.Series:
     return pd.Series([gunzip_exact(n, c) for n, c in zip(names, contents)], dtype=object)
 
@@ -160,7 +172,7 @@ def gunzip_strict(name: Column | str, content: Column | str) -> Column:
     return _gunzip_strict(name, content)
 
 
-@pandas_udf("struct<verdict:string,content:binary>")
+@pandas_udf(GUNZIP_TYPE)
 def _gunzip_lenient(contents: pd.Series) -> pd.DataFrame:
     verdicts, payloads = [], []
     for data in contents:
@@ -175,7 +187,7 @@ def gunzip_lenient(content: Column | str) -> Column:
     return _gunzip_lenient(F.col(content) if isinstance(content, str) else content)
 
 
-@pandas_udf("struct<verdict:string,n_records:bigint,trailer_count:bigint>")
+@pandas_udf(COUNTS_TYPE)
 def _record_counts(contents: pd.Series) -> pd.DataFrame:
     rows = []
     for data in contents:

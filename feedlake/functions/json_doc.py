@@ -15,6 +15,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Shape of a document: kind is one of object, string_array, array, string,
@@ -22,7 +23,11 @@ from pyspark.sql.functions import pandas_udf
 # document. members: for an object its member names in document order with
 # repeats; for an array of strings its items in order; otherwise NULL.
 # truthy: whether the document is truthy ({} [] null false 0 "" are not).
-SHAPE_TYPE = "struct<kind:string,members:array<string>,truthy:boolean>"
+SHAPE_TYPE = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("members", T.ArrayType(T.StringType())),
+    T.StructField("truthy", T.BooleanType()),
+])
 
 
 class _Members(list):
@@ -134,7 +139,7 @@ def names_json_text(names: list[str]) -> str:
     return json.dumps(list(names), indent=2, ensure_ascii=True)
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def _names_json_bytes(names: pd.Series) -> pd.Series:
     return names.map(lambda xs: None if xs is None else names_json_text(list(xs)).encode("utf-8"))
 

@@ -131,3 +131,17 @@ def flow_matches(col: Column, flow: str) -> Column:
     """A flow column equals ``flow`` ignoring case and surrounding blanks."""
     return flow_key(col) == flow.strip().lower()
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FLOW_FILTER_SQL = """
+SELECT file_name, flow, status, content_type, last_modified FROM portal_files
+WHERE contains(lower(file_name), 's0142')
+"""
+
+OBJECT_NAMES_SQL = r"""
+SELECT file_name AS filename,
+       replace(regexp_extract(file_name, '([^/\\]*)$', 1), '.gz', '.csv') AS object_name
+FROM portal_files
+"""

@@ -111,3 +111,47 @@ def stored_size_mismatch(objects: DataFrame, files: DataFrame) -> DataFrame:
     return joined.where(F.col("length") != F.col("served_length")).select(
         "path", "object_name", F.col("length").alias("stored_length"), "served_length"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the reports above whose result SQL states exactly; tests compare with it.
+
+DOWNLOAD_STATUS_SUMMARY_SQL = """
+SELECT flow, status, count(*) AS n_files,
+       coalesce(sum(octet_length(content)), 0) AS n_bytes,
+       sum(CASE WHEN octet_length(content) = 0 THEN 1 ELSE 0 END) AS n_empty,
+       count(*) / sum(count(*)) OVER (PARTITION BY flow) AS share
+FROM portal_files GROUP BY flow, status
+"""
+
+CSV_NAME_COLLISIONS_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT file_name,
+         replace(regexp_extract(file_name, '([^/\\]*)$', 1), '.gz', '.csv') AS object_name
+  FROM portal_files)
+SELECT object_name, count(*) AS n_sources, list_sort(list(file_name)) AS sources
+FROM m GROUP BY object_name HAVING count(*) >= 2
+"""
+
+ORPHAN_OBJECTS_SQL = r"""
+WITH s AS (
+  SELECT path, length, modificationTime,
+         CASE WHEN regexp_matches(path, '(?s)^store://[^/]+/.+$')
+              THEN regexp_extract(path, '(?s)^store://([^/]+)/(.+)$', 1) END AS bucket,
+         CASE WHEN regexp_matches(path, '(?s)^store://[^/]+/.+$')
+              THEN regexp_extract(path, '(?s)^store://([^/]+)/(.+)$', 2) END AS object_name
+  FROM stored_objects)
+SELECT path, bucket, object_name, length, modificationTime FROM s
+WHERE NOT EXISTS (SELECT 1 FROM upload_receipts r
+                  WHERE r.ok AND r.bucket = s.bucket AND r.object_name = s.object_name)
+"""
+
+STORED_SIZE_MISMATCH_SQL = r"""
+WITH s AS (
+  SELECT path, length,
+         regexp_extract(path, '(?s)^store://([^/]+)/(.+)$', 2) AS object_name
+  FROM stored_objects WHERE regexp_matches(path, '(?s)^store://[^/]+/.+$'))
+SELECT s.path, s.object_name, s.length AS stored_length, octet_length(f.content) AS served_length
+FROM s JOIN portal_files f ON f.file_name = s.object_name AND f.status = 200
+WHERE s.length <> octet_length(f.content)
+"""

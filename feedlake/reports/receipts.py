@@ -51,3 +51,33 @@ def retry_failed_uploads(receipts: DataFrame) -> DataFrame:
         F.col("_last.error").alias("last_error"),
         F.coalesce(F.col("failed_attempts"), F.lit(0)).cast("int").alias("failed_attempts"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+RECEIPT_FAILURE_SUMMARY_SQL = """
+SELECT bucket, CAST(timezone('UTC', uploaded_at) AS DATE) AS day, error,
+       count(DISTINCT receipt_id) AS n_failures, count(DISTINCT object_name) AS n_objects,
+       min(uploaded_at) AS first_at, max(uploaded_at) AS last_at
+FROM upload_receipts WHERE NOT ok GROUP BY ALL
+"""
+
+RETRY_FAILED_UPLOADS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM upload_receipts),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY bucket, object_name
+                               ORDER BY uploaded_at DESC, receipt_id DESC) AS rn
+  FROM r),
+last_ok AS (
+  SELECT bucket, object_name, uploaded_at AS ok_at, receipt_id AS ok_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY bucket, object_name
+                                 ORDER BY uploaded_at DESC, receipt_id DESC) AS rn
+    FROM r WHERE ok) WHERE rn = 1)
+SELECT o.bucket, o.object_name, o.listing_id, o.uploaded_at AS last_attempt_at, o.error AS last_error,
+       (SELECT count(*) FROM r f
+        WHERE f.bucket = o.bucket AND f.object_name = o.object_name AND NOT f.ok
+          AND (l.ok_at IS NULL OR f.uploaded_at > l.ok_at
+               OR (f.uploaded_at = l.ok_at AND f.receipt_id > l.ok_id))) AS failed_attempts
+FROM ordered o LEFT JOIN last_ok l USING (bucket, object_name)
+WHERE o.rn = 1 AND NOT o.ok
+"""
