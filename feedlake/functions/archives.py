@@ -137,8 +137,7 @@ COUNTS_TYPE = T.StructType([
 ])
 
 
-@pandas_udf(REPORT_TYPE)
-def _gzip_report(contents: pd.Series) -> pd.DataFrame:
+def _gzip_report_batch(contents: pd.Series) -> pd.DataFrame:
     rows = []
     for data in contents:
         verdict, members, payload = inspect_gzip(data)
@@ -160,8 +159,7 @@ def gzip_report(content: Column | str) -> Column:
     return _gzip_report(F.col(content) if isinstance(content, str) else content)
 
 
-@pandas_udf(T.BinaryType())
-def _gunzip_strict(names: pd.Series, contents: pd.Series) -> pd.Series:
+def _gunzip_strict_batch(names: pd.Series, contents: pd.Series) -> pd.Series:
     return pd.Series([gunzip_exact(n, c) for n, c in zip(names, contents)], dtype=object)
 
 
@@ -172,8 +170,7 @@ def gunzip_strict(name: Column | str, content: Column | str) -> Column:
     return _gunzip_strict(name, content)
 
 
-@pandas_udf(GUNZIP_TYPE)
-def _gunzip_lenient(contents: pd.Series) -> pd.DataFrame:
+def _gunzip_lenient_batch(contents: pd.Series) -> pd.DataFrame:
     verdicts, payloads = [], []
     for data in contents:
         verdict, _, payload = inspect_gzip(data)
@@ -187,8 +184,7 @@ def gunzip_lenient(content: Column | str) -> Column:
     return _gunzip_lenient(F.col(content) if isinstance(content, str) else content)
 
 
-@pandas_udf(COUNTS_TYPE)
-def _record_counts(contents: pd.Series) -> pd.DataFrame:
+def _record_counts_batch(contents: pd.Series) -> pd.DataFrame:
     rows = []
     for data in contents:
         verdict, _, payload = inspect_gzip(data)
@@ -203,3 +199,11 @@ def _record_counts(contents: pd.Series) -> pd.DataFrame:
 def record_counts(content: Column | str) -> Column:
     """Struct (verdict, n_records, trailer_count) of a gzip column."""
     return _record_counts(F.col(content) if isinstance(content, str) else content)
+
+
+# Marked nondeterministic so that Catalyst never copies a call into a
+# pushed-down filter: each file or body is parsed exactly once.
+_gzip_report = pandas_udf(_gzip_report_batch, REPORT_TYPE).asNondeterministic()
+_gunzip_strict = pandas_udf(_gunzip_strict_batch, T.BinaryType()).asNondeterministic()
+_gunzip_lenient = pandas_udf(_gunzip_lenient_batch, GUNZIP_TYPE).asNondeterministic()
+_record_counts = pandas_udf(_record_counts_batch, COUNTS_TYPE).asNondeterministic()

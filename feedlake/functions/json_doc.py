@@ -110,13 +110,11 @@ def _shapes(values: pd.Series, reader) -> pd.DataFrame:
     return frame.astype({"truthy": "boolean"})
 
 
-@pandas_udf(SHAPE_TYPE)
-def _json_shape_text(values: pd.Series) -> pd.DataFrame:
+def _json_shape_text_batch(values: pd.Series) -> pd.DataFrame:
     return _shapes(values, json_shape_of)
 
 
-@pandas_udf(SHAPE_TYPE)
-def _json_shape_binary(values: pd.Series) -> pd.DataFrame:
+def _json_shape_binary_batch(values: pd.Series) -> pd.DataFrame:
     return _shapes(values, json_shape_of_bytes)
 
 
@@ -139,11 +137,17 @@ def names_json_text(names: list[str]) -> str:
     return json.dumps(list(names), indent=2, ensure_ascii=True)
 
 
-@pandas_udf(T.BinaryType())
-def _names_json_bytes(names: pd.Series) -> pd.Series:
+def _names_json_bytes_batch(names: pd.Series) -> pd.Series:
     return names.map(lambda xs: None if xs is None else names_json_text(list(xs)).encode("utf-8"))
 
 
 def names_json_bytes(col: Column | str) -> Column:
     """UTF-8 bytes of :func:`names_json_text` for an array-of-strings column."""
     return _names_json_bytes(F.col(col) if isinstance(col, str) else col)
+
+
+# Marked nondeterministic so that Catalyst never copies a call into a
+# pushed-down filter: each file or body is parsed exactly once.
+_json_shape_text = pandas_udf(_json_shape_text_batch, SHAPE_TYPE).asNondeterministic()
+_json_shape_binary = pandas_udf(_json_shape_binary_batch, SHAPE_TYPE).asNondeterministic()
+_names_json_bytes = pandas_udf(_names_json_bytes_batch, T.BinaryType()).asNondeterministic()

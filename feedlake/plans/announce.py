@@ -54,15 +54,18 @@ def backfill_until_complete(spark: SparkSession, requested: DataFrame, records:
     Each round ingests the days still open (isolated, skipping names already
     stored); days whose outcome may change on a retry (list, fetch or publish
     failures) stay open for the next round. After ``max_rounds`` the rest is
-    given up. Columns: flow, list_date, outcome, rounds, state, filenames.
+    given up, and so is everything when a round publishes nothing new and
+    leaves as many days open as before (a retry would see the same answers).
+    Columns: flow, list_date, outcome, rounds, state, filenames.
     """
     wanted = materialize(requested.select(F.lower("flow").alias("flow"), "list_date").distinct(), f"{work_dir}/wanted")
     done = announced_days(records).select(F.lower("flow").alias("flow"), "list_date")
     pending = materialize(wanted.join(done, DAY, "left_anti"), f"{work_dir}/round-0-open")
     stored = stored_names(receipts, bucket)
     rounds = []
+    n_open = pending.count()
     for number in range(1, max_rounds + 1):
-        if pending.limit(1).count() == 0:
+        if n_open == 0:
             break
         result = ingest(spark, pending, portal, root, sink, f"{work_dir}/round-{number}", strict=False, stored=stored)
         rounds.append(result.days.withColumn("round", F.lit(number)))
@@ -70,6 +73,11 @@ def backfill_until_complete(spark: SparkSession, requested: DataFrame, records:
         pending = materialize(
             result.days.where(F.col("outcome").isin(*RETRYABLE)).select(*DAY), f"{work_dir}/round-{number}-open"
         )
+        still_open = pending.count()
+        progressed = result.days.where(F.col("outcome") == "published").limit(1).count() > 0
+        if not progressed and still_open == n_open and number > 1:
+            break
+        n_open = still_open
     before = wanted.join(done, DAY, "left_semi").select(
         *DAY, F.lit("announced_before").alias("outcome"), F.lit(0).alias("round"),
         F.array().cast("array<string>").alias("filenames"),
