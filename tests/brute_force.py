@@ -617,3 +617,129 @@ def distinct_names_by_month(folder):
     for row in _usable_rows(folder):
         groups[(row["flow"], row["list_date"].replace(day=1))].update(row["names"])
     return {key: len(v) for key, v in groups.items() if v}
+
+
+# Ingest runs ------------------------------------------------------------------
+
+
+def served_files(folder):
+    return {f["file_name"]: f for f in load(folder, "portal_files")}
+
+
+def day_outcome(folder, flow, day, served=None):
+    """(outcome before publishing, names) of a day of ``flow`` (lower-case)."""
+    served = served if served is not None else served_files(folder)
+    rows = [r for r in load(folder, "portal_listings") if r["flow"].strip().lower() == flow and r["list_date"] == day]
+    if not rows:
+        return "list_failed", []
+    row = latest(rows)
+    ok, value = parse(row["body"])
+    if row["status"] != 200 or not ok:
+        return "list_failed", []
+    truthy = bool(value[1]) if is_object(value) else bool(value)
+    if not truthy:
+        return "no_data", []
+    if not is_object(value):
+        return "list_failed", []
+    names = first_names(value[1])
+    if any((served.get(n) or {"status": 404})["status"] != 200 for n in names):
+        return "fetch_failed", []
+    return "published", names
+
+
+def requested_ingest_days(folder):
+    return sorted({(flow, day) for _, flow, mode, day, reason in run_request_validate(folder)
+                   if reason is None and mode in ("daily", "backfill")})
+
+
+def backfill_ingest(folder):
+    served = served_files(folder)
+    return [(flow, day, *day_outcome(folder, flow, day, served)) for flow, day in requested_ingest_days(folder)]
+
+
+def ingest_resume(folder, bucket=BUCKET):
+    served = served_files(folder)
+    done = {(f.lower(), d) for f, d in _announced_days(folder)}
+    stored = {r["object_name"] for r in load(folder, "upload_receipts") if r["ok"] and r["bucket"] == bucket}
+    out = []
+    for flow, day in requested_ingest_days(folder):
+        if (flow, day) in done:
+            continue
+        outcome, names = day_outcome(folder, flow, day, served)
+        if outcome == "fetch_failed":
+            # Only names not already stored are downloaded, so only they can fail the day.
+            rows = [r for r in load(folder, "portal_listings") if r["flow"].strip().lower() == flow and r["list_date"] == day]
+            listed = first_names(parse(latest(rows)["body"])[1][1])
+            fetched = [n for n in listed if n not in stored]
+            if all((served.get(n) or {"status": 404})["status"] == 200 for n in fetched):
+                outcome, names = "published", listed
+        n_skipped = sum(1 for n in names if n in stored) if outcome == "published" else 0
+        n_fetched = len(names) - n_skipped if outcome == "published" else 0
+        out.append((flow, day, outcome, names if outcome == "published" else [], n_fetched, n_skipped))
+    return out
+
+
+def ready_names(folder, flow="s0142"):
+    """Distinct names of the flow's days that list files, with the earliest such day."""
+    first = {}
+    for day, row in day_answers(folder, flow).items():
+        ok, value = parse(row["body"])
+        if row["status"] == 200 and ok and is_object(value) and value[1]:
+            for name in first_names(value[1]):
+                first[name] = min(first.get(name, day), day)
+    return first
+
+
+def escapes(name):
+    return name == "" or name.startswith(("/", "\\")) or ".." in re.split(r"[/\\]", name)
+
+
+def feed_mirror(folder, flow="s0142"):
+    served = served_files(folder)
+    out = []
+    for name, day in ready_names(folder, flow).items():
+        f = served.get(name) or {"status": 404, "content": None}
+        ok = f["status"] < 400 and not escapes(name)
+        out.append((day, name, f["status"], ok, len(f["content"]) if ok else None))
+    return out
+
+
+def csv_name(name):
+    return re.split(r"[/\\]", name)[-1].replace(".gz", ".csv")
+
+
+def decompress_publish(folder, flow="s0142"):
+    served = served_files(folder)
+    out = []
+    for name in ready_names(folder, flow):
+        f = served.get(name) or {"status": 404}
+        if f["status"] >= 400:
+            continue
+        verdict, _, payload = gunzip(f["content"])
+        if verdict != "ok":
+            return "fails"
+        out.append((name, csv_name(name), len(payload), True, None))
+    return out
+
+
+def decompress_quarantine(folder):
+    out = []
+    for f in load(folder, "portal_files"):
+        if f["status"] >= 400:
+            continue
+        verdict, _, payload = gunzip(f["content"])
+        if verdict == "ok":
+            out.append((f["file_name"], csv_name(f["file_name"]), len(payload), hashlib.sha256(payload).hexdigest(), None))
+        else:
+            out.append((f["file_name"], None, None, None, verdict))
+    return out
+
+
+def fetch_lenient(folder, flow="s0142"):
+    served = served_files(folder)
+    out = []
+    for day, pos, name in manifest_explode(folder, flow):
+        f = served.get(name) or {"status": 404, "content": None}
+        kept = f["status"] < 400
+        out.append((day, pos, name, f["status"], bytes(f["content"]) if kept else None, not kept))
+    return out
