@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
 from feedlake.sources.listings import LISTING_COLUMNS, latest_usable_per_day, listing_reason, with_shape
+from feedlake.streaming.common import only_values
 from feedlake.workspace import materialize, new_run_dir
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
 CATALOG_KEY = ["bucket", "object_name"]
 # Catalog partitions: bucket, and a hash shard of the object name, so a
 # merge rewrites only the shards its keys fall in.
-CATALOG_SHARDS = 64
+CATALOG_SHARDS = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -53,7 +54,9 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
     incoming = batch.select(*LISTING_COLUMNS).dropDuplicates(["listing_id"]).withColumn("flow", flow_label("flow"))
     old = spark.read.parquet(archive) if _exists(spark, archive) else None
     if old is not None:
-        incoming = incoming.join(old.select("listing_id"), "listing_id", "left_anti")
+        # A repeated response has the same flow and day: look only there.
+        nearby = only_values(old, ARCHIVE_PARTITIONS, incoming)
+        incoming = incoming.join(nearby.select("listing_id"), "listing_id", "left_anti")
     fresh = materialize(incoming, new_run_dir(spark, "listing-batch"))
     n_new = fresh.count()
     if n_new == 0:
@@ -61,7 +64,8 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
     touched = fresh.select(*ARCHIVE_PARTITIONS).distinct()
     rows = fresh.select(*LISTING_COLUMNS)
     if old is not None:
-        rows = rows.unionByName(old.join(touched, ARCHIVE_PARTITIONS, "left_semi").select(*LISTING_COLUMNS))
+        near = only_values(old, ARCHIVE_PARTITIONS, touched)
+        rows = rows.unionByName(near.join(touched, ARCHIVE_PARTITIONS, "left_semi").select(*LISTING_COLUMNS))
     shaped = with_shape(rows)
     flagged = shaped.withColumn(
         "usable", listing_reason(F.col("status"), F.col("body"), F.col("kind"), F.col("members")).isNull()
@@ -92,6 +96,8 @@ def merge_receipts(spark: SparkSession, catalog: str, batch: DataFrame) -> int:
     seen = spark.read.parquet(attempts_path) if _exists(spark, attempts_path) else None
     fresh = batch_rows
     if seen is not None:
+        # A repeated receipt names the same object, so it is in the same shard.
+        seen = only_values(seen, ["bucket", "shard"], batch_rows)
         fresh = materialize(batch_rows.join(seen.select("receipt_id"), "receipt_id", "left_anti"),
                             new_run_dir(spark, "receipt-new"))
     n_new = fresh.count()
@@ -102,7 +108,7 @@ def merge_receipts(spark: SparkSession, catalog: str, batch: DataFrame) -> int:
     # Every partition the batch touches is recomputed, also when nothing is
     # new: a merge interrupted after appending its attempts is completed by
     # applying the batch again.
-    every = spark.read.parquet(attempts_path)
+    every = only_values(spark.read.parquet(attempts_path), ["bucket", "shard"], batch_rows)
     parts = batch_rows.select("bucket", "shard").distinct()
     rows = every.join(parts, ["bucket", "shard"], "left_semi")
     current = rows.groupBy(*CATALOG_KEY, "shard").agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,16 +24,70 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    """Rows that batches before ``batch_id`` wrote to ``table``, if any."""
-    if not path_exists(spark, table):
-        return None
-    return spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+# Most distinct partition values a batch may touch for a lookup of earlier
+# batches to read only those partitions; beyond it the whole table is read.
+PRUNE_MAX_VALUES = 10_000
+
+
+def only_values(df: DataFrame, columns: str | list[str], values: DataFrame) -> DataFrame:
+    """``df`` restricted to the values of ``columns`` that occur in ``values``.
+
+    The distinct values are collected in one job (up to
+    :data:`PRUNE_MAX_VALUES` combinations) into one IN filter per column, so
+    a table partitioned by those columns reads only the partitions that can
+    hold a match. The result may keep a few more rows; callers join anyway.
+    """
+    columns = [columns] if isinstance(columns, str) else list(columns)
+    found = values.select(*columns).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
+    if len(found) > PRUNE_MAX_VALUES:
+        return df
+    for i, column in enumerate(columns):
+        seen = {row[i] for row in found}
+        present = [v for v in seen if v is not None]
+        condition = F.col(column).isin(present) if present else F.lit(False)
+        if None in seen:
+            condition = condition | F.col(column).isNull()
+        df = df.where(condition)
+    return df
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table/batch_id=<n>``, replacing a replay."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def month_of(day: Column | str) -> Column:
+    """First day of a date's month: the partition key of the streaming state."""
+    return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
+
+
+def earlier_batches(spark: SparkSession, table: str, batch_id: int, by: str | None = None,
+                    touched: DataFrame | None = None) -> DataFrame | None:
+    """Rows that batches before ``batch_id`` wrote to ``table``, if any.
+
+    With ``by`` and ``touched``, only partitions whose ``by`` value occurs
+    in ``touched`` are read: an exact repeat of a row always falls in the
+    same partition as the row itself.
+    """
+    if not path_exists(spark, table):
+        return None
+    prior = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+    if by is not None and touched is not None:
+        prior = only_values(prior, by, touched)
+    return prior
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, by: str | None = None) -> None:
+    """Write one micro-batch's rows to ``table``, replacing a replay of it.
+
+    Rows go to ``table/batch_id=<n>``, or with ``by`` to
+    ``table/<by>=<v>/batch_id=<n>`` through a dynamic partition overwrite.
+    """
+    if by is None:
+        df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        return
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy(by, "batch_id").parquet(table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:

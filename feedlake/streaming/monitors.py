@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.names import flow_label
+from feedlake.functions.names import flow_label, utc_date
 from feedlake.sources.announcements import RECORD_KEY, decode_records
 from feedlake.sources.listings import LISTING_COLUMNS, distinct_names, listing_reason, with_shape
 from feedlake.streaming.common import (
     earlier_batches,
     landing_stream,
+    month_of,
+    only_values,
     path_exists,
     read_table,
     run_available,
@@ -40,11 +42,11 @@ def receipt_monitor_stream(spark: SparkSession, landing: str, schema, out: str,
     log = f"{out}/receipts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["receipt_id"])
-        prior = earlier_batches(spark, log, batch_id)
+        rows = batch.dropDuplicates(["receipt_id"]).withColumn("month", month_of(utc_date("uploaded_at")))
+        prior = earlier_batches(spark, log, batch_id, by="month", touched=rows)
         if prior is not None:
             rows = rows.join(prior.select("receipt_id"), "receipt_id", "left_anti")
-        write_batch(rows.withColumn("window_start", F.window("uploaded_at", "1 hour").start), log, batch_id)
+        write_batch(rows.withColumn("window_start", F.window("uploaded_at", "1 hour").start), log, batch_id, by="month")
 
     run_available(landing_stream(spark, landing, schema, max_files), handle, checkpoint)
 
@@ -68,8 +70,8 @@ def listing_manifest_stream(spark: SparkSession, landing: str, schema, out: str,
     seen, manifest, quarantine = f"{out}/seen", f"{out}/manifest", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
-        prior = earlier_batches(spark, seen, batch_id)
+        rows = batch.select(*LISTING_COLUMNS).dropDuplicates(["listing_id"]).withColumn("month", month_of("list_date"))
+        prior = earlier_batches(spark, seen, batch_id, by="month", touched=rows)
         if prior is not None:
             rows = rows.join(prior.select("listing_id"), "listing_id", "left_anti")
         shaped = with_shape(rows).withColumn(
@@ -86,7 +88,7 @@ def listing_manifest_stream(spark: SparkSession, landing: str, schema, out: str,
             manifest, batch_id,
         )
         write_batch(checked.where(F.col("reason").isNotNull()).select("listing_id", "reason"), quarantine, batch_id)
-        write_batch(checked.select("listing_id"), seen, batch_id)
+        write_batch(checked.select("listing_id", "month"), seen, batch_id, by="month")
 
     run_available(landing_stream(spark, landing, schema, max_files), handle, checkpoint)
 
@@ -108,24 +110,29 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
     touched from that log and replaces their partitions of the table.
     Unusable records are quarantined with topic, partition and offset.
     """
-    records, quarantine, table = f"{out}/records", f"{out}/quarantine", f"{out}/announced"
+    seen, records = f"{out}/seen", f"{out}/records"
+    quarantine, table = f"{out}/quarantine", f"{out}/announced"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(RECORD_KEY)
-        prior = earlier_batches(spark, records, batch_id)
-        if prior is not None:
-            rows = rows.join(prior.select(*RECORD_KEY), RECORD_KEY, "left_anti")
         staged = f"{out}/staging/batch_id={batch_id}"
-        decode_records(rows).drop("key", "value").write.mode("overwrite").parquet(staged)
+        decode_records(batch.dropDuplicates(RECORD_KEY)).drop("key", "value").withColumn(
+            "month", month_of("list_date")).write.mode("overwrite").parquet(staged)
         decoded = spark.read.parquet(staged)
-        write_batch(decoded.where("usable").select(*RECORD_KEY, "flow", "list_date", "timestamp", "names"),
-                    records, batch_id)
+        # A repeated record is an exact copy, so its key names the same day.
+        prior = earlier_batches(spark, seen, batch_id, by="month", touched=decoded)
+        if prior is not None:
+            fresh = f"{out}/staging-new/batch_id={batch_id}"
+            decoded.join(prior.select(*RECORD_KEY), RECORD_KEY, "left_anti").write.mode("overwrite").parquet(fresh)
+            decoded = spark.read.parquet(fresh)
+        write_batch(decoded.select(*RECORD_KEY, "month"), seen, batch_id, by="month")
+        write_batch(decoded.where("usable").select(*RECORD_KEY, "flow", "list_date", "month", "timestamp", "names"),
+                    records, batch_id, by="month")
         write_batch(decoded.where(~F.col("usable")).select(*RECORD_KEY, "reason"), quarantine, batch_id)
-        touched = decoded.where("usable").select(*DAY).distinct()
+        touched = decoded.where("usable").select(*DAY, "month").distinct()
         if touched.limit(1).count() == 0:
             return
-        every = spark.read.parquet(records).where(F.col("batch_id") <= batch_id)
-        days = every.join(touched, DAY, "left_semi")
+        every = only_values(spark.read.parquet(records).where(F.col("batch_id") <= batch_id), "month", touched)
+        days = every.join(touched.select(*DAY), DAY, "left_semi")
         latest = days.groupBy(*DAY).agg(
             F.max(F.struct("timestamp", "partition", "offset", "names")).alias("_last"),
             F.countDistinct(*RECORD_KEY).cast("int").alias("n_versions"),
