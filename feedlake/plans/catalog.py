@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
 from feedlake.sources.listings import LISTING_COLUMNS, latest_usable_per_day, listing_reason, with_shape
-from feedlake.streaming.common import only_values
-from feedlake.workspace import materialize, new_run_dir
+from feedlake.workspace import materialize, new_run_dir, only_values
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
 CATALOG_KEY = ["bucket", "object_name"]

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.workspace import only_values
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
@@ -24,33 +26,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-# Most distinct partition values a batch may touch for a lookup of earlier
-# batches to read only those partitions; beyond it the whole table is read.
-PRUNE_MAX_VALUES = 10_000
-
-
-def only_values(df: DataFrame, columns: str | list[str], values: DataFrame) -> DataFrame:
-    """``df`` restricted to the values of ``columns`` that occur in ``values``.
-
-    The distinct values are collected in one job (up to
-    :data:`PRUNE_MAX_VALUES` combinations) into one IN filter per column, so
-    a table partitioned by those columns reads only the partitions that can
-    hold a match. The result may keep a few more rows; callers join anyway.
-    """
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    found = values.select(*columns).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
-    if len(found) > PRUNE_MAX_VALUES:
-        return df
-    for i, column in enumerate(columns):
-        seen = {row[i] for row in found}
-        present = [v for v in seen if v is not None]
-        condition = F.col(column).isin(present) if present else F.lit(False)
-        if None in seen:
-            condition = condition | F.col(column).isNull()
-        df = df.where(condition)
-    return df
-
-
 def month_of(day: Column | str) -> Column:
     """First day of a date's month: the partition key of the streaming state."""
     return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
