@@ -529,3 +529,22 @@ def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None
         "file_name", "object_name",
         F.when(F.col("reason").isNull(), F.col("n_bytes")).alias("n_bytes"), "sha", "reason",
     )
+
+
+# Cross-checks -----------------------------------------------------------------
+
+
+def flow_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow: latest listed, fully stored and announced list dates."""
+    from feedlake.reports.quality import flow_freshness as freshness
+
+    t = FeedTables(spark, tables_dir)
+    return freshness(t.portal_listings, t.upload_receipts, t.announcements)
+
+
+def announcement_listing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable announcement: names missing or extra against the listing it reflects."""
+    from feedlake.reports.quality import announcement_listing_diff as diff
+
+    t = FeedTables(spark, tables_dir)
+    return diff(t.portal_listings, t.announcements)

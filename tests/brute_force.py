@@ -743,3 +743,45 @@ def fetch_lenient(folder, flow="s0142"):
         kept = f["status"] < 400
         out.append((day, pos, name, f["status"], bytes(f["content"]) if kept else None, not kept))
     return out
+
+
+# Cross-checks -----------------------------------------------------------------
+
+
+def flow_freshness(folder):
+    stored = {r["object_name"] for r in load(folder, "upload_receipts") if r["ok"]}
+    announced = defaultdict(list)
+    for flow, day in _announced_days(folder):
+        announced[flow].append(day)
+    listed, full = defaultdict(list), defaultdict(list)
+    for flow, day, *_, names in latest_listing_per_day(folder):
+        if names:
+            listed[flow].append(day)
+            if all(n in stored for n in names):
+                full[flow].append(day)
+    out = []
+    for flow in {r["flow"].strip().upper() for r in load(folder, "portal_listings")}:
+        last_listed = max(listed[flow], default=None)
+        last_announced = max(announced[flow], default=None)
+        behind = (last_listed - last_announced).days if last_listed and last_announced else None
+        out.append((flow, last_listed, max(full[flow], default=None), last_announced, behind))
+    return out
+
+
+def announcement_listing_diff(folder):
+    responses = defaultdict(list)
+    for row in _usable_rows(folder):
+        responses[(row["flow"], row["list_date"])].append(row)
+    out = []
+    for r in load(folder, "announcements"):
+        day, names, flow = decode(r)
+        if day is None or names is None or flow is None or r["topic"] != f"feed.{flow.lower()}.files":
+            continue
+        before = [x for x in responses[(flow, day)] if x["requested_at"] <= r["timestamp"]]
+        ref = latest(before) if before else None
+        listed = set(ref["names"]) if ref else set()
+        announced = set(names)
+        out.append((r["topic"], r["partition"], r["offset"], flow, day, ref["listing_id"] if ref else None,
+                    len(announced), len(ref["names"]) if ref else None,
+                    sorted(listed - announced), sorted(announced - listed)))
+    return out

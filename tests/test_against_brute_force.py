@@ -56,6 +56,8 @@ CASES = {
     "content_duplicates": (lambda f: bf.content_duplicates(f), None),
     "filename_parts": (lambda f: bf.filename_parts(f), None),
     "latest_file_per_settlement_day": (lambda f: bf.latest_file_per_settlement_day(f), None),
+    "flow_freshness": (lambda f: bf.flow_freshness(f), None),
+    "announcement_listing_diff": (lambda f: bf.announcement_listing_diff(f), None),
 }
 
 
