@@ -785,3 +785,14 @@ def announcement_listing_diff(folder):
                     len(announced), len(ref["names"]) if ref else None,
                     sorted(listed - announced), sorted(announced - listed)))
     return out
+
+
+def reannounce_days(folder, flow="S0142", bucket=BUCKET):
+    stored = {r["object_name"] for r in load(folder, "upload_receipts") if r["ok"] and r["bucket"] == bucket}
+    announced = {day for f, day in _announced_days(folder) if f == flow}
+    out = []
+    for f, day, *_, names in latest_listing_per_day(folder):
+        if f == flow and names and all(n in stored for n in names) and day not in announced:
+            out.append((f"feed.{flow.lower()}.files", day, f"{day.isoformat()}_filenames",
+                        json.dumps(names, indent=2).encode()))
+    return out

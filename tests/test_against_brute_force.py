@@ -57,6 +57,7 @@ CASES = {
     "filename_parts": (lambda f: bf.filename_parts(f), None),
     "latest_file_per_settlement_day": (lambda f: bf.latest_file_per_settlement_day(f), None),
     "flow_freshness": (lambda f: bf.flow_freshness(f), None),
+    "reannounce_days": (lambda f: bf.reannounce_days(f), None),
     "announcement_listing_diff": (lambda f: bf.announcement_listing_diff(f), None),
 }
 
@@ -93,3 +94,10 @@ def test_distinct_name_estimates_are_within_error(spark, folder):
     errors = [abs(r.approx_files - exact[(r.flow, r.month)]) / exact[(r.flow, r.month)] for r in rows]
     assert all(e <= 0.10 for e in errors)
     assert sum(e <= 0.05 for e in errors) >= math.ceil(0.95 * len(errors))
+
+
+@pytest.mark.parametrize("folder,flow", [("sf0.01", "h5140"), ("odd", "B1610"), ("sf0.1", " u0097")])
+def test_reannounce_days_of_flows_with_missing_announcements(spark, folder, flow):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = jobs.reannounce_days(spark, tables, flow=flow).collect()
+    assert got and _rows(got) == _rows(bf.reannounce_days(tables, flow.strip().upper()))
