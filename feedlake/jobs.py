@@ -153,7 +153,7 @@ def approx_distinct_files_by_month(spark: SparkSession, tables_dir: str) -> Data
 def daily_volume_by_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and compressed bytes published per flow and day."""
     t = FeedTables(spark, tables_dir)
-    return listing_reports.daily_volume_by_flow(t.portal_listings, t.portal_files)
+    return listing_reports.daily_volume_by_flow(t.portal_listings, file_reports.served_sizes(t.portal_files))
 
 
 def skip_stored_files(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
@@ -168,12 +168,14 @@ def skip_stored_files(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_
 
 def download_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served files and bytes per flow and HTTP status."""
-    return file_reports.download_status_summary(FeedTables(spark, tables_dir).portal_files)
+    return file_reports.download_status_summary(file_reports.served_sizes(FeedTables(spark, tables_dir).portal_files))
 
 
 def file_size_quantiles_by_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of served file sizes per flow."""
-    return file_reports.file_size_quantiles_by_flow(FeedTables(spark, tables_dir).portal_files)
+    return file_reports.file_size_quantiles_by_flow(
+        file_reports.served_sizes(FeedTables(spark, tables_dir).portal_files)
+    )
 
 
 def filename_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def orphan_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_size_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored objects whose length differs from the served body."""
     t = FeedTables(spark, tables_dir)
-    return file_reports.stored_size_mismatch(t.stored_objects, t.portal_files)
+    return file_reports.stored_size_mismatch(t.stored_objects, file_reports.served_sizes(t.portal_files))
 
 
 def archive_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,12 +12,26 @@ STORE_PATH = r"(?s)^store://([^/]+)/(.+)\z"
 QUANTILE_ACCURACY = 10_000
 
 
-def download_status_summary(files: DataFrame) -> DataFrame:
-    """Per (flow, status): files, bytes, empty bodies and share of the flow."""
-    counts = files.groupBy("flow", "status").agg(
+def served_sizes(files: DataFrame) -> DataFrame:
+    """The size index of served files: file_name, flow, status, n_bytes.
+
+    Size reports need only this, not the bodies. Built inline it costs one
+    pass over the content column; on a large portal, write it once as a
+    table when files land and hand that table to the reports, which then
+    never touch the bodies again.
+    """
+    return files.select("file_name", "flow", "status", F.length("content").cast("bigint").alias("n_bytes"))
+
+
+def download_status_summary(sizes: DataFrame) -> DataFrame:
+    """Per (flow, status): files, bytes, empty bodies and share of the flow.
+
+    ``sizes`` is the size index of :func:`served_sizes`.
+    """
+    counts = sizes.groupBy("flow", "status").agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.coalesce(F.sum(F.length("content")), F.lit(0)).cast("bigint").alias("n_bytes"),
-        F.sum(F.when(F.length("content") == 0, 1).otherwise(0)).cast("bigint").alias("n_empty"),
+        F.coalesce(F.sum("n_bytes"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.sum(F.when(F.col("n_bytes") == 0, 1).otherwise(0)).cast("bigint").alias("n_empty"),
     )
     # One row per (flow, status): the window spans a handful of rows per flow.
     total = F.sum("n_files").over(Window.partitionBy("flow"))
@@ -25,14 +39,15 @@ def download_status_summary(files: DataFrame) -> DataFrame:
                          (F.col("n_files") / total).cast("double").alias("share"))
 
 
-def file_size_quantiles_by_flow(files: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def file_size_quantiles_by_flow(sizes: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per flow: exact count and sketch-based p50, p90, p99 of 200-status sizes.
 
     ``percentile_approx`` returns sizes that occur in the data, with a rank
     error of at most n/accuracy, and merges its sketches map-side.
+    ``sizes`` is the size index of :func:`served_sizes`.
     """
-    sizes = files.where(F.col("status") == 200).select("flow", F.length("content").cast("bigint").alias("size"))
-    agg = sizes.groupBy("flow").agg(
+    served = sizes.where(F.col("status") == 200).select("flow", F.col("n_bytes").alias("size"))
+    agg = served.groupBy("flow").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )
@@ -101,10 +116,13 @@ def orphan_objects(objects: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def stored_size_mismatch(objects: DataFrame, files: DataFrame) -> DataFrame:
-    """Stored objects whose length differs from the served 200-status body."""
-    served = files.where(F.col("status") == 200).select(
-        F.col("file_name").alias("object_name"), F.length("content").cast("bigint").alias("served_length")
+def stored_size_mismatch(objects: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Stored objects whose length differs from the served 200-status body.
+
+    ``sizes`` is the size index of :func:`served_sizes`.
+    """
+    served = sizes.where(F.col("status") == 200).select(
+        F.col("file_name").alias("object_name"), F.col("n_bytes").alias("served_length")
     )
     split = split_store_path(objects).where(F.col("object_name").isNotNull())
     joined = split.join(served, "object_name", "inner")
