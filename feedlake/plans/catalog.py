@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
-from feedlake.sources.listings import LISTING_COLUMNS, latest_usable_per_day, listing_reason, with_shape
+from feedlake.sources.listings import LISTING_COLUMNS, listing_reason, with_shape
 from feedlake.workspace import materialize, new_run_dir, only_values
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
@@ -32,13 +32,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path.suffix("/_SUCCESS")) or fs.exists(hadoop_path)
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partitions: list[str]) -> None:
-    staged = new_run_dir(spark, "merge-stage")
-    rows.write.partitionBy(*partitions).parquet(staged)
+def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partitions: list[str],
+                        staged: bool = False) -> None:
+    """Replace the partitions of ``table`` that ``rows`` cover.
+
+    Unless ``rows`` already come from a staged table, they are staged first,
+    because a table cannot be overwritten while it is being read; each
+    partition is then written by one task, as one file.
+    """
+    if not staged and _exists(spark, table):
+        rows = materialize(rows, new_run_dir(spark, "merge-stage"))
+    clustered = rows.repartition(*partitions)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy(*partitions).parquet(table)
+        clustered.write.mode("overwrite").partitionBy(*partitions).parquet(table)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -65,15 +73,22 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
     if old is not None:
         near = only_values(old, ARCHIVE_PARTITIONS, touched)
         rows = rows.unionByName(near.join(touched, ARCHIVE_PARTITIONS, "left_semi").select(*LISTING_COLUMNS))
-    shaped = with_shape(rows)
-    flagged = shaped.withColumn(
-        "usable", listing_reason(F.col("status"), F.col("body"), F.col("kind"), F.col("members")).isNull()
+    # Each body is checked once; the staged result is what the partitions
+    # are rebuilt from, so the archive is never read while it is replaced.
+    flagged = materialize(
+        with_shape(rows).select(
+            *LISTING_COLUMNS,
+            listing_reason(F.col("status"), F.col("body"), F.col("kind"), F.col("members")).isNull().alias("usable"),
+        ),
+        new_run_dir(spark, "listing-merge"),
     )
-    latest = latest_usable_per_day(rows).select("listing_id", F.lit(True).alias("latest"))
+    latest = flagged.where("usable").groupBy(*ARCHIVE_PARTITIONS).agg(
+        F.max(F.struct("requested_at", "listing_id")).alias("_latest")
+    ).select(F.col("_latest.listing_id").alias("listing_id"), F.lit(True).alias("latest"))
     merged = flagged.join(latest, "listing_id", "left").select(
         *LISTING_COLUMNS, "usable", F.coalesce(F.col("latest"), F.lit(False)).alias("latest")
     )
-    _replace_partitions(spark, merged, archive, ARCHIVE_PARTITIONS)
+    _replace_partitions(spark, merged, archive, ARCHIVE_PARTITIONS, staged=True)
     return n_new
 
 
@@ -122,7 +137,8 @@ def merge_receipts(spark: SparkSession, catalog: str, batch: DataFrame) -> int:
         F.col("_last.ok").alias("last_ok"),
         "last_ok_at", "attempts", "failures", "shard",
     )
-    _replace_partitions(spark, current, current_path, ["bucket", "shard"])
+    # Built from the attempts log, not from the catalog: no staging needed.
+    _replace_partitions(spark, current, current_path, ["bucket", "shard"], staged=True)
     return n_new
 
 
