@@ -105,10 +105,11 @@ def test_writes_reject_escaping_names_and_copies_report_missing_sources(spark, s
     assert got == {"ok.gz": (True, 1), "../x": (False, None), "/x": (False, None), "": (False, None)}
     src = f"{scratch}/src"
     os.makedirs(src)
+    original = gzip.compress(b"abc")
     with open(f"{src}/f.gz", "wb") as out:
-        out.write(gzip.compress(b"abc"))
+        out.write(original)
     pairs = spark.createDataFrame([(f"{src}/f.gz", "f.gz"), (f"{src}/missing.gz", "m.gz")], "path string, object_name string")
     copied = {r.object_name: (r.ok, r.error is None) for r in copy_objects(pairs, f"{scratch}/s").collect()}
     assert copied == {"f.gz": (True, True), "m.gz": (False, False)}
-    assert read_object(f"{scratch}/s", "f.gz") == gzip.compress(b"abc")
+    assert read_object(f"{scratch}/s", "f.gz") == original
     assert not os.path.exists(f"{scratch}/s/m.gz")
