@@ -141,14 +141,12 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
             *DAY, F.posexplode(F.array_distinct("_last.names")).alias("pos", "filename"),
             F.col("_last.timestamp").alias("announced_at"), "n_versions",
         ).withColumn("pos", F.col("pos").cast("int"))
-        # Staged as a plain table: the replaced days are read from the record
-        # log, never from the table being overwritten.
-        staged_days = f"{out}/staging-days/batch_id={batch_id}"
-        exploded.write.mode("overwrite").parquet(staged_days)
+        # The replaced days are computed from the record log, never from the
+        # table being overwritten, so they are written straight into it.
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            spark.read.parquet(staged_days).repartition(*DAY).write.mode("overwrite").partitionBy(*DAY).parquet(table)
+            exploded.repartition(*DAY).write.mode("overwrite").partitionBy(*DAY).parquet(table)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
