@@ -42,7 +42,7 @@ def announcement_listing_diff(listings: DataFrame, records: DataFrame) -> DataFr
     """Names an announcement left out or added, against the listing it reflects.
 
     For every usable announcement (valid key, string array, topic
-    ``feed.<flow lower-cased>.files``), the reference is the flow and day's
+    ``feed.<flow lower-cased>.files``), it is compared with the flow and day's
     latest usable response requested at or before the record's timestamp.
     The as-of lookup is a union of both sides ordered by time within each
     (flow, day), carrying the last response forward: no pairs of rows are
