@@ -132,7 +132,9 @@ def listing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names added or removed between consecutive usable responses of a day."""
-    return listing_reports.listing_snapshot_diff(FeedTables(spark, tables_dir).portal_listings)
+    return listing_reports.listing_snapshot_diff(
+        FeedTables(spark, tables_dir).portal_listings, new_run_dir(spark, "snapshot-diff")
+    )
 
 
 def name_collisions_across_days(spark: SparkSession, tables_dir: str) -> DataFrame:
