@@ -551,4 +551,4 @@ def announcement_listing_diff(spark: SparkSession, tables_dir: str) -> DataFrame
     from feedlake.reports.quality import announcement_listing_diff as diff
 
     t = FeedTables(spark, tables_dir)
-    return diff(t.portal_listings, t.announcements)
+    return diff(t.portal_listings, t.announcements, new_run_dir(spark, "announcement-diff"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
+from feedlake.operators.ordered import last_marked
 from feedlake.sources.announcements import announced_days, decode_records
 from feedlake.sources.listings import latest_usable_per_day, usable_listings
 
@@ -38,17 +39,19 @@ def flow_freshness(listings: DataFrame, receipts: DataFrame, records: DataFrame)
     )
 
 
-def announcement_listing_diff(listings: DataFrame, records: DataFrame) -> DataFrame:
+def announcement_listing_diff(listings: DataFrame, records: DataFrame, work_dir: str) -> DataFrame:
     """Names an announcement left out or added, against the listing it reflects.
 
     For every usable announcement (valid key, string array, topic
     ``feed.<flow lower-cased>.files``), it is compared with the flow and day's
     latest usable response requested at or before the record's timestamp.
     The as-of lookup is a union of both sides ordered by time within each
-    (flow, day), carrying the last response forward: no pairs of rows are
-    formed. One row per record; ``listing_id`` is null when no response came
-    before it. Columns: topic, partition, offset, flow, list_date,
-    listing_id, n_announced, n_listed, missing, extra.
+    (flow, day), carrying the last response forward (``last_marked``, which
+    stays balanced for a very large day): no pairs of rows are formed. One
+    row per record; ``listing_id`` is null when no response came before it.
+    ``work_dir`` holds the ordered rows, written once. Columns: topic,
+    partition, offset, flow, list_date, listing_id, n_announced, n_listed,
+    missing, extra.
     """
     decoded = decode_records(records).where("files_usable").where(
         F.col("flow").isNotNull() & (F.col("topic") == F.concat(F.lit("feed."), F.lower("flow"), F.lit(".files")))
@@ -65,14 +68,13 @@ def announcement_listing_diff(listings: DataFrame, records: DataFrame) -> DataFr
         F.col("listing_id").alias("_listing_id"), F.col("names").alias("_listed"),
     )
     # Responses sort before records at the same instant, so "at or before" holds.
-    order = Window.partitionBy("flow", "list_date").orderBy("_at", "_side", "_listing_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    carried = last_marked(
+        recs.unionByName(responses).withColumn("_response", F.col("_side") == 0),
+        keys=["flow", "list_date"], order=["_at", "_side", "_listing_id", "partition", "offset"],
+        marked="_response", carry=["_listing_id", "_listed"], work_dir=work_dir,
+    ).where(F.col("_side") == 1).withColumnRenamed("last__listing_id", "listing_id").withColumnRenamed(
+        "last__listed", "_ref"
     )
-    carried = recs.unionByName(responses).select(
-        "*",
-        F.last("_listing_id", ignorenulls=True).over(order).alias("listing_id"),
-        F.last("_listed", ignorenulls=True).over(order).alias("_ref"),
-    ).where(F.col("_side") == 1)
     ref = F.coalesce(F.col("_ref"), F.array().cast("array<string>"))
     return carried.select(
         "topic", "partition", "offset", "flow", "list_date", "listing_id",
