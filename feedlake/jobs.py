@@ -10,20 +10,30 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators import decompress as dec
+from feedlake.operators import fetch as fetch_ops
 from feedlake.operators import manifest as man
+from feedlake.plans import announce as announce_plans
+from feedlake.plans import mirror as mirror_plans
+from feedlake.plans.ingest import ingest
 from feedlake.reports import announcements as ann_reports
 from feedlake.reports import files as file_reports
 from feedlake.reports import listings as listing_reports
+from feedlake.reports import quality
 from feedlake.reports import receipts as receipt_reports
+from feedlake.sinks.messages import TopicSink, delivered
+from feedlake.sinks.objects import write_objects
 from feedlake.sources import announcements as ann
 from feedlake.sources import listings as lst
-from feedlake.sources.requests import request_days
+from feedlake.sources.portal import TablePortal
+from feedlake.sources.requests import request_days, requested_ingest_days
 from feedlake.tables import FeedTables
-from feedlake.workspace import materialize, new_run_dir
+from feedlake.workspace import broadcast_if_small, materialize, new_run_dir
 
 DEFAULT_FLOW = man.DEFAULT_FLOW
 DEFAULT_BUCKET = ann_reports.DEFAULT_BUCKET
@@ -87,7 +97,7 @@ def listing_scan(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
     if run_dates is None:
         answers = lst.day_answers(listings, flow)
     else:
-        days = spark.createDataFrame([(flow, d) for d in run_dates], "flow string, list_date date")
+        days = spark.createDataFrame([(flow, d) for d in _dates(run_dates)], "flow string, list_date date")
         answers = lst.answers_for_days(listings, days)
     scanned = lst.listing_scan(answers)
     return materialize(scanned, out_dir or new_run_dir(spark, "listing-scan"))
@@ -310,22 +320,23 @@ def run_request_validate(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def _portal(spark: SparkSession, tables_dir: str):
-    from feedlake.sources.portal import TablePortal
-
     t = FeedTables(spark, tables_dir)
     return TablePortal(t.portal_listings, t.portal_files)
 
 
 def _sink(spark: SparkSession, sink):
-    from feedlake.sinks.messages import TopicSink
-
     return sink if sink is not None else TopicSink("parquet", new_run_dir(spark, "topic"))
 
 
+def _dates(values) -> list[dt.date]:
+    """Dates given as ``datetime.date`` or ISO text."""
+    return [v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v)) for v in values]
+
+
 def _run_dates(spark: SparkSession, flow: str, run_dates, as_of) -> DataFrame:
     if run_dates is None:
         return spark.range(1).select(F.lit(flow).alias("flow"), man.previous_day(as_of).alias("list_date"))
-    return spark.createDataFrame([(flow, d) for d in run_dates], "flow string, list_date date")
+    return spark.createDataFrame([(flow, d) for d in _dates(run_dates)], "flow string, list_date date")
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, run_dates=None, as_of=None,
@@ -336,7 +347,6 @@ def daily_ingest(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
     listed file that does not download with status 200 fails the job.
     Columns: list_date, outcome, filenames.
     """
-    from feedlake.plans.ingest import ingest
 
     code = flow.strip().lower()
     result = ingest(
@@ -348,8 +358,6 @@ def daily_ingest(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
 
 
 def _requested(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame:
-    from feedlake.sources.requests import requested_ingest_days
-
     requests = FeedTables(spark, tables_dir).run_requests
     request_days(requests).where(F.col("reason").isNotNull()).write.parquet(f"{work_dir}/quarantine")
     return materialize(requested_ingest_days(requests), f"{work_dir}/requested")
@@ -360,7 +368,6 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     Columns: flow, list_date, outcome, filenames.
     """
-    from feedlake.plans.ingest import ingest
 
     work = new_run_dir(spark, "backfill")
     days = _requested(spark, tables_dir, work)
@@ -377,8 +384,6 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
     layout. Columns: flow, list_date, outcome, filenames, n_fetched,
     n_skipped.
     """
-    from feedlake.plans.ingest import ingest
-    from feedlake.reports.listings import stored_names
 
     t = FeedTables(spark, tables_dir)
     work = new_run_dir(spark, "resume")
@@ -386,7 +391,7 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
     done = ann.announced_days(t.announcements).select(F.lower("flow").alias("flow"), "list_date")
     open_days = requested.join(done, ["flow", "list_date"], "left_anti")
     result = ingest(spark, open_days, _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
-                    _sink(spark, sink), work, strict=False, stored=stored_names(t.upload_receipts, bucket))
+                    _sink(spark, sink), work, strict=False, stored=listing_reports.stored_names(t.upload_receipts, bucket))
     log = result.receipts.select(
         F.abs(F.xxhash64(F.lit(work), "filename")).alias("receipt_id"),
         "listing_id",
@@ -406,12 +411,11 @@ def backfill_until_complete(spark: SparkSession, tables_dir: str, bucket: str =
 
     Columns: flow, list_date, outcome, rounds, state, filenames.
     """
-    from feedlake.plans.announce import backfill_until_complete as rounds
 
     t = FeedTables(spark, tables_dir)
     work = new_run_dir(spark, "backfill-rounds")
     requested = _requested(spark, tables_dir, work)
-    return rounds(spark, requested, t.announcements, t.upload_receipts, _portal(spark, tables_dir),
+    return announce_plans.backfill_until_complete(spark, requested, t.announcements, t.upload_receipts, _portal(spark, tables_dir),
                   root or new_run_dir(spark, "store"), _sink(spark, sink), work, bucket, max_rounds)
 
 
@@ -421,11 +425,10 @@ def reannounce_days(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FL
 
     Columns: topic, list_date, msg_key, msg_value.
     """
-    from feedlake.plans.announce import reannounce_days as missing
 
     t = FeedTables(spark, tables_dir)
     rows = materialize(
-        missing(t.portal_listings, t.upload_receipts, t.announcements, flow, bucket, first_day, last_day),
+        announce_plans.reannounce_days(t.portal_listings, t.upload_receipts, t.announcements, flow, bucket, first_day, last_day),
         new_run_dir(spark, "reannounce"),
     )
     _sink(spark, sink).publish(rows)
@@ -438,12 +441,10 @@ def feed_mirror(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
 
     Columns: list_date, filename, status, ok, n_bytes.
     """
-    from feedlake.plans.mirror import feed_mirror as mirror
-    from feedlake.plans.mirror import published_names
 
     work = new_run_dir(spark, "mirror")
-    names = published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
-    return mirror(names, _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+    names = mirror_plans.published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
+    return mirror_plans.feed_mirror(names, _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
 
 
 def decompress_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, first_day=None,
@@ -452,12 +453,10 @@ def decompress_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT
 
     Columns: filename, object_name, n_bytes, ok, error.
     """
-    from feedlake.plans.mirror import decompress_publish as publish
-    from feedlake.plans.mirror import published_names
 
     work = new_run_dir(spark, "decompress-publish")
-    names = published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
-    return publish(names.select("filename"), _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+    names = mirror_plans.published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
+    return mirror_plans.decompress_publish(names.select("filename"), _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
 
 
 def _manifest(spark: SparkSession, tables_dir: str, flow: str, list_dates, work: str) -> DataFrame:
@@ -469,23 +468,20 @@ def _manifest(spark: SparkSession, tables_dir: str, flow: str, list_dates, work:
 
 def fetch_strict(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
     """Download every manifest file; any status but 200 fails the job."""
-    from feedlake.operators.fetch import fetch_strict as fetch
 
     work = new_run_dir(spark, "fetch")
-    return fetch(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+    return fetch_ops.fetch_strict(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
 
 
 def fetch_lenient(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
     """Download every manifest file, keeping failures as rows."""
-    from feedlake.operators.fetch import fetch_lenient as fetch
 
     work = new_run_dir(spark, "fetch")
-    return fetch(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+    return fetch_ops.fetch_lenient(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
 
 
 def object_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Store every 200-status served file under its own name; one receipt each."""
-    from feedlake.sinks.objects import write_objects
 
     files = FeedTables(spark, tables_dir).portal_files.where(F.col("status") == 200)
     staged = files.select(F.col("file_name").alias("object_name"), "content")
@@ -499,7 +495,6 @@ def message_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FL
 
     Columns: topic, msg_key, n_files.
     """
-    from feedlake.sinks.messages import delivered
 
     target = _sink(spark, sink)
     messages = manifest_message(spark, tables_dir, flow).withColumn("topic", F.lit(topic))
@@ -515,8 +510,6 @@ def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None
     ``quarantine_dir`` with their original bytes and reason. Columns:
     file_name, object_name, n_bytes, sha, reason.
     """
-    from feedlake.sinks.objects import write_objects
-    from feedlake.workspace import broadcast_if_small
 
     files = FeedTables(spark, tables_dir).portal_files.where(F.col("status") < 400)
     checked = dec.decompress_or_quarantine(files)
@@ -540,15 +533,13 @@ def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None
 
 def flow_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flow: latest listed, fully stored and announced list dates."""
-    from feedlake.reports.quality import flow_freshness as freshness
 
     t = FeedTables(spark, tables_dir)
-    return freshness(t.portal_listings, t.upload_receipts, t.announcements)
+    return quality.flow_freshness(t.portal_listings, t.upload_receipts, t.announcements)
 
 
 def announcement_listing_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable announcement: names missing or extra against the listing it reflects."""
-    from feedlake.reports.quality import announcement_listing_diff as diff
 
     t = FeedTables(spark, tables_dir)
-    return diff(t.portal_listings, t.announcements, new_run_dir(spark, "announcement-diff"))
+    return quality.announcement_listing_diff(t.portal_listings, t.announcements, new_run_dir(spark, "announcement-diff"))
