@@ -65,12 +65,18 @@ def put_object(fs, base: str, local: bool, name: str, chunks) -> int:
     fs.create_dir(parent, recursive=True)
     path = f"{parent}/.{uuid.uuid4().hex}.part" if local else target
     size = 0
-    with fs.open_output_stream(path, compression=None) as out:
-        for chunk in chunks:
-            out.write(chunk)
-            size += len(chunk)
-    if local:
-        fs.move(path, target)
+    try:
+        with fs.open_output_stream(path, compression=None) as out:
+            for chunk in chunks:
+                out.write(chunk)
+                size += len(chunk)
+        if local:
+            fs.move(path, target)
+    except BaseException:
+        # Only the temporary file this call created is removed.
+        if local and fs.get_file_info(path).type.name == "File":
+            fs.delete_file(path)
+        raise
     return size
 
 

@@ -113,3 +113,17 @@ def test_writes_reject_escaping_names_and_copies_report_missing_sources(spark, s
     assert copied == {"f.gz": (True, True), "m.gz": (False, False)}
     assert read_object(f"{scratch}/s", "f.gz") == original
     assert not os.path.exists(f"{scratch}/s/m.gz")
+
+
+def test_a_failed_write_leaves_no_temporary_file(scratch):
+    import pyarrow.fs as pafs
+
+    from feedlake.sinks.objects import put_object
+
+    def broken():
+        yield b"part"
+        raise OSError("made-up transfer failure")
+
+    with pytest.raises(OSError):
+        put_object(pafs.LocalFileSystem(), scratch, True, "x.gz", broken())
+    assert os.listdir(scratch) == []
