@@ -46,11 +46,17 @@ def feed_mirror(names: DataFrame, portal, root: str, work_dir: str) -> DataFrame
     Columns: list_date, filename, status, ok, n_bytes; the receipts are
     written as a table in ``work_dir``.
     """
-    got = portal.download(names)
-    kept = F.coalesce(F.col("status") < 400, F.lit(False))
-    staged = got.withColumn("error", F.when(kept, F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.col("error"), F.lit("no response"))))
-    receipts = write_objects(staged, root, name_col="filename", keep=["list_date", "filename", "status"], error_col="error")
+    stream = getattr(portal, "download_to_store", None)
+    if stream is not None:
+        # A live portal streams bodies into the store; they never become cells.
+        receipts = stream(names, root, keep_statuses=tuple(range(100, 400)))
+    else:
+        got = portal.download(names)
+        kept = F.coalesce(F.col("status") < 400, F.lit(False))
+        staged = got.withColumn("error", F.when(kept, F.lit(None).cast("string")).otherwise(
+            F.coalesce(F.col("error"), F.lit("no response"))))
+        receipts = write_objects(staged, root, name_col="filename", keep=["list_date", "filename", "status"],
+                                 error_col="error")
     return materialize(receipts, f"{work_dir}/receipts").select("list_date", "filename", "status", "ok", "n_bytes")
 
 
