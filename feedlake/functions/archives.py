@@ -207,3 +207,39 @@ _gzip_report = pandas_udf(_gzip_report_batch, REPORT_TYPE).asNondeterministic()
 _gunzip_strict = pandas_udf(_gunzip_strict_batch, T.BinaryType()).asNondeterministic()
 _gunzip_lenient = pandas_udf(_gunzip_lenient_batch, GUNZIP_TYPE).asNondeterministic()
 _record_counts = pandas_udf(_record_counts_batch, COUNTS_TYPE).asNondeterministic()
+
+
+def gunzip_chunks(chunks, name: str):
+    """Decompress a gzip stream given as byte chunks, yielding output chunks.
+
+    Handles concatenated members in bounded memory; raises :class:`GzipError`
+    naming the file when the stream is empty, not gzip, truncated, has a bad
+    checksum or length, or ends in bytes that are not a complete member.
+    """
+    pending = b""
+    inflater = None
+    seen_any = False
+    for chunk in chunks:
+        pending += bytes(chunk)
+        while pending:
+            if inflater is None:
+                if len(pending) < 2:
+                    break
+                if pending[:2] != GZIP_MAGIC:
+                    raise GzipError(f"{name!r} is not a valid gzip stream ({NOT_GZIP if not seen_any else TRUNCATED})")
+                inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+                seen_any = True
+            try:
+                out = inflater.decompress(pending)
+            except zlib.error as exc:
+                raise GzipError(f"{name!r} is not a valid gzip stream ({TRUNCATED})") from exc
+            if out:
+                yield out
+            if inflater.eof:
+                pending, inflater = inflater.unused_data, None
+            else:
+                pending = b""
+    if not seen_any:
+        raise GzipError(f"{name!r} is not a valid gzip stream ({EMPTY if not pending else NOT_GZIP})")
+    if inflater is not None or pending:
+        raise GzipError(f"{name!r} is not a valid gzip stream ({TRUNCATED})")

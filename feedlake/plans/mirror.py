@@ -67,6 +67,13 @@ def decompress_publish(names: DataFrame, portal, root: str, work_dir: str) -> Da
     valid gzip stream fails the job, naming the file. Columns: filename,
     object_name, n_bytes, ok, error.
     """
+    stream = getattr(portal, "download_to_store", None)
+    if stream is not None:
+        # A live portal streams each body through gunzip into the store.
+        named = names.withColumn("object_name", csv_object_name("filename"))
+        receipts = stream(named, root, keep_statuses=tuple(range(100, 400)), object_col="object_name", gunzip=True)
+        kept = receipts.where(F.col("status") < 400).select("filename", "object_name", "n_bytes", "ok", "error")
+        return materialize(kept, f"{work_dir}/receipts")
     got = portal.download(names).where(F.col("status") < 400)
     decompressed = got.select(
         "filename",

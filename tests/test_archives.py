@@ -35,3 +35,19 @@ def test_record_and_trailer_counts():
 def test_gunzip_inverts_gzip(data, level):
     verdict, members, payload = inspect_gzip(gzip.compress(data, compresslevel=level))
     assert verdict == "ok" and members == 1 and payload == data
+
+
+def test_streaming_gunzip_matches_the_whole_file_version():
+    import pytest
+
+    from feedlake.functions.archives import GzipError, gunzip_chunks
+
+    def pieces(data, size):
+        return [data[i:i + size] for i in range(0, len(data), size)]
+
+    body = gzip.compress(b"HDR\r\n" + bytes(range(256)) * 50) + gzip.compress(b"") + gzip.compress(b"FTR|1\n")
+    for size in (1, 2, 3, 7, 100, len(body)):
+        assert b"".join(gunzip_chunks(pieces(body, size), "f")) == inspect_gzip(body)[2]
+    for bad in (b"", b"<html>", body[:-3], body + b"x", body + b"\x00", body[:-8] + b"\x00" * 8):
+        with pytest.raises(GzipError, match="'f'"):
+            b"".join(gunzip_chunks(pieces(bad, 5), "f"))
