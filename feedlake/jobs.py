@@ -543,3 +543,8 @@ def announcement_listing_diff(spark: SparkSession, tables_dir: str) -> DataFrame
 
     t = FeedTables(spark, tables_dir)
     return quality.announcement_listing_diff(t.portal_listings, t.announcements, new_run_dir(spark, "announcement-diff"))
+
+
+def listing_retry_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flow and month: retried days, and days a retry made usable."""
+    return quality.listing_retry_effect(FeedTables(spark, tables_dir).portal_listings)

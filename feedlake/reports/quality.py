@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.names import flow_label
 from feedlake.operators.ordered import last_marked
 from feedlake.sources.announcements import announced_days, decode_records
-from feedlake.sources.listings import latest_usable_per_day, usable_listings
+from feedlake.sources.listings import latest_usable_per_day, listing_reason, usable_listings, with_shape
 
 
 def flow_freshness(listings: DataFrame, receipts: DataFrame, records: DataFrame) -> DataFrame:
@@ -83,3 +83,32 @@ def announcement_listing_diff(listings: DataFrame, records: DataFrame, work_dir:
         F.array_sort(F.array_except(ref, "_announced")).alias("missing"),
         F.array_sort(F.array_except("_announced", ref)).alias("extra"),
     )
+
+
+def listing_retry_effect(listings: DataFrame) -> DataFrame:
+    """Per flow and month: how often asking again turned a bad day usable.
+
+    Per (flow, list_date), the first attempt is the earliest response by
+    (requested_at, listing_id). ``days``: days with a response;
+    ``retried_days``: days with two or more distinct responses;
+    ``recovered_days``: days whose first attempt was not usable but a later
+    one was; ``avg_hours_to_usable``: over recovered days, the mean hours
+    from the first attempt to the first usable response (null if none).
+    """
+    shaped = with_shape(listings).select(
+        flow_label("flow").alias("flow"), "list_date", "listing_id", "requested_at",
+        listing_reason(F.col("status"), F.col("body"), F.col("kind"), F.col("members")).isNull().alias("usable"),
+    )
+    per_day = shaped.groupBy("flow", "list_date").agg(
+        F.min(F.struct("requested_at", "listing_id", "usable")).alias("_first"),
+        F.min(F.when(F.col("usable"), F.col("requested_at"))).alias("_first_usable_at"),
+        F.countDistinct("listing_id").alias("_attempts"),
+    )
+    recovered = ~F.col("_first.usable") & F.col("_first_usable_at").isNotNull()
+    hours = (F.unix_micros("_first_usable_at") - F.unix_micros("_first.requested_at")) / F.lit(3_600_000_000.0)
+    return per_day.groupBy("flow", F.trunc("list_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(F.when(F.col("_attempts") >= 2, 1).otherwise(0)).cast("bigint").alias("retried_days"),
+        F.sum(F.when(recovered, 1).otherwise(0)).cast("bigint").alias("recovered_days"),
+        F.avg(F.when(recovered, hours)).alias("avg_hours_to_usable"),
+    )

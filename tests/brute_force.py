@@ -796,3 +796,20 @@ def reannounce_days(folder, flow="S0142", bucket=BUCKET):
             out.append((f"feed.{flow.lower()}.files", day, f"{day.isoformat()}_filenames",
                         json.dumps(names, indent=2).encode()))
     return out
+
+
+def listing_retry_effect(folder):
+    days = defaultdict(list)
+    for row in distinct_by(load(folder, "portal_listings"), "listing_id"):
+        days[(row["flow"].strip().upper(), row["list_date"])].append(row)
+    months = defaultdict(lambda: [0, 0, 0, []])
+    for (flow, day), rows in days.items():
+        first = min(rows, key=lambda r: (r["requested_at"], r["listing_id"]))
+        usable_at = [r["requested_at"] for r in rows if listing_reason(r) is None]
+        m = months[(flow, day.replace(day=1))]
+        m[0] += 1
+        m[1] += len(rows) >= 2
+        if listing_reason(first) is not None and usable_at:
+            m[2] += 1
+            m[3].append((min(usable_at) - first["requested_at"]).total_seconds() / 3600)
+    return [(flow, month, a, b, c, sum(h) / len(h) if h else None) for (flow, month), (a, b, c, h) in months.items()]

@@ -58,6 +58,7 @@ CASES = {
     "latest_file_per_settlement_day": (lambda f: bf.latest_file_per_settlement_day(f), None),
     "flow_freshness": (lambda f: bf.flow_freshness(f), None),
     "reannounce_days": (lambda f: bf.reannounce_days(f), None),
+    "listing_retry_effect": (lambda f: bf.listing_retry_effect(f), None),
     "announcement_listing_diff": (lambda f: bf.announcement_listing_diff(f), None),
 }
 
