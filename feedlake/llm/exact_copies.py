@@ -22,13 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import map_batches, utf8
+from feedlake.llm.bitmap import hash_bitmap, may_hold
 from feedlake.workspace import materialize
 
 # Fingerprints that one merged filter block holds on average.
 BLOCK_FINGERPRINTS = 1 << 20
-# The prefilter for texts to compare is a bitmap of 2**SUMMARY_BITS bits (4 MB), whatever the input's size.
-SUMMARY_BITS = 25
-_BITMAP_BITS = 32_768  # bits of one bitmap_construct_agg result
 
 
 def pack_filter(fingerprints: np.ndarray, counts: np.ndarray, width: int) -> bytes:
@@ -104,20 +102,6 @@ def _repeated_fingerprints(digests: DataFrame, rows: int) -> DataFrame:
     return partial.groupBy("block").applyInArrow(merge, "fingerprint bigint")
 
 
-def _summary(repeated: DataFrame) -> np.ndarray:
-    """A bitmap with the leading bits of the repeated fingerprints; its size is fixed."""
-    position = F.shiftrightunsigned("fingerprint", 64 - SUMMARY_BITS)
-    parts = (
-        repeated.select((position / _BITMAP_BITS).cast("int").alias("part"), (position % _BITMAP_BITS).alias("bit"))
-        .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
-    )
-    bits = np.zeros(1 << (SUMMARY_BITS - 3), np.uint8)
-    for part in parts:
-        start = part["part"] * _BITMAP_BITS // 8
-        bits[start:start + _BITMAP_BITS // 8] = np.frombuffer(part["bits"], np.uint8)
-    return bits
-
-
 def exact_copies(docs: DataFrame, work_dir: str) -> DataFrame:
     """One row per document: the copy that stays, the group's size, and the text's digest.
 
@@ -147,14 +131,12 @@ def exact_copies(docs: DataFrame, work_dir: str) -> DataFrame:
         f"{work_dir}/digests",
     )
     repeated = materialize(_repeated_fingerprints(digests, digests.count()), f"{work_dir}/repeated")
-    summary = spark.sparkContext.broadcast(_summary(repeated))
+    summary = spark.sparkContext.broadcast(hash_bitmap(repeated, "fingerprint"))
 
     def suspects(batches):
-        bits, shift = summary.value, np.uint64(64 - SUMMARY_BITS)
         for batch in batches:
             lowered = [t.lower() for t in batch.column("text").to_pylist()]
-            at = (np.array([xxhash.xxh3_64_intdigest(t) for t in lowered], np.uint64) >> shift).astype(np.int64)
-            found = np.flatnonzero(bits[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            found = may_hold(summary.value, np.array([xxhash.xxh3_64_intdigest(t) for t in lowered], np.uint64))
             yield {"text": [lowered[i] for i in found]}
 
     # Texts are grouped by their bytes; equal ones are counted before the shuffle.
