@@ -11,13 +11,18 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Rows that a function gets at a time, so that few texts are Python objects at once.
+SLICE_ROWS = 1000
+
+
 def map_batches(df: DataFrame, schema: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]) -> DataFrame:
     """``df.mapInArrow`` for a function that yields each output batch as a dict of columns."""
     fields = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches):
-        for columns in function(batches):
+        slices = (batch.slice(cut, SLICE_ROWS) for batch in batches for cut in range(0, len(batch), SLICE_ROWS))
+        for columns in function(slices):
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip((columns[n] for n in arrow.names), arrow)],
                 schema=arrow,
@@ -39,7 +44,7 @@ class Memo(dict):
     once, and results never depend on what is remembered.
     """
 
-    def __init__(self, function, limit: int = 400_000):
+    def __init__(self, function, limit: int = 200_000):
         super().__init__()
         self.function, self.limit = function, limit
 

@@ -15,7 +15,7 @@ import re
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import Memo, map_batches, utf8
@@ -125,7 +125,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     """
     items = materialize(
         _windows_of(benchmark, "item_id", []).distinct()
-        .select(F.col("id").alias("item_id"), "window", F.col("pos").alias("item_pos"), F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots")),
+        .select(F.col("id").alias("item_id"), "window", F.col("pos").alias("item_pos"), F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots"),
+                # An item's windows are as few as its words.
+                F.count(F.lit(1)).over(Window.partitionBy("id")).alias("item_windows")),
         f"{work_dir}/items")
     # At most four different lengths.
     lengths = sorted(r[0] for r in items.select(F.least("item_words", F.lit(WINDOW))).distinct().collect())
@@ -133,16 +135,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     shared = _windows_of(docs, "doc_id", lengths, bitmap).join(items, "window")
     # Within a window the values correspond by place; a document has few windows in common with an item.
     pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
-    whole = F.greatest(F.col("item_words") - WINDOW + 1, F.lit(1))
-    needed = F.least(F.lit(RUN_WORDS - WINDOW + 1), F.ceil(whole / 2))
+    needed = F.least(F.lit(RUN_WORDS - WINDOW + 1), F.ceil(F.col("item_windows") / 2))
     values = F.array_distinct(F.flatten("pairs"))
     return (
         shared.withColumn("pairs", pairs)
-        .groupBy(F.col("id").alias("doc_id"), "item_id", "item_words")
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "item_windows")
         .agg(F.count_distinct("item_pos").alias("n_windows"), F.collect_set("pairs").alias("pairs"))
         .where(F.col("n_windows") >= needed)
         .withColumn("values", values)
         .where((F.size(F.array_distinct("values.theirs")) == F.size("values")) & (F.size(F.array_distinct("values.ours")) == F.size("values")))
-        .select("doc_id", "item_id", F.col("n_windows").cast("int").alias("n_windows"), (F.col("n_windows") / whole).alias("share"),
+        .select("doc_id", "item_id", F.col("n_windows").cast("int").alias("n_windows"), (F.col("n_windows") / F.col("item_windows")).alias("share"),
                 F.exists("values", lambda v: v["theirs"] != v["ours"]).alias("changed"))
     )

@@ -132,18 +132,17 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches):
         counts = pre_token_counts(tokenizer)
         for batch in batches:
-            for cut in range(0, len(batch), 500):
-                rows = batch.slice(cut, 500)
-                out = {k: [] for k in ("n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded", "leaf_chars", "token_sums")}
-                for text, some in zip(rows.column("text").to_pylist(), rows.column("edits").to_pylist()):
-                    tree, encoded, text = TokenTree.of(text or "", counts), 0, text or ""
-                    out["n_tokens"].append(tree.total)
-                    for one in reversed(some or []):  # from the end, so that earlier positions stay right
-                        text, n = tree.edit(text, one["start"], one["end"], one["new"], counts)
-                        encoded += n
-                    for k, v in zip(list(out)[1:], (len(some or []), tree.total, encoded, tree.lengths, tree.sums)):
-                        out[k].append(v)
-                yield {"doc_id": rows.column("doc_id"), **out}
+            out = {k: [] for k in ("n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded", "leaf_chars", "token_sums")}
+            for text, some in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist()):
+                text = text or ""
+                tree, encoded = TokenTree.of(text, counts), 0
+                out["n_tokens"].append(tree.total)
+                for one in reversed(some or []):  # from the end, so that earlier positions stay right
+                    text, n = tree.edit(text, one["start"], one["end"], one["new"], counts)
+                    encoded += n
+                for k, v in zip(list(out)[1:], (len(some or []), tree.total, encoded, tree.lengths, tree.sums)):
+                    out[k].append(v)
+            yield {"doc_id": batch.column("doc_id"), **out}
 
     return map_batches(
         docs.select("doc_id", "text", changes),

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import map_batches, utf8
-from feedlake.llm.tokenizing import drops_white_space, load_tokenizer, word_encoder
+from feedlake.llm.tokenizing import drops_white_space, load_tokenizer, word_encoder, words_of
 from feedlake.sinks.objects import open_store, put_object
 from feedlake.workspace import materialize
 
@@ -126,18 +126,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, root: str, work_dir: str,
 
     def encode(text: bytes) -> bytes:
         if by_words:
-            return b"".join(map(word_encoder(tokenizer).__getitem__, text.split()))
+            return b"".join(map(word_encoder(tokenizer).__getitem__, words_of(text)))
         return np.array(load_tokenizer(tokenizer).encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def tokenize(batches):
         for batch in batches:
-            for cut in range(0, len(batch), 1000):
-                rows = batch.slice(cut, 1000)
-                ids = [np.frombuffer(encode(t) + end, "<u4") for t in rows.column("text").to_pylist()]
-                # Planes shrink far better than ids when the shuffle compresses them.
-                known = rows.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-                yield {"part": np.searchsorted(cuts, known, "right").astype(np.int32), "doc_id": rows.column("doc_id"),
-                       "n": [len(i) for i in ids], "planes": [b"".join(planes(i)) for i in ids]}
+            ids = [np.frombuffer(encode(t) + end, "<u4") for t in batch.column("text").to_pylist()]
+            known = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+            # Planes shrink far better than ids when the shuffle compresses them.
+            yield {"part": np.searchsorted(cuts, known, "right").astype(np.int32), "doc_id": batch.column("doc_id"),
+                   "n": [len(i) for i in ids], "planes": [b"".join(planes(i)) for i in ids]}
 
     def write(batches):
         fs, base, local = open_store(root)

@@ -9,13 +9,21 @@ straight to the file's merge rules; all others through its whole chain.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
-
-import numpy as np
+from array import array
 
 from feedlake.llm.batches import Memo
 
-_TRAILING = b".,!?:;"
+# Between a plain letter or digit and one of these marks, tokens always part.
+_GLUED = re.compile(rb"(?<=[a-z0-9])(?=[.,!?:;])")
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The pieces of a UTF-8 text that :func:`word_encoder` encodes one by one."""
+    if b"<|" in text:  # a special token's text must reach the tokenizer whole and as written
+        return text.split()
+    return _GLUED.sub(b" ", text.lower()).split()
 
 
 @functools.cache
@@ -39,7 +47,7 @@ def _byte_letters() -> list[str]:
 
 @functools.cache
 def word_encoder(path: str) -> Memo:
-    """Maps a word (UTF-8, without ASCII white space) to its ids as little-endian 32-bit integers.
+    """Maps a word from :func:`words_of` to its ids as 32-bit integers.
 
     For tokenizers that drop white space; see :func:`drops_white_space`.
     """
@@ -47,20 +55,16 @@ def word_encoder(path: str) -> Memo:
     letters, merge = _byte_letters(), tokenizer.model.tokenize
 
     def encode(word: bytes) -> bytes:
-        # A special token's text must reach the tokenizer whole and as written.
-        if b"<|" not in word:
-            if len(word) > 1 and word[-1] in _TRAILING and word[-2] not in _TRAILING and word[-2:-1].isalnum():
-                return memo[word[:-1]] + memo[word[-1:]]
-            lowered = word.lower()
-            if lowered != word:
-                return memo[lowered]
-            text = word.decode()
-            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-                return np.array([t.id for t in merge("".join([letters[b] for b in word]))], "<u4").tobytes()
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    memo = Memo(encode)
-    return memo
+        text = word.decode()
+        if text.isalpha():
+            if text.isascii():
+                if text.islower():
+                    return array("I", [t.id for t in merge(text)]).tobytes()
+            elif text == text.lower() and unicodedata.is_normalized("NFC", text):
+                return array("I", [t.id for t in merge("".join([letters[b] for b in word]))]).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return Memo(encode, 400_000)
 
 
 def drops_white_space(path: str) -> bool:

@@ -31,7 +31,7 @@ STEM = 5
 DISCOUNT = 0.9
 _MARKS = b".,!?:;|()\"'*#$%&"
 # Words that one task counts before it passes the counts on.
-_HELD_WORDS = 500_000
+_HELD_WORDS = 200_000
 
 
 def _word(raw: bytes) -> str:
@@ -127,7 +127,7 @@ def _threshold(rows: list) -> float:
     if not any(r[2] for r in rows) or not any(r[1] for r in rows):
         return 8.0  # nothing to fit on: odds of about 3000 to 1
     scores, ordinary, toxic = (np.array(c, float) for c in zip(*rows))
-    errors = np.append(np.cumsum(toxic[::1]), 0)[:-1] + (ordinary.sum() - np.cumsum(ordinary))
+    errors = np.cumsum(toxic) + (ordinary.sum() - np.cumsum(ordinary))
     best = np.flatnonzero(errors == errors.min())
     low = scores[best[0]]
     high = scores[min(best[-1] + 1, len(scores) - 1)]

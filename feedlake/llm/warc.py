@@ -197,15 +197,14 @@ def read_records(captures: DataFrame, root: str, with_payload: bool = False) ->
         fs, base, _ = open_store(root)
         opened, source = None, None
         for batch in batches:
-            for cut in range(0, len(batch), 500):
-                rows = []
-                for archive, offset, length in zip(*(batch.column(k)[cut:cut + 500].to_pylist() for k in range(3))):
-                    if archive != opened:
-                        source, opened = fs.open_input_file(f"{base}/{archive}"), archive
-                    r = parse_record(source.read_at(length, offset))
-                    rows.append((number(r["WARC-Record-ID"]), r["payload_bytes"], r["WARC-Payload-Digest"][5:], r["WARC-Type"],
-                                 number(r.get("WARC-Refers-To")), r.get("WARC-Target-URI"), r["payload"]))
-                yield dict(zip(("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"), map(list, zip(*rows))))
+            rows = []
+            for archive, offset, length in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                if archive != opened:
+                    source, opened = fs.open_input_file(f"{base}/{archive}"), archive
+                r = parse_record(source.read_at(length, offset))
+                rows.append((number(r["WARC-Record-ID"]), r["payload_bytes"], r["WARC-Payload-Digest"][5:], r["WARC-Type"],
+                             number(r.get("WARC-Refers-To")), r.get("WARC-Target-URI"), r["payload"] if with_payload else None))
+            yield dict(zip(("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"), map(list, zip(*rows))))
 
     # Neighbouring records are read by one task, in order.
     stretch = F.shiftright("offset", 25)
