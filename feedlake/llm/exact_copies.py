@@ -146,9 +146,9 @@ def exact_copies(docs: DataFrame, work_dir: str) -> DataFrame:
         .select(F.sha2("text", 256).alias("text_sha256"))
     )
     groups = materialize(
-        digests.join(equal, "text_sha256", "left_semi")
-        .groupBy("text_sha256")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "row")).alias("keep")),
+        digests.groupBy("text_sha256")
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("doc_id", "row")).alias("keep"))
+        .where("n > 1").join(equal, "text_sha256", "left_semi"),
         f"{work_dir}/groups",
     )
     alone = F.col("n").isNull()
