@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-import struct
 import zlib
 
 import pandas as pd
@@ -25,7 +24,8 @@ GZIP_MAGIC = b"\x1f\x8b"
 # Verdicts, in the order they are tested.
 EMPTY, NOT_GZIP, TRUNCATED, OK = "empty", "not_gzip", "truncated", "ok"
 
-_FHCRC, _FEXTRA, _FNAME, _FCOMMENT, _RESERVED = 0x02, 0x04, 0x08, 0x10, 0xE0
+# Bytes of compressed data that zlib gets at a time.
+_FIRST_SLICE, _LAST_SLICE = 1 << 12, 1 << 20
 _INTEGER = re.compile(rb"-?[0-9]+")
 
 
@@ -33,29 +33,6 @@ class GzipError(ValueError):
     """A file that is not a complete gzip stream."""
 
 
-def _member_body_start(data: bytes, pos: int) -> int | None:
-    """Offset of the deflate data of the member whose header starts at ``pos``."""
-    if len(data) < pos + 10 or data[pos : pos + 2] != GZIP_MAGIC or data[pos + 2] != 8:
-        return None
-    flags = data[pos + 3]
-    if flags & _RESERVED:
-        return None
-    at = pos + 10
-    if flags & _FEXTRA:
-        if len(data) < at + 2:
-            return None
-        at += 2 + struct.unpack_from("<H", data, at)[0]
-    for flag in (_FNAME, _FCOMMENT):
-        if flags & flag:
-            end = data.find(b"\x00", at)
-            if end < 0:
-                return None
-            at = end + 1
-    if flags & _FHCRC:
-        at += 2
-    return at if at <= len(data) else None
-
-
 def inspect_gzip(data: bytes | None) -> tuple[str, int | None, bytes | None]:
     """Verdict, member count and decompressed bytes of ``data``.
 
@@ -68,25 +45,19 @@ def inspect_gzip(data: bytes | None) -> tuple[str, int | None, bytes | None]:
     data = bytes(data)
     if data[:2] != GZIP_MAGIC:
         return NOT_GZIP, None, None
-    parts, members, pos = [], 0, 0
+    parts, members, pos, view = [], 0, 0, memoryview(data)
     while pos < len(data):
-        start = _member_body_start(data, pos)
-        if start is None:
-            return TRUNCATED, None, None
-        inflater = zlib.decompressobj(-zlib.MAX_WBITS)
-        try:
-            chunk = inflater.decompress(memoryview(data)[start:])
-        except zlib.error:
-            return TRUNCATED, None, None
-        if not inflater.eof or len(inflater.unused_data) < 8:
-            return TRUNCATED, None, None
-        trailer_at = len(data) - len(inflater.unused_data)
-        crc, size = struct.unpack_from("<II", data, trailer_at)
-        if crc != zlib.crc32(chunk) or size != len(chunk) & 0xFFFFFFFF:
+        inflater, size = zlib.decompressobj(16 + zlib.MAX_WBITS), _FIRST_SLICE
+        # Slices grow within a member: many small members cost no more than one large one.
+        while not inflater.eof and pos < len(data):
+            try:
+                parts.append(inflater.decompress(view[pos:pos + size]))
+            except zlib.error:
+                return TRUNCATED, None, None
+            pos, size = min(len(data), pos + size) - len(inflater.unused_data), min(2 * size, _LAST_SLICE)
+        if not inflater.eof:
             return TRUNCATED, None, None
-        parts.append(chunk)
         members += 1
-        pos = trailer_at + 8
     return OK, members, b"".join(parts)
 
 

@@ -110,14 +110,16 @@ def name_parts(c: Column | str) -> Column:
     base = base_name(c)
     shaped = base.rlike(NAME_PATTERN)
     day = F.try_to_date(F.regexp_extract(base, NAME_PATTERN, 2), "yyyyMMdd")
-    created = F.try_to_timestamp(F.regexp_extract(base, NAME_PATTERN, 4), F.lit("yyyyMMddHHmmss"))
+    # Without a time zone: the digits are taken as they are.
+    digits = F.regexp_extract(base, NAME_PATTERN, 4)
+    created = F.regexp_replace(digits, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
     matches = F.coalesce(shaped & day.isNotNull() & created.isNotNull(), F.lit(False))
     return F.struct(
         matches.alias("matches"),
         F.when(matches, F.regexp_extract(base, NAME_PATTERN, 1)).alias("flow"),
         F.when(matches, day).alias("settlement_date"),
         F.when(matches, F.regexp_extract(base, NAME_PATTERN, 3)).alias("run_type"),
-        F.when(matches, created.cast("timestamp_ntz")).alias("created_at"),
+        F.when(matches, created).alias("created_at"),
     )
 
 

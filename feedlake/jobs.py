@@ -340,19 +340,21 @@ def _run_dates(spark: SparkSession, flow: str, run_dates, as_of) -> DataFrame:
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, run_dates=None, as_of=None,
-                 root: str | None = None, topic: str | None = None, sink=None, announce: str = "listed") -> DataFrame:
+                 root: str | None = None, topic: str | None = None, sink=None, portal=None) -> DataFrame:
     """List, download, store and announce ``flow`` for the run dates.
 
     Run dates default to the day before ``as_of`` (default: today). Any
-    listed file that does not download with status 200 fails the job.
+    listed file that does not download with status 200, or is not stored
+    whole, fails the job. ``portal`` is a live portal to ask (an
+    ``HttpPortal``); by default the captured tables answer.
     Columns: list_date, outcome, filenames.
     """
 
     code = flow.strip().lower()
     result = ingest(
-        spark, _run_dates(spark, code, run_dates, as_of), _portal(spark, tables_dir),
+        spark, _run_dates(spark, code, run_dates, as_of), portal or _portal(spark, tables_dir),
         root or new_run_dir(spark, "store"), _sink(spark, sink), new_run_dir(spark, "daily-ingest"),
-        strict=True, announce=announce, topic=topic or f"feed.{code}.files",
+        strict=True, topic=topic or f"feed.{code}.files",
     )
     return result.days.select("list_date", "outcome", "filenames")
 
@@ -363,7 +365,7 @@ def _requested(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame
     return materialize(requested_ingest_days(requests), f"{work_dir}/requested")
 
 
-def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, sink=None) -> DataFrame:
+def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, sink=None, portal=None) -> DataFrame:
     """Ingest every (flow, day) valid run requests name, isolating failed days.
 
     Columns: flow, list_date, outcome, filenames.
@@ -371,13 +373,13 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     work = new_run_dir(spark, "backfill")
     days = _requested(spark, tables_dir, work)
-    result = ingest(spark, days, _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
+    result = ingest(spark, days, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
                     _sink(spark, sink), work, strict=False)
     return result.days.select("flow", "list_date", "outcome", "filenames")
 
 
 def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET, root: str | None = None,
-                  sink=None, receipt_log: str | None = None) -> DataFrame:
+                  sink=None, receipt_log: str | None = None, portal=None) -> DataFrame:
     """Redo requested days not yet announced, fetching only unstored files.
 
     New receipts are appended to ``receipt_log`` in the receipt log's
@@ -390,7 +392,7 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
     requested = _requested(spark, tables_dir, work)
     done = ann.announced_days(t.announcements).select(F.lower("flow").alias("flow"), "list_date")
     open_days = requested.join(done, ["flow", "list_date"], "left_anti")
-    result = ingest(spark, open_days, _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
+    result = ingest(spark, open_days, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
                     _sink(spark, sink), work, strict=False, stored=listing_reports.stored_names(t.upload_receipts, bucket))
     log = result.receipts.select(
         F.abs(F.xxhash64(F.lit(work), "filename")).alias("receipt_id"),
@@ -406,7 +408,7 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
 
 
 def backfill_until_complete(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
-                            root: str | None = None, sink=None, max_rounds: int = 3) -> DataFrame:
+                            root: str | None = None, sink=None, max_rounds: int = 3, portal=None) -> DataFrame:
     """Retry backfill rounds until each requested day is announced or given up.
 
     Columns: flow, list_date, outcome, rounds, state, filenames.
@@ -415,7 +417,7 @@ def backfill_until_complete(spark: SparkSession, tables_dir: str, bucket: str =
     t = FeedTables(spark, tables_dir)
     work = new_run_dir(spark, "backfill-rounds")
     requested = _requested(spark, tables_dir, work)
-    return announce_plans.backfill_until_complete(spark, requested, t.announcements, t.upload_receipts, _portal(spark, tables_dir),
+    return announce_plans.backfill_until_complete(spark, requested, t.announcements, t.upload_receipts, portal or _portal(spark, tables_dir),
                   root or new_run_dir(spark, "store"), _sink(spark, sink), work, bucket, max_rounds)
 
 
@@ -436,7 +438,7 @@ def reannounce_days(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FL
 
 
 def feed_mirror(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, first_day=None, last_day=None,
-                root: str | None = None) -> DataFrame:
+                root: str | None = None, portal=None) -> DataFrame:
     """Store every listed file of a date range unchanged, failures as rows.
 
     Columns: list_date, filename, status, ok, n_bytes.
@@ -444,11 +446,11 @@ def feed_mirror(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW,
 
     work = new_run_dir(spark, "mirror")
     names = mirror_plans.published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
-    return mirror_plans.feed_mirror(names, _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+    return mirror_plans.feed_mirror(names, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
 
 
 def decompress_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, first_day=None,
-                       last_day=None, root: str | None = None) -> DataFrame:
+                       last_day=None, root: str | None = None, portal=None) -> DataFrame:
     """Download listed files leniently, gunzip them and store them as .csv.
 
     Columns: filename, object_name, n_bytes, ok, error.
@@ -456,7 +458,7 @@ def decompress_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT
 
     work = new_run_dir(spark, "decompress-publish")
     names = mirror_plans.published_names(FeedTables(spark, tables_dir).portal_listings, flow, work, first_day, last_day)
-    return mirror_plans.decompress_publish(names.select("filename"), _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+    return mirror_plans.decompress_publish(names.select("filename"), portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
 
 
 def _manifest(spark: SparkSession, tables_dir: str, flow: str, list_dates, work: str) -> DataFrame:
@@ -466,18 +468,18 @@ def _manifest(spark: SparkSession, tables_dir: str, flow: str, list_dates, work:
     return materialize(man.manifest_explode(answers), f"{work}/manifest")
 
 
-def fetch_strict(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
+def fetch_strict(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None, portal=None) -> DataFrame:
     """Download every manifest file; any status but 200 fails the job."""
 
     work = new_run_dir(spark, "fetch")
-    return fetch_ops.fetch_strict(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+    return fetch_ops.fetch_strict(_manifest(spark, tables_dir, flow, list_dates, work), portal or _portal(spark, tables_dir))
 
 
-def fetch_lenient(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None) -> DataFrame:
+def fetch_lenient(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, list_dates=None, portal=None) -> DataFrame:
     """Download every manifest file, keeping failures as rows."""
 
     work = new_run_dir(spark, "fetch")
-    return fetch_ops.fetch_lenient(_manifest(spark, tables_dir, flow, list_dates, work), _portal(spark, tables_dir))
+    return fetch_ops.fetch_lenient(_manifest(spark, tables_dir, flow, list_dates, work), portal or _portal(spark, tables_dir))
 
 
 def object_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -518,6 +520,9 @@ def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None
                       keep=["file_name", "object_name", "sha", "reason"], error_col="reason"),
         new_run_dir(spark, "decompress-quarantine"),
     )
+    lost = receipts.where(F.col("reason").isNull() & ~F.col("ok")).select("file_name", "error").limit(1).collect()
+    if lost:
+        raise RuntimeError(f"could not store {lost[0]['file_name']}: {lost[0]['error']}")
     bad = receipts.where(F.col("reason").isNotNull()).select("file_name", "reason")
     files.join(broadcast_if_small(bad), "file_name", "inner").write.parquet(
         quarantine_dir or new_run_dir(spark, "archive-quarantine")

@@ -9,7 +9,7 @@ from feedlake.functions.json_doc import names_json_bytes
 from feedlake.functions.names import flow_topic
 from feedlake.operators.manifest import message_key
 from feedlake.plans.ingest import DAY, ingest
-from feedlake.reports.listings import stored_names
+from feedlake.reports.listings import of_days, stored_names
 from feedlake.sinks.messages import TopicSink
 from feedlake.sources.announcements import announced_days
 from feedlake.sources.listings import latest_usable_per_day
@@ -26,16 +26,13 @@ def reannounce_days(listings: DataFrame, receipts: DataFrame, records: DataFrame
     an ingest run builds it. Columns: topic, list_date, msg_key, msg_value.
     """
     code = flow.strip().upper()
-    chosen = latest_usable_per_day(listings).where((F.col("flow") == code) & (F.col("n_files") > 0))
-    if first_day is not None:
-        chosen = chosen.where(F.col("list_date") >= F.lit(first_day).cast("date"))
-    if last_day is not None:
-        chosen = chosen.where(F.col("list_date") <= F.lit(last_day).cast("date"))
-    named = chosen.select("list_date", "n_files", F.explode("names").alias("filename"))
+    chosen = latest_usable_per_day(of_days(listings, flow, first_day, last_day))
+    named = chosen.select("list_date", "n_files", F.posexplode("names").alias("pos", "filename"))
     stored = named.join(stored_names(receipts, bucket), "filename", "left_semi")
-    complete = stored.groupBy("list_date").agg(F.count(F.lit(1)).alias("_stored")).join(
-        chosen.select("list_date", "n_files", "names"), "list_date"
-    ).where(F.col("_stored") == F.col("n_files"))
+    # A day's names fit one message, so they may be put together again.
+    complete = stored.groupBy("list_date", "n_files").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "filename")))["filename"].alias("names")
+    ).where(F.size("names") == F.col("n_files"))
     announced = announced_days(records).where(F.col("flow") == code).select("list_date")
     missing = complete.join(announced, "list_date", "left_anti")
     return missing.select(

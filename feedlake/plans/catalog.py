@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
-from feedlake.sources.listings import LISTING_COLUMNS, listing_reason, with_shape
+from feedlake.sources.listings import LISTING_COLUMNS, listing_reason, usable, with_shape
 from feedlake.workspace import materialize, new_run_dir, only_values
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
@@ -79,10 +79,12 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
         with_shape(rows).select(
             *LISTING_COLUMNS,
             listing_reason(F.col("status"), F.col("body"), F.col("kind"), F.col("members")).isNull().alias("usable"),
+            usable(F.col("status"), F.col("kind")).alias("_answers"),
         ),
         new_run_dir(spark, "listing-merge"),
     )
-    latest = flagged.where("usable").groupBy(*ARCHIVE_PARTITIONS).agg(
+    # The day's latest answer may also say that there are no files.
+    latest = flagged.where("_answers").groupBy(*ARCHIVE_PARTITIONS).agg(
         F.max(F.struct("requested_at", "listing_id")).alias("_latest")
     ).select(F.col("_latest.listing_id").alias("listing_id"), F.lit(True).alias("latest"))
     merged = flagged.join(latest, "listing_id", "left").select(

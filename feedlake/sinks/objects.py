@@ -10,12 +10,13 @@ later actions do not upload again.
 Writes are repeatable: a task retried after a lost executor writes the same
 bytes under the same names. On a local or cluster filesystem each object is
 written to a hidden temporary name and renamed into place, so readers never
-see half an object; on object stores a single put is already atomic.
+see half an object; on object stores a broken write is deleted.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 
@@ -34,16 +35,19 @@ RECEIPT_FIELDS = [
 ]
 WRITE_ATTEMPTS = 3
 COPY_CHUNK = 8 * 1024 * 1024
+# Stores where renaming copies the whole object.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
 def open_store(root: str):
     """(filesystem, base path, is_local) for a root path or URI."""
     import pyarrow.fs as pafs
 
-    if "://" in root and not root.startswith("file://"):
+    if "://" in root and not root.startswith("file:"):
         fs, base = pafs.FileSystem.from_uri(root)
         return fs, base.rstrip("/"), False
-    path = root[len("file://"):] if root.startswith("file://") else root
+    # file:/x, file:///x and /x are the same folder.
+    path = re.sub(r"^file:(//)?", "", root)
     return pafs.LocalFileSystem(), os.path.abspath(path).rstrip("/"), True
 
 
@@ -63,18 +67,19 @@ def put_object(fs, base: str, local: bool, name: str, chunks) -> int:
     target = f"{base}/{name}"
     parent = target.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
-    path = f"{parent}/.{uuid.uuid4().hex}.part" if local else target
+    renames = fs.type_name not in _OBJECT_STORES
+    path = f"{parent}/.{uuid.uuid4().hex}.part" if renames else target
     size = 0
     try:
         with fs.open_output_stream(path, compression=None) as out:
             for chunk in chunks:
                 out.write(chunk)
                 size += len(chunk)
-        if local:
+        if renames:
             fs.move(path, target)
     except BaseException:
-        # Only the temporary file this call created is removed.
-        if local and fs.get_file_info(path).type.name == "File":
+        # Only what this call has written is removed: its temporary file, or on an object store the part of an object.
+        if fs.get_file_info(path).type.name == "File":
             fs.delete_file(path)
         raise
     return size

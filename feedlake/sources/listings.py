@@ -99,7 +99,7 @@ def usable_listings(listings: DataFrame) -> DataFrame:
     Exact repeated captures are not removed here; callers aggregate with
     distinct counts or maxima, which repeats cannot change.
     """
-    shaped = with_shape(listings)
+    shaped = with_shape(listings.where(F.col("status") == 200))
     return shaped.where(usable(F.col("status"), F.col("kind"))).select(
         "listing_id",
         "request_id",

@@ -55,7 +55,9 @@ def ingest_new_files(spark: SparkSession, landing: str, out_root: str, state: st
     receipts.where(F.col("reason").isNotNull()).select("file_name", "reason").write.parquet(
         f"{state}/runs/{run}/quarantine"
     )
-    todo.select("filename", "length", "modificationTime").write.mode("append").parquet(processed)
+    # A file whose write failed is not recorded, so the next run takes it again.
+    settled = receipts.where(F.col("ok") | F.col("reason").isNotNull()).select(F.col("file_name").alias("filename"))
+    todo.join(settled, "filename", "left_semi").select("filename", "length", "modificationTime").write.mode("append").parquet(processed)
     return n
 
 

@@ -137,8 +137,9 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
             F.max(F.struct("timestamp", "partition", "offset", "names")).alias("_last"),
             F.countDistinct(*RECORD_KEY).cast("int").alias("n_versions"),
         )
+        # A day whose latest record names no files keeps one row without a name, which replaces its older ones.
         exploded = latest.select(
-            *DAY, F.posexplode(F.array_distinct("_last.names")).alias("pos", "filename"),
+            *DAY, F.posexplode_outer(F.array_distinct("_last.names")).alias("pos", "filename"),
             F.col("_last.timestamp").alias("announced_at"), "n_versions",
         ).withColumn("pos", F.col("pos").cast("int"))
         # The replaced days are computed from the record log, never from the
@@ -158,4 +159,4 @@ def read_announced(spark: SparkSession, out: str) -> DataFrame:
     if not path_exists(spark, table):
         return read_table(spark, table, schema="flow string, list_date date, pos int, filename string, "
                                                "announced_at timestamp, n_versions int")
-    return spark.read.parquet(table).select("flow", "list_date", "pos", "filename", "announced_at", "n_versions")
+    return spark.read.parquet(table).where("pos IS NOT NULL").select("flow", "list_date", "pos", "filename", "announced_at", "n_versions")

@@ -211,7 +211,8 @@ def listing_gaps(folder):
         lo, hi = spans.get(flow, (row["list_date"], row["list_date"]))
         spans[flow] = (min(lo, row["list_date"]), max(hi, row["list_date"]))
         asked.add((flow, row["list_date"]))
-    good = {(r["flow"], r["list_date"]) for r in _usable_rows(folder)}
+    # A response without names does not fill its day.
+    good = {(r["flow"], r["list_date"]) for r in _usable_rows(folder) if r["names"]}
     out = []
     for flow, (lo, hi) in spans.items():
         days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]

@@ -27,11 +27,11 @@ def portal(spark, listing_rows, file_rows):
     return TablePortal(listings, files)
 
 
-def run(spark, scratch, p, days, strict=True, announce="listed", sink=None):
+def run(spark, scratch, p, days, strict=True, sink=None):
     run_days = spark.createDataFrame([("s0142", d) for d in days], "flow string, list_date date")
     sink = sink or TopicSink("parquet", f"{scratch}/topic")
     result = ingest(spark, run_days, p, f"{scratch}/store", sink, f"{scratch}/work-{len(os.listdir(scratch))}",
-                    strict=strict, announce=announce)
+                    strict=strict)
     return result, sink
 
 
@@ -89,13 +89,38 @@ def test_empty_and_non_object_listings_fetch_nothing(spark, scratch):
     assert not os.path.exists(f"{scratch}/store/a.gz")
 
 
-def test_announce_stored_leaves_out_failed_uploads(spark, scratch):
+class FailingPortal:
+    """A made-up live portal: lists like the tables, and stores every name except one."""
+
+    def __init__(self, tables, name, status, error):
+        self.list_days, self.failure = tables.list_days, (name, status, error)
+
+    def download_to_store(self, names, root, keep_statuses):
+        name, status, error = self.failure
+        bad = F.col("filename") == name
+        return names.select(
+            "*", F.when(bad, F.lit(status)).otherwise(200).cast("int").alias("status"), F.lit(1).cast("bigint").alias("n_bytes"),
+            (~bad).alias("ok"), F.when(bad, F.lit(error)).alias("error"))
+
+
+@pytest.mark.parametrize("status, error", [(None, "no response"), (200, "transfer failed"), (200, "write failed")])
+def test_a_day_with_a_file_that_is_not_stored_is_not_announced(spark, scratch, status, error):
+    p = FailingPortal(golden_portal(spark), GOLDEN[1], status, error)
+    with pytest.raises(RuntimeError, match=GOLDEN[1]):
+        run(spark, scratch, p, [DAY])
+    result, _ = run(spark, scratch, p, [DAY], strict=False)
+    assert [(r.outcome, r.filenames) for r in result.days.collect()] == [("fetch_failed", [])]
+    assert result.messages.count() == 0
+
+
+def test_a_rejected_name_keeps_its_day_back(spark, scratch):
     # A made-up listing whose second name cannot be written (it escapes the root).
     p = portal(spark, [(DAY, 200, '{"a.gz": 1, "../b.gz": 2}')],
                [("a.gz", 200, b"a"), ("../b.gz", 200, b"b")])
-    result, sink = run(spark, scratch, p, [DAY], announce="stored")
-    assert result.days.collect()[0].filenames == ["a.gz", "../b.gz"]
-    assert bytes(sink.read_back(spark).collect()[0].value) == b'[\n  "a.gz"\n]'
+    with pytest.raises(RuntimeError, match="b.gz"):
+        run(spark, scratch, p, [DAY])
+    result, _ = run(spark, scratch, p, [DAY], strict=False)
+    assert result.days.first().outcome == "fetch_failed" and result.messages.count() == 0
 
 
 def test_writes_reject_escaping_names_and_copies_report_missing_sources(spark, scratch):
@@ -124,6 +149,13 @@ def test_a_failed_write_leaves_no_temporary_file(scratch):
         yield b"part"
         raise OSError("made-up transfer failure")
 
-    with pytest.raises(OSError):
-        put_object(pafs.LocalFileSystem(), scratch, True, "x.gz", broken())
-    assert os.listdir(scratch) == []
+    for local in (True, False):
+        with pytest.raises(OSError):
+            put_object(pafs.LocalFileSystem(), scratch, local, "x.gz", broken())
+        assert os.listdir(scratch) == []
+
+
+def test_a_local_folder_has_one_name(scratch):
+    from feedlake.sinks.objects import open_store
+
+    assert {open_store(root)[1] for root in (scratch, f"file:{scratch}", f"file://{scratch}")} == {scratch}
