@@ -51,3 +51,17 @@ def test_streaming_gunzip_matches_the_whole_file_version():
     for bad in (b"", b"<html>", body[:-3], body + b"x", body + b"\x00", body[:-8] + b"\x00" * 8):
         with pytest.raises(GzipError, match="'f'"):
             b"".join(gunzip_chunks(pieces(bad, 5), "f"))
+
+
+def test_many_members_take_linear_time():
+    import time
+
+    member = gzip.compress(b"0123456789" * 1500, mtime=0)
+
+    def seconds(n):
+        start = time.process_time()
+        assert inspect_gzip(member * n)[:2] == ("ok", n)
+        return time.process_time() - start
+
+    seconds(500)
+    assert seconds(8000) < 20 * max(seconds(1000), 0.005)

@@ -48,3 +48,19 @@ def test_name_parts_need_valid_dates(spark):
     assert [r["matches"] for r in rows] == [True, False, False, False, True, False]
     assert rows[0]["flow"] == "S0142" and str(rows[0]["settlement_date"]) == "2021-11-15"
     assert str(rows[0]["created_at"]) == "2024-03-14 14:08:04" and rows[4]["run_type"] == "D1"
+
+
+def test_creation_times_do_not_depend_on_the_time_zone(spark):
+    import datetime as dt
+
+    from feedlake.functions.names import name_parts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+        # 01:30 on that day does not exist on London's clocks.
+        names = spark.createDataFrame([("S0142_20240330_SF_20240331013000.gz",), ("S0142_20240330_SF_20240331250000.gz",)], "n string")
+        got = [r.p.created_at for r in names.select(name_parts("n").alias("p")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2024, 3, 31, 1, 30), None]

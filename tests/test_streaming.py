@@ -112,3 +112,33 @@ def test_folder_ingest_processes_each_file_once_across_restarts(spark, scratch):
     with open(f"{out}/_b.csv", "rb") as stored:
         assert stored.read() == b"x\xff"
     assert sorted(tuple(r) for r in read_quarantined(spark, state).collect()) == [("cut.gz", "truncated"), ("zero.gz", "empty")]
+
+
+def test_a_file_whose_write_failed_is_taken_again(spark, scratch):
+    landing, state = f"{scratch}/landing", f"{scratch}/state"
+    os.makedirs(landing)
+    with open(f"{landing}/a.gz", "wb") as out_file:
+        out_file.write(gzip.compress(b"kept"))
+    with open(f"{scratch}/no-folder", "w") as out_file:
+        out_file.write("a store cannot be made here")
+    assert ingest_new_files(spark, landing, f"{scratch}/no-folder", state) == 1
+    assert read_ingested(spark, state).count() == 0
+    assert ingest_new_files(spark, landing, f"{scratch}/store", state) == 1
+    assert [tuple(r) for r in read_ingested(spark, state).collect()] == [("a.gz", "a.csv", 4)]
+    assert ingest_new_files(spark, landing, f"{scratch}/store", state) == 0
+
+
+def test_an_empty_announcement_clears_its_day(spark, scratch):
+    key, landing, out = bytearray(b"2024-05-01_filenames"), f"{scratch}/landing", f"{scratch}/out"
+    for n, value in enumerate([b'["a.gz"]', b"[]"]):
+        _land(spark, [(key, bytearray(value), "feed.s0142.files", 0, n, T0 + dt.timedelta(hours=n), 0)], RECORDS, landing)
+        monitors.announcement_consumer_stream(spark, landing, spark.createDataFrame([], RECORDS).schema, out, f"{scratch}/ck")
+        assert monitors.read_announced(spark, out).count() == 1 - n
+
+
+def test_the_latest_answer_may_list_no_files(spark, scratch):
+    day = dt.date(2024, 5, 1)
+    rows = [(1, None, "s0142", day, T0, 200, '{"a.gz":1}', None), (2, None, "s0142", day, T0 + dt.timedelta(hours=1), 200, "{}", None)]
+    merge_listings(spark, f"{scratch}/archive", spark.createDataFrame(rows, LISTINGS))
+    got = sorted((r.listing_id, r.usable, r.latest) for r in read_archive(spark, f"{scratch}/archive").collect())
+    assert got == [(1, True, False), (2, False, True)]
