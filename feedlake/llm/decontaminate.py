@@ -55,13 +55,13 @@ def _code(raw: bytes) -> int:
     return (xxhash.xxh3_64_intdigest(bare.lower()) & ~7) | capital | ends
 
 
-def template(words: list[bytes], codes: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(words: list[bytes], codes: Memo, begins_sentence: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template hash, whether it is a placeholder, and position for each word that is not punctuation."""
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     at = np.flatnonzero(code)
     code = code[at]
     flags = code & np.uint64(7)
-    begins = np.append(True, (flags[:-1] & np.uint64(_ENDS)) > 0) if len(at) else np.zeros(0, bool)
+    begins = np.append(begins_sentence, (flags[:-1] & np.uint64(_ENDS)) > 0) if len(at) else np.zeros(0, bool)
     name = (flags & np.uint64(_NAME) > 0) & ~begins
     hashes = np.where(name, np.uint64(_KINDS["<name>"]), code & ~np.uint64(7))
     return hashes, name | (flags & np.uint64(_SLOT) > 0), at
@@ -90,18 +90,20 @@ def _windows_of(table: DataFrame, id_column: str, lengths: list[int], bitmap=Non
             out = {k: [] for k in ("id", "window", "pos", "n_words", "slots")}
             for row, text in enumerate(batch.column("text").to_pylist()):
                 words = text.split()
-                hashes, filled, at = template(words, codes)
-                for length in lengths if bitmap else [min(WINDOW, len(hashes))]:
-                    if length < MIN_ITEM_WORDS:
-                        continue
-                    found, literal = windows(hashes, filled, length)
-                    for i in may_hold(bitmap.value, found) if bitmap else range(len(found)):
-                        if literal[i]:
-                            out["id"].append(batch.column("id")[row].as_py())
-                            out["window"].append(int(found[i].astype(np.int64)))
-                            out["pos"].append(int(i))
-                            out["n_words"].append(len(hashes))
-                            out["slots"].append([words[at[i + k]].decode().strip(".,;:!?").lower() for k in np.flatnonzero(filled[i:i + length])])
+                # A document may quote an item in the middle of a sentence, where its first word looks like a name.
+                for begins in (True,) if bitmap else (True, False):
+                    hashes, filled, at = template(words, codes, begins)
+                    for length in lengths if bitmap else [min(WINDOW, len(hashes))]:
+                        if length < MIN_ITEM_WORDS:
+                            continue
+                        found, literal = windows(hashes, filled, length)
+                        for i in may_hold(bitmap.value, found) if bitmap else range(len(found) if begins else 1):
+                            if literal[i]:
+                                out["id"].append(batch.column("id")[row].as_py())
+                                out["window"].append(int(found[i].astype(np.int64)))
+                                out["pos"].append(int(i))
+                                out["n_words"].append(len(hashes))
+                                out["slots"].append([words[at[i + k]].decode().strip(".,;:!?").lower() for k in np.flatnonzero(filled[i:i + length])])
             yield out
 
     kind = table.schema[id_column].dataType.simpleString()
@@ -113,37 +115,44 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     """The benchmark items that documents contain, one row per document and item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored. A document contains an item if they
-    share 13 template words in a row (or half of a shorter item) and their
-    numbers, units and names correspond one to one. Items of fewer than five
+    ``text``; other columns are ignored. A document contains an item if, at
+    one place, they share as many windows as 13 template words in a row have
+    (or half of a shorter item's), and the numbers, units and names there
+    correspond one to one. Items of fewer than five
     words are not searched for. Null and empty texts and empty tables match
     nothing; repeated rows count once; a null id is an id of its own.
     ``work_dir`` is a new folder that all executors share.
 
-    Columns: doc_id, item_id, n_windows (that they share), share (of the
-    item's windows), changed (whether any number, unit or name differs).
+    Columns: doc_id, item_id, and of the place that agrees best: n_windows
+    (shared), share (of the item's windows), changed (whether any number, unit
+    or name differs).
     """
     items = materialize(
         _windows_of(benchmark, "item_id", []).distinct()
         .select(F.col("id").alias("item_id"), "window", F.col("pos").alias("item_pos"), F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots"),
                 # An item's windows are as few as its words.
-                F.count(F.lit(1)).over(Window.partitionBy("id")).alias("item_windows")),
+                F.size(F.collect_set("pos").over(Window.partitionBy("id"))).alias("item_windows")),
         f"{work_dir}/items")
     # At most four different lengths.
     lengths = sorted(r[0] for r in items.select(F.least("item_words", F.lit(WINDOW))).distinct().collect())
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(items, "window"))
     shared = _windows_of(docs, "doc_id", lengths, bitmap).join(items, "window")
-    # Within a window the values correspond by place; a document has few windows in common with an item.
+    # Within a window the values correspond by place. A document may quote an item several times with
+    # different values, so each place is judged by itself; it has as few windows as the item.
     pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
     needed = F.least(F.lit(RUN_WORDS - WINDOW + 1), F.ceil(F.col("item_windows") / 2))
     values = F.array_distinct(F.flatten("pairs"))
-    return (
+    places = (
         shared.withColumn("pairs", pairs)
-        .groupBy(F.col("id").alias("doc_id"), "item_id", "item_windows")
+        .groupBy(F.col("id").alias("doc_id"), "item_id", "item_windows", (F.col("pos") - F.col("item_pos")).alias("place"))
         .agg(F.count_distinct("item_pos").alias("n_windows"), F.collect_set("pairs").alias("pairs"))
         .where(F.col("n_windows") >= needed)
         .withColumn("values", values)
         .where((F.size(F.array_distinct("values.theirs")) == F.size("values")) & (F.size(F.array_distinct("values.ours")) == F.size("values")))
-        .select("doc_id", "item_id", F.col("n_windows").cast("int").alias("n_windows"), (F.col("n_windows") / F.col("item_windows")).alias("share"),
-                F.exists("values", lambda v: v["theirs"] != v["ours"]).alias("changed"))
+        .withColumn("same", ~F.exists("values", lambda v: v["theirs"] != v["ours"]))
+    )
+    return (
+        places.groupBy("doc_id", "item_id", "item_windows").agg(F.max(F.struct("n_windows", "same")).alias("best"))
+        .select("doc_id", "item_id", F.col("best.n_windows").cast("int").alias("n_windows"),
+                (F.col("best.n_windows") / F.col("item_windows")).alias("share"), (~F.col("best.same")).alias("changed"))
     )

@@ -68,10 +68,12 @@ def test_leaks_with_changed_values_are_found(spark, scratch):
         (14, FILL * 3), (15, None), (16, ""), (17, "counts seven lamps along the wall"), (18, "well, quick BROWN foxes (jump) lazily over it"),
         (19, " ".join(ITEMS[1][1].split()[:14])), (20, " ".join(ITEMS[1][1].split()[:9])), (21, "word " * 200_000 + ITEMS[1][1]), (22, "too short"),
         (10, FILL + train + " " + FILL), (None, ITEMS[1][1]), (23, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16"),
+        (24, train + " " + FILL + train.replace("120", "9").replace("240", "7")),  # quoted twice, with values that contradict each other
+        (25, "he always says Quick brown foxes jump lazily over"),
     ]
     got = _leaks(spark, scratch, texts)
-    assert set(got) == {(10, 1), (12, 1), (18, 3), (19, 2), (21, 2), (None, 2)} | ({(11, 1)} & set(got))
-    assert not got[10, 1].changed and got[12, 1].changed and got[10, 1].share == 1
+    assert set(got) == {(10, 1), (12, 1), (18, 3), (19, 2), (21, 2), (None, 2), (24, 1), (25, 3)} | ({(11, 1)} & set(got))
+    assert not got[10, 1].changed and got[12, 1].changed and got[10, 1].share == 1 and not got[24, 1].changed
 
 
 def test_no_documents_or_items(spark, tmp_path):
