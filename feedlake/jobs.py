@@ -30,10 +30,11 @@ from feedlake.sinks.messages import TopicSink, delivered
 from feedlake.sinks.objects import write_objects
 from feedlake.sources import announcements as ann
 from feedlake.sources import listings as lst
+from feedlake.sources.bodies import placed, read_bodies
 from feedlake.sources.portal import TablePortal
 from feedlake.sources.requests import request_days, requested_ingest_days
 from feedlake.tables import FeedTables
-from feedlake.workspace import broadcast_if_small, materialize, new_run_dir
+from feedlake.workspace import materialize, new_run_dir
 
 DEFAULT_FLOW = man.DEFAULT_FLOW
 DEFAULT_BUCKET = ann_reports.DEFAULT_BUCKET
@@ -524,7 +525,8 @@ def decompress_quarantine(spark: SparkSession, tables_dir: str, root: str | None
     if lost:
         raise RuntimeError(f"could not store {lost[0]['file_name']}: {lost[0]['error']}")
     bad = receipts.where(F.col("reason").isNotNull()).select("file_name", "reason")
-    files.join(broadcast_if_small(bad), "file_name", "inner").write.parquet(
+    described = placed(files, *[c for c in files.columns if c != "content"])
+    read_bodies(described.join(bad, "file_name")).write.parquet(
         quarantine_dir or new_run_dir(spark, "archive-quarantine")
     )
     return receipts.select(

@@ -60,10 +60,9 @@ def decompress_files(files: DataFrame, name_col: str = "filename") -> DataFrame:
 def decompress_or_quarantine(files: DataFrame) -> DataFrame:
     """Decompressed bytes for valid gzip files, the verdict as reason otherwise.
 
-    Columns: file_name, object_name, content, n_bytes, sha, reason, plus the
-    original ``raw`` bytes (kept for the quarantine table).
+    Columns: file_name, object_name, content, n_bytes, sha, reason.
     """
-    out = files.select("file_name", F.col("content").alias("raw"), gunzip_lenient("content").alias("_g"))
+    out = files.select("file_name", gunzip_lenient("content").alias("_g"))
     ok = F.col("_g.verdict") == OK
     return out.select(
         "file_name",
@@ -72,7 +71,6 @@ def decompress_or_quarantine(files: DataFrame) -> DataFrame:
         F.when(ok, F.length("_g.content")).cast("bigint").alias("n_bytes"),
         F.when(ok, F.sha2("_g.content", 256)).alias("sha"),
         F.when(~ok, F.col("_g.verdict")).alias("reason"),
-        "raw",
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_doc import names_json_bytes
-from feedlake.functions.names import csv_object_name, download_url, flow_key
+from feedlake.functions.names import csv_object_name, download_url
 from feedlake.sources.listings import distinct_names
 
 DEFAULT_FLOW = "s0142"
@@ -127,12 +127,6 @@ def object_names(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     )
 
 
-def flow_matches(col: Column, flow: str) -> Column:
-    """A flow column equals ``flow`` ignoring case and surrounding blanks."""
-    return flow_key(col) == flow.strip().lower()
-
-
-
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 FLOW_FILTER_SQL = """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
 from feedlake.sources.listings import LISTING_COLUMNS, listing_reason, usable, with_shape
-from feedlake.workspace import materialize, new_run_dir, only_values
+from feedlake.workspace import materialize, new_run_dir, within_span
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
 CATALOG_KEY = ["bucket", "object_name"]
@@ -62,7 +62,7 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
     old = spark.read.parquet(archive) if _exists(spark, archive) else None
     if old is not None:
         # A repeated response has the same flow and day: look only there.
-        nearby = only_values(old, ARCHIVE_PARTITIONS, incoming)
+        nearby = within_span(old, ARCHIVE_PARTITIONS, incoming)
         incoming = incoming.join(nearby.select("listing_id"), "listing_id", "left_anti")
     fresh = materialize(incoming, new_run_dir(spark, "listing-batch"))
     n_new = fresh.count()
@@ -71,7 +71,7 @@ def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:
     touched = fresh.select(*ARCHIVE_PARTITIONS).distinct()
     rows = fresh.select(*LISTING_COLUMNS)
     if old is not None:
-        near = only_values(old, ARCHIVE_PARTITIONS, touched)
+        near = within_span(old, ARCHIVE_PARTITIONS, touched)
         rows = rows.unionByName(near.join(touched, ARCHIVE_PARTITIONS, "left_semi").select(*LISTING_COLUMNS))
     # Each body is checked once; the staged result is what the partitions
     # are rebuilt from, so the archive is never read while it is replaced.
@@ -113,7 +113,7 @@ def merge_receipts(spark: SparkSession, catalog: str, batch: DataFrame) -> int:
     fresh = batch_rows
     if seen is not None:
         # A repeated receipt names the same object, so it is in the same shard.
-        seen = only_values(seen, ["bucket", "shard"], batch_rows)
+        seen = within_span(seen, ["bucket", "shard"], batch_rows)
         fresh = materialize(batch_rows.join(seen.select("receipt_id"), "receipt_id", "left_anti"),
                             new_run_dir(spark, "receipt-new"))
     n_new = fresh.count()
@@ -124,7 +124,7 @@ def merge_receipts(spark: SparkSession, catalog: str, batch: DataFrame) -> int:
     # Every partition the batch touches is recomputed, also when nothing is
     # new: a merge interrupted after appending its attempts is completed by
     # applying the batch again.
-    every = only_values(spark.read.parquet(attempts_path), ["bucket", "shard"], batch_rows)
+    every = within_span(spark.read.parquet(attempts_path), ["bucket", "shard"], batch_rows)
     parts = batch_rows.select("bucket", "shard").distinct()
     rows = every.join(parts, ["bucket", "shard"], "left_semi")
     current = rows.groupBy(*CATALOG_KEY, "shard").agg(

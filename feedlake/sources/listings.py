@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_doc import json_shape
 from feedlake.functions.names import flow_key, flow_label
-from feedlake.workspace import only_values
+from feedlake.workspace import within_span
 
 LISTING_COLUMNS = ["listing_id", "request_id", "flow", "list_date", "requested_at", "status", "body", "error"]
 
@@ -166,10 +166,10 @@ def answers_for_days(listings: DataFrame, run_days: DataFrame) -> DataFrame:
     error, kind, members.
     """
     days = run_days.withColumn("_flow", flow_key("flow"))
-    # Only the run's days are aggregated: their dates become an IN filter on
+    # Only the run's days are aggregated: their dates become a range filter on
     # the scan (row-group or partition pruning), then a semi-join keeps the
     # run's (flow, day) pairs before the shuffle.
-    keyed = only_values(listings, "list_date", days).withColumn("_flow", flow_key("flow"))
+    keyed = within_span(listings, "list_date", days).withColumn("_flow", flow_key("flow"))
     keyed = keyed.join(days.select("_flow", "list_date"), ["_flow", "list_date"], "left_semi")
     latest = keyed.groupBy("_flow", "list_date").agg(
         F.max(F.struct("requested_at", "listing_id", "status", "body", "error")).alias("_a")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.workspace import only_values
+from feedlake.workspace import within_span
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,7 +43,7 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int, by: str | No
         return None
     prior = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
     if by is not None and touched is not None:
-        prior = only_values(prior, by, touched)
+        prior = within_span(prior, by, touched)
     return prior
 
 

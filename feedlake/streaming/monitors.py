@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.names import flow_label, utc_date
 from feedlake.sources.announcements import RECORD_KEY, decode_records
 from feedlake.sources.listings import LISTING_COLUMNS, distinct_names, listing_reason, with_shape
-from feedlake.workspace import only_values
+from feedlake.workspace import within_span
 from feedlake.streaming.common import (
     earlier_batches,
     landing_stream,
@@ -131,7 +131,7 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
         touched = decoded.where("usable").select(*DAY, "month").distinct()
         if touched.limit(1).count() == 0:
             return
-        every = only_values(spark.read.parquet(records).where(F.col("batch_id") <= batch_id), "month", touched)
+        every = within_span(spark.read.parquet(records).where(F.col("batch_id") <= batch_id), "month", touched)
         days = every.join(touched.select(*DAY), DAY, "left_semi")
         latest = days.groupBy(*DAY).agg(
             F.max(F.struct("timestamp", "partition", "offset", "names")).alias("_last"),

@@ -16,10 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row count below which a side of a join is broadcast. Sides are only
-# broadcast after counting them, on data that is already materialized.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
@@ -40,47 +36,22 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/feedlake/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str) -> DataFrame:
     """Run ``df`` once, write it to ``path`` and return the written table."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    Call this on materialized data, where counting reads one small table.
-    Larger sides are left to a shuffle join planned by Catalyst and AQE.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-# Most distinct values a lookup collects into an IN filter for pruning;
-# beyond it the whole table is read.
-PRUNE_MAX_VALUES = 10_000
-
-
-def only_values(df: DataFrame, columns: str | list[str], values: DataFrame) -> DataFrame:
-    """``df`` restricted to the values of ``columns`` that occur in ``values``.
+def within_span(df: DataFrame, columns: str | list[str], values: DataFrame) -> DataFrame:
+    """``df`` restricted to the span that ``values`` covers in each of ``columns``.
 
-    The distinct values are collected in one job (up to
-    :data:`PRUNE_MAX_VALUES` combinations) into one IN filter per column, so
-    a table partitioned by those columns reads only the partitions that can
-    hold a match. The result may keep a few more rows; callers join anyway.
+    One row, the least and greatest values, is collected into a range filter
+    per column, so a scan skips the partitions and row groups that cannot
+    hold a match. Rows in between are kept; callers join anyway.
     """
     columns = [columns] if isinstance(columns, str) else list(columns)
-    found = values.select(*columns).distinct().limit(PRUNE_MAX_VALUES + 1).collect()
-    if len(found) > PRUNE_MAX_VALUES:
-        return df
-    for i, column in enumerate(columns):
-        seen = {row[i] for row in found}
-        present = [v for v in seen if v is not None]
-        condition = F.col(column).isin(present) if present else F.lit(False)
-        if None in seen:
-            condition = condition | F.col(column).isNull()
-        df = df.where(condition)
+    span = values.agg(*[F.struct(F.min(c), F.max(c), F.count_if(F.col(c).isNull())) for c in columns]).first()
+    for column, (low, high, n_null) in zip(columns, span):
+        inside = F.lit(False) if low is None else F.col(column).between(low, high)
+        df = df.where(inside | F.col(column).isNull() if n_null else inside)
     return df

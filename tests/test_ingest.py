@@ -9,6 +9,7 @@ from feedlake.plans.ingest import ingest
 from feedlake.sinks.messages import TopicSink
 from feedlake.sinks.objects import copy_objects, read_object, write_objects
 from feedlake.sources.portal import TablePortal
+from feedlake.workspace import materialize, new_run_dir
 
 LISTING_SCHEMA = ("listing_id long, request_id long, flow string, list_date date, requested_at timestamp, "
                   "status int, body string, error string")
@@ -24,7 +25,7 @@ def portal(spark, listing_rows, file_rows):
         LISTING_SCHEMA)
     files = spark.createDataFrame(
         [(name, "S0142", status, None, bytearray(content), None) for name, status, content in file_rows], FILE_SCHEMA)
-    return TablePortal(listings, files)
+    return TablePortal(listings, materialize(files, new_run_dir(spark, "served")))
 
 
 def run(spark, scratch, p, days, strict=True, sink=None):

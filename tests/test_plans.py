@@ -29,13 +29,21 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-def test_downloads_never_shuffle_content(spark, tables):
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins planned as if no side were small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_no_join_shuffles_file_bodies(spark, tables, no_broadcasts):
     t = FeedTables(spark, tables)
     names = jobs.manifest_explode(spark, tables).select("filename").distinct()
-    got = TablePortal(t.portal_listings, t.portal_files).download(names)
-    inputs = exchange_inputs(got)
-    assert inputs and not any(re.search(r"\bcontent#", cols) for cols in inputs)
-    assert re.search(r"PushedFilters: \[In\(file_name", _formatted(got))
+    for got in (TablePortal(t.portal_listings, t.portal_files).download(names), jobs.fetch_strict(spark, tables), jobs.fetch_lenient(spark, tables)):
+        inputs = exchange_inputs(got)
+        assert inputs and not any(re.search(r"\bcontent#", cols) for cols in inputs)
+        assert "content:binary" not in _formatted(got)  # no scan reads bodies either
 
 
 @pytest.mark.parametrize("name", ["archive_integrity_check", "content_duplicates", "daily_volume_by_flow",
