@@ -3,7 +3,7 @@
 Two models, one of toxic and one of ordinary documents, give each word a
 likelihood. Counts are numbers of documents. Both models discount their counts
 and back off alike: a word's missing mass comes from its stem, the stem's from
-the number of different words that continue it in either class. A rare or new
+the number of different words that continue it in the whole corpus. A rare or new
 form of a known expression is so judged by its relatives.
 
 Log-likelihoods are compared per word, and a document is as toxic as its most
@@ -44,29 +44,37 @@ def fold(doc_id):
 
 
 def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``word``, ``stem``, and the numbers of ordinary and toxic documents with the word."""
+    """``word``, ``stem``, and the numbers of ordinary and toxic documents with the word.
+
+    Words of all documents are there, also those that no labelled one has:
+    how many words continue a stem is a matter of the whole corpus.
+    """
     spark = docs.sparkSession
     rows = labels.where("fold > 1").toPandas().sort_values("doc_id")
-    known = spark.sparkContext.broadcast((rows["doc_id"].to_numpy(np.int64), rows["toxic"].to_numpy(np.int8)))
+    known = spark.sparkContext.broadcast((rows["doc_id"].to_numpy(np.int64), (rows["toxic"] > 0).to_numpy(np.int8)))
 
     def count(batches):
         ids, toxic = known.value
-        words, held = Memo(_word), [{}, {}]
+        words, held = Memo(_word), [{}, {}, {}]  # of ordinary, toxic and unlabelled documents
 
         def flush():
             for kind, found in enumerate(held):
                 if found:
-                    n = list(found.values())
-                    yield {"word": list(found), "ordinary": [0] * len(n) if kind else n, "toxic": n if kind else [0] * len(n)}
+                    n, none = list(found.values()), [0] * len(found)
+                    yield {"word": list(found), "ordinary": n if kind == 0 else none, "toxic": n if kind == 1 else none}
                     found.clear()
 
         for batch in batches:
             wanted = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
             at = np.minimum(np.searchsorted(ids, wanted), max(0, len(ids) - 1))
-            for row in np.flatnonzero(ids[at] == wanted) if len(ids) else []:
-                found = held[toxic[at[row]]]
-                for word in set(map(words.__getitem__, set(batch.column("text")[row].as_py().split()))):
-                    found[word] = found.get(word, 0) + 1
+            kinds = np.where(ids[at] == wanted, toxic[at], 2) if len(ids) else np.full(len(wanted), 2)
+            for kind, text in zip(kinds.tolist(), batch.column("text").to_pylist()):
+                found = held[kind]
+                if kind == 2:
+                    found.update(dict.fromkeys(map(words.__getitem__, set(text.split())), 1))
+                else:
+                    for word in set(map(words.__getitem__, set(text.split()))):
+                        found[word] = found.get(word, 0) + 1
                 if len(found) > _HELD_WORDS:
                     yield from flush()
         yield from flush()
@@ -114,7 +122,7 @@ def _model(counts: DataFrame, work_dir: str):
     by_stem = stems.withColumn("ratio", F.log(
         new_word("toxic", stem_likelihood("toxic", F.col("stem_toxic"), F.col("types")))
         / new_word("ordinary", stem_likelihood("ordinary", F.col("stem_ordinary"), F.col("types")))))
-    frequent_stems = by_stem.where("types > 1").orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
+    frequent_stems = by_stem.where("types > 1 AND stem_ordinary + stem_toxic > 0").orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
     return table(words, "word"), table(frequent_stems, "stem")
 
 
