@@ -6,10 +6,10 @@ and back off alike: a word's missing mass comes from its stem, the stem's from
 the number of different words that continue it in the whole corpus. A rare or new
 form of a known expression is so judged by its relatives.
 
-Log-likelihoods are compared per word, and a document is as toxic as its most
-toxic word: a mean over the whole document would let a long one hide an
-insult. The threshold is fitted on labelled documents that the counts leave
-out.
+The two log-likelihoods of a document are compared over the words that speak
+clearly for toxicity, and normalised by its length, so that a chance match
+counts less in a long text. The threshold is fitted on labelled documents that
+the counts leave out.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ MAX_LABELLED = 2_000_000
 MAX_WORDS = 2_000_000
 MAX_STEMS = 1_000_000
 STEM = 5
+# Labelled documents that a word, or a stem, must occur in to have a likelihood of its own.
+MIN_DOCS = 5
+# The least log-likelihood ratio that counts as evidence: 12 times as likely in toxic documents.
+CLEAR = 2.5
+# Words added to a document's length, so that very short texts are not judged by a single word alone.
+EXTRA_LENGTH = 50
 DISCOUNT = 0.9
 _MARKS = b".,!?:;|()\"'*#$%&"
 # Words that one task counts before it passes the counts on.
@@ -114,15 +120,15 @@ def _model(counts: DataFrame, work_dir: str):
         return hashes[order], found["ratio"].to_numpy(np.float32)[order]
 
     frequent = F.col("ordinary") + F.col("toxic")
-    # A word of a single document says less about its class than its stem does.
+    # A rare word says less about its class than its stem does.
     words = (
-        counts.where(frequent > 1).orderBy(frequent.desc(), "word").limit(MAX_WORDS).join(stems, "stem")
+        counts.where(frequent >= MIN_DOCS).orderBy(frequent.desc(), "word").limit(MAX_WORDS).join(stems, "stem")
         .withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
     )
     by_stem = stems.withColumn("ratio", F.log(
         new_word("toxic", stem_likelihood("toxic", F.col("stem_toxic"), F.col("types")))
         / new_word("ordinary", stem_likelihood("ordinary", F.col("stem_ordinary"), F.col("types")))))
-    frequent_stems = by_stem.where("types > 1 AND stem_ordinary + stem_toxic > 0").orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
+    frequent_stems = by_stem.where("types > 1").where(F.col("stem_ordinary") + F.col("stem_toxic") >= MIN_DOCS).orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
     return table(words, "word"), table(frequent_stems, "stem")
 
 
@@ -133,12 +139,12 @@ def _threshold(rows: list) -> float:
     order of scores. Between equally good scores the middle one is taken.
     """
     if not any(r[2] for r in rows) or not any(r[1] for r in rows):
-        return 8.0  # nothing to fit on: odds of about 3000 to 1
+        return 2.0  # nothing to fit on: about three insults in a short text
     scores, ordinary, toxic = (np.array(c, float) for c in zip(*rows))
     errors = np.cumsum(toxic) + (ordinary.sum() - np.cumsum(ordinary))
     best = np.flatnonzero(errors == errors.min())
     low = scores[best[0]]
-    high = scores[min(best[-1] + 1, len(scores) - 1)]
+    high = scores[best[-1] + 1] if best[-1] + 1 < len(scores) else scores[-1] + 1
     return float((low + high) / 2)
 
 
@@ -149,7 +155,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     ``doc_id`` and ``toxic`` (0 or 1). Only labels outside fold 0 are used; a
     document that is labelled twice counts as toxic if any label says so, and
     null labels are ignored. Texts are the only input of a score. Empty and
-    null texts score near 0; repeated rows are scored alike; an empty table
+    null texts score 0; repeated rows are scored alike; an empty table
     gives no rows; without labels every document scores near 0. ``work_dir``
     is a new folder that all executors share.
 
@@ -173,13 +179,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
                 digest = np.uint64(xxhash.xxh3_64_intdigest(text))
                 at = hashes.searchsorted(digest)
                 if at < len(hashes) and hashes[at] == digest:
-                    return float(values[at])
+                    return float(values[at]) if values[at] > CLEAR else 0.0
             return 0.0
 
         known = Memo(ratio)
         for batch in batches:
-            yield {"doc_id": batch.column("doc_id"),
-                   "ratio": [max(map(known.__getitem__, t.split()), default=0.0) for t in batch.column("text").to_pylist()]}
+            ratios = []
+            for text in batch.column("text").to_pylist():
+                found = text.split()
+                ratios.append(sum(map(known.__getitem__, found)) / (len(found) + EXTRA_LENGTH) ** 0.5)
+            yield {"doc_id": batch.column("doc_id"), "ratio": ratios}
 
     scored = materialize(map_batches(texts, "doc_id bigint, ratio double", score), f"{work_dir}/ratios")
     kinds = (
@@ -187,6 +196,6 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")).orderBy("ratio")
     )  # scores have two decimals here, so there are a few thousand rows at most
     threshold = _threshold([tuple(r) for r in kinds.collect()])
-    result = 1 / (1 + F.exp(F.lit(threshold) - F.col("ratio")))
+    result = F.col("ratio") / (F.col("ratio") + F.lit(threshold))
     return scored.select(
         "doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), result.alias("score"), (result >= 0.5).cast("int").alias("predicted"))
