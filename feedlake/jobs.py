@@ -15,17 +15,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.names import flow_key
 from feedlake.operators import decompress as dec
 from feedlake.operators import fetch as fetch_ops
 from feedlake.operators import manifest as man
 from feedlake.plans import announce as announce_plans
 from feedlake.plans import mirror as mirror_plans
+from feedlake.plans import repair as repair_plans
+from feedlake.plans import settlement
 from feedlake.plans.ingest import ingest
 from feedlake.reports import announcements as ann_reports
 from feedlake.reports import files as file_reports
 from feedlake.reports import listings as listing_reports
 from feedlake.reports import quality
 from feedlake.reports import receipts as receipt_reports
+from feedlake.reports import runs as run_reports
 from feedlake.sinks.messages import TopicSink, delivered
 from feedlake.sinks.objects import write_objects
 from feedlake.sources import announcements as ann
@@ -379,6 +383,19 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
     return result.days.select("flow", "list_date", "outcome", "filenames")
 
 
+def _log_receipts(receipts: DataFrame, bucket: str, run: str, receipt_log: str) -> None:
+    """Append a run's receipts to a log in the layout of the upload receipts."""
+    receipts.select(
+        F.abs(F.xxhash64(F.lit(run), "filename")).alias("receipt_id"),
+        "listing_id",
+        F.col("filename").alias("object_name"),
+        F.lit(bucket).alias("bucket"),
+        "ok",
+        "error",
+        F.current_timestamp().alias("uploaded_at"),
+    ).write.mode("append").parquet(receipt_log)
+
+
 def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET, root: str | None = None,
                   sink=None, receipt_log: str | None = None, portal=None) -> DataFrame:
     """Redo requested days not yet announced, fetching only unstored files.
@@ -395,16 +412,7 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
     open_days = requested.join(done, ["flow", "list_date"], "left_anti")
     result = ingest(spark, open_days, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
                     _sink(spark, sink), work, strict=False, stored=listing_reports.stored_names(t.upload_receipts, bucket))
-    log = result.receipts.select(
-        F.abs(F.xxhash64(F.lit(work), "filename")).alias("receipt_id"),
-        "listing_id",
-        F.col("filename").alias("object_name"),
-        F.lit(bucket).alias("bucket"),
-        "ok",
-        "error",
-        F.current_timestamp().alias("uploaded_at"),
-    )
-    log.write.mode("append").parquet(receipt_log or new_run_dir(spark, "receipt-log"))
+    _log_receipts(result.receipts, bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
     return result.days
 
 
@@ -555,3 +563,59 @@ def announcement_listing_diff(spark: SparkSession, tables_dir: str) -> DataFrame
 def listing_retry_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flow and month: retried days, and days a retry made usable."""
     return quality.listing_retry_effect(FeedTables(spark, tables_dir).portal_listings)
+
+
+def stored_content_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored objects whose bytes differ from the served file, by checksum."""
+    t = FeedTables(spark, tables_dir)
+    return file_reports.stored_content_check(t.stored_objects, t.object_checksums, file_reports.served_digests(t.portal_files))
+
+
+def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: days listed, fetched, stored, announced and failed."""
+    return run_reports.ingest_run_summary(FeedTables(spark, tables_dir).run_log)
+
+
+def announcement_delivery_check(spark: SparkSession, tables_dir: str, topics: TopicSink | None = None) -> DataFrame:
+    """Per announced day: messages sent, arrived and lost.
+
+    ``topics`` is a live broker to read back; by default the stored copy of
+    the topics answers.
+    """
+    t = FeedTables(spark, tables_dir)
+    records = topics.read_back(spark, r"feed\..*\.files") if topics else t.announcements
+    return run_reports.announcement_delivery_check(t.run_log, records)
+
+
+# Settlement records and repairs ---------------------------------------------
+
+
+def settlement_records_load(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Load every served file's records into the table at ``table`` (default: a new one); the table's rows."""
+    files = FeedTables(spark, tables_dir).portal_files.where("status = 200")
+    table = table or new_run_dir(spark, "settlement-records")
+    settlement.load_records(files, table, new_run_dir(spark, "settlement-load"))
+    return settlement.settlement_records(spark, table)
+
+
+def settlement_run_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each settlement day's totals per run, and their change from run to run."""
+    return settlement.run_revisions(settlement_records_load(spark, tables_dir))
+
+
+def bucket_repair(spark: SparkSession, tables_dir: str, flow: str | None = None, bucket: str = DEFAULT_BUCKET, root: str | None = None,
+                  receipt_log: str | None = None, portal=None) -> DataFrame:
+    """Store again the listed files that ``bucket`` lacks or holds damaged.
+
+    ``flow`` restricts the listings (default: all flows); ``root`` is where
+    the bucket's objects are written. Each stored file gets a receipt in
+    ``receipt_log``. Columns: filename, damage, repaired, n_bytes.
+    """
+    t = FeedTables(spark, tables_dir)
+    work = new_run_dir(spark, "bucket-repair")
+    listings = t.portal_listings if flow is None else t.portal_listings.where(flow_key("flow") == flow.strip().lower())
+    damaged = repair_plans.damaged_files(listings, file_reports.served_digests(t.portal_files), t.stored_objects, t.object_checksums, bucket)
+    result = repair_plans.repair(damaged, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"), work)
+    _log_receipts(result.where("repaired").withColumnRenamed("repaired", "ok").withColumn("listing_id", F.lit(None).cast("bigint")),
+                  bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
+    return result.select("filename", "damage", "repaired", "n_bytes")

@@ -23,6 +23,15 @@ def served_sizes(files: DataFrame) -> DataFrame:
     return files.select("file_name", "flow", "status", F.length("content").cast("bigint").alias("n_bytes"))
 
 
+def served_digests(files: DataFrame) -> DataFrame:
+    """Each served file's size and MD5, as object stores report it: file_name, status, n_bytes, md5.
+
+    Bodies are read once, where they lie; only their digests go on.
+    """
+    digest = F.base64(F.unhex(F.md5("content")))
+    return files.select("file_name", "status", F.length("content").cast("bigint").alias("n_bytes"), digest.alias("md5"))
+
+
 def download_status_summary(sizes: DataFrame) -> DataFrame:
     """Per (flow, status): files, bytes, empty bodies and share of the flow.
 
@@ -131,6 +140,21 @@ def stored_size_mismatch(objects: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
+def stored_content_check(objects: DataFrame, checksums: DataFrame, digests: DataFrame) -> DataFrame:
+    """Stored objects whose reported checksum differs from the served file's.
+
+    ``digests`` comes from :func:`served_digests`. Only the checksum of an
+    object's current generation counts. Objects without one, or not served
+    with status 200, are left out. ``same_length`` tells whether a check by
+    length would have missed the difference.
+    """
+    served = digests.where("status = 200").select(F.col("file_name").alias("object_name"), "n_bytes", F.col("md5").alias("served_md5"))
+    reported = checksums.where("md5 IS NOT NULL").select("path", "generation", F.col("md5").alias("stored_md5")).distinct()
+    known = split_store_path(objects).join(reported, ["path", "generation"])
+    return known.join(served, "object_name").where("stored_md5 != served_md5").select(
+        "path", "object_name", "stored_md5", "served_md5", (F.col("length") == F.col("n_bytes")).alias("same_length"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) for
 # the reports above whose result SQL states exactly; tests compare with it.
 
@@ -173,3 +197,13 @@ SELECT s.path, s.object_name, s.length AS stored_length, octet_length(f.content)
 FROM s JOIN portal_files f ON f.file_name = s.object_name AND f.status = 200
 WHERE s.length <> octet_length(f.content)
 """
+
+STORED_CONTENT_CHECK_SQL = r"""
+WITH s AS (
+  SELECT path, generation, length, regexp_extract(path, '(?s)^store://([^/]+)/(.+)$', 2) AS object_name
+  FROM stored_objects WHERE regexp_matches(path, '(?s)^store://[^/]+/.+$')),
+f AS (SELECT file_name, octet_length(content) AS n, base64(unhex(md5(content))) AS md5 FROM portal_files WHERE status = 200)
+SELECT s.path, s.object_name, c.md5 AS stored_md5, f.md5 AS served_md5, s.length = f.n AS same_length
+FROM s JOIN (SELECT DISTINCT path, generation, md5 FROM object_checksums) c USING (path, generation)
+JOIN f ON f.file_name = s.object_name WHERE c.md5 <> f.md5
+"""

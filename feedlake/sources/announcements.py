@@ -98,12 +98,12 @@ def announced_days(records: DataFrame) -> DataFrame:
     A record counts for a flow's day when its key names the day, its value
     is a JSON array of strings, and its topic is exactly
     ``feed.<flow lower-cased>.files``. Columns: flow, list_date,
-    first_announced_at, n_records.
+    first_announced_at, last_announced_at, n_records.
     """
     decoded = decode_records(records).where("files_usable")
     # The topic must be the lower-case form of the flow it names.
     exact = decoded.where(F.col("flow").isNotNull() & (F.col("topic") == F.concat(
         F.lit("feed."), F.lower(F.col("flow")), F.lit(".files"))))
     return exact.groupBy("flow", "list_date").agg(
-        F.min("timestamp").alias("first_announced_at"), F.count(F.lit(1)).alias("n_records")
+        F.min("timestamp").alias("first_announced_at"), F.max("timestamp").alias("last_announced_at"), F.count(F.lit(1)).alias("n_records")
     )

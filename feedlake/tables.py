@@ -15,8 +15,10 @@ PORTAL_FILES = "portal_files"
 UPLOAD_RECEIPTS = "upload_receipts"
 ANNOUNCEMENTS = "announcements"
 STORED_OBJECTS = "stored_objects"
+RUN_LOG = "run_log"
+OBJECT_CHECKSUMS = "object_checksums"
 
-TABLES = (RUN_REQUESTS, PORTAL_LISTINGS, PORTAL_FILES, UPLOAD_RECEIPTS, ANNOUNCEMENTS, STORED_OBJECTS)
+TABLES = (RUN_REQUESTS, PORTAL_LISTINGS, PORTAL_FILES, UPLOAD_RECEIPTS, ANNOUNCEMENTS, STORED_OBJECTS, RUN_LOG, OBJECT_CHECKSUMS)
 
 
 def table_path(folder: str, name: str) -> str:
