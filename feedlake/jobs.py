@@ -619,3 +619,33 @@ def bucket_repair(spark: SparkSession, tables_dir: str, flow: str | None = None,
     _log_receipts(result.where("repaired").withColumnRenamed("repaired", "ok").withColumn("listing_id", F.lit(None).cast("bigint")),
                   bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
     return result.select("filename", "damage", "repaired", "n_bytes")
+
+
+# Against a live portal ------------------------------------------------------
+
+
+def listing_http_scan(spark: SparkSession, days: DataFrame, portal) -> DataFrame:
+    """Each run day's listing from a live portal, failed answers replaced by ``{}``.
+
+    ``days`` has flow and list_date, ``portal`` is an ``HttpPortal``.
+    Columns: list_date, n_requests, status, body, error, failed, n_files.
+    """
+    answers = materialize(portal.list_days(days), new_run_dir(spark, "http-listings"))
+    scanned = lst.listing_scan(answers, keep=["n_requests"])
+    return scanned.select("list_date", "n_requests", "status", "body", "error", "failed", "n_files")
+
+
+def live_portal_ingest(spark: SparkSession, days: DataFrame, portal, root: str | None = None, topic: str | None = None, sink=None,
+                       bucket: str = DEFAULT_BUCKET, receipt_log: str | None = None) -> DataFrame:
+    """Ingest ``days`` (flow, list_date) from a live portal, isolating failed days.
+
+    Each stored file gets a receipt in ``receipt_log``. Columns: list_date,
+    outcome, n_files and n_bytes (both 0 unless published).
+    """
+    work = new_run_dir(spark, "live-ingest")
+    result = ingest(spark, days, portal, root or new_run_dir(spark, "store"), _sink(spark, sink), work, strict=False, topic=topic)
+    _log_receipts(result.receipts.where("ok"), bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
+    names = result.days.select("flow", "list_date", "outcome", F.explode_outer("filenames").alias("filename"))
+    return names.join(result.receipts.select("filename", "n_bytes"), "filename", "left").groupBy("flow", "list_date", "outcome").agg(
+        F.count("filename").cast("int").alias("n_files"), F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("n_bytes"),
+    ).select("list_date", "outcome", "n_files", "n_bytes")

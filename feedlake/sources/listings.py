@@ -185,13 +185,14 @@ def answers_for_days(listings: DataFrame, run_days: DataFrame) -> DataFrame:
     return with_shape(chosen)
 
 
-def listing_scan(answers: DataFrame) -> DataFrame:
+def listing_scan(answers: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Keep each run day's response, replacing a failed answer with ``{}``.
 
     ``answers`` holds one row per run day (see :func:`answers_for_days` or
     :func:`day_answers`); a day without a response has null columns. The
     body is kept when the status is 200 and it is one strict JSON document
-    of any type. Columns: list_date, status, body, error, failed, n_files.
+    of any type. Columns: list_date, status, body, error, failed, n_files,
+    and those of ``answers`` named in ``keep``.
     """
     kept = F.coalesce((F.col("status") == 200) & F.col("kind").isNotNull(), F.lit(False))
     why = (
@@ -209,4 +210,5 @@ def listing_scan(answers: DataFrame) -> DataFrame:
         F.when(kept, F.lit(None).cast("string")).otherwise(redact(why)).alias("error"),
         (~kept).alias("failed"),
         F.when(kept, n_files).otherwise(0).cast("int").alias("n_files"),
+        *(keep or []),
     )
