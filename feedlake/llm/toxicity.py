@@ -37,7 +37,7 @@ EXTRA_LENGTH = 50
 DISCOUNT = 0.9
 _MARKS = b".,!?:;|()\"'*#$%&"
 # Words that one task counts before it passes the counts on.
-_HELD_WORDS = 200_000
+_HELD_WORDS = 50_000
 
 
 def _word(raw: bytes) -> str:
@@ -156,7 +156,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     document that is labelled twice counts as toxic if any label says so, and
     null labels are ignored. Texts are the only input of a score. Empty and
     null texts score 0; repeated rows are scored alike; an empty table
-    gives no rows; without labels every document scores near 0. ``work_dir``
+    gives no rows; without labels every document scores 0. ``work_dir``
     is a new folder that all executors share.
 
     Columns: doc_id, held_out, score, predicted (1 if score >= 0.5).
