@@ -53,9 +53,9 @@ ITEMS = [
 FILL = "Nothing to see here, only plain words that go on for a while without any meaning at all. "
 
 
-def _leaks(spark, folder, texts):
+def _leaks(spark, folder, texts, items=ITEMS):
     docs = spark.createDataFrame([(i, t, "s", "i") for i, t in texts], DOC).repartition(3)
-    items = spark.createDataFrame([(*r, "d") for r in ITEMS], "item_id bigint, text string, doc_id string")
+    items = spark.createDataFrame([(*r, "d") for r in items], "item_id bigint, text string, doc_id string")
     return {(r.doc_id, r.item_id): r for r in find_leaks(docs, items, folder).collect()}
 
 
@@ -72,10 +72,17 @@ def test_leaks_with_changed_values_are_found(spark, scratch):
         (25, "he always says Quick brown foxes jump lazily over"),
     ]
     got = _leaks(spark, scratch, texts)
-    assert set(got) == {(10, 1), (12, 1), (18, 3), (19, 2), (21, 2), (None, 2), (24, 1), (25, 3)} | ({(11, 1)} & set(got))
+    assert set(got) == {(10, 1), (12, 1), (13, 1), (18, 3), (19, 2), (21, 2), (22, 4), (None, 2), (24, 1), (25, 3)} | ({(11, 1)} & set(got))
     assert not got[10, 1].changed and got[12, 1].changed and got[10, 1].share == 1 and not got[24, 1].changed
 
 
+def test_copies_of_mostly_placeholders_and_of_few_words_are_found(spark, scratch):
+    items = [(1, "Sort 9, 4, 7, 12, 3, 8, 15, 6 in ascending order"), (2, "Which Famous River Flows Through The Old Town Of Vienna Today?"), (3, "What is 17+25?")]
+    texts = [(i, FILL + text + " " + FILL) for i, text in items] + [(4, FILL + "Sort 1, 2, 5, 11, 0, 3, 16, 7 by size. What is 17+26?")]
+    got = _leaks(spark, scratch, texts, items)
+    assert set(got) == {(1, 1), (2, 2), (3, 3)} and all(r.share == 1 and not r.changed for r in got.values())
+
+
 def test_no_documents_or_items(spark, tmp_path):
     assert _leaks(spark, str(tmp_path / "a"), []) == {}
     docs = spark.createDataFrame([(1, FILL, "s", "i")], DOC)
