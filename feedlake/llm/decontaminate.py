@@ -5,9 +5,8 @@ of their type, all else is lower-cased without punctuation. Windows of a few
 template words are joined by hash, and so are windows of the lower-cased words
 themselves, which find word-for-word copies whatever they consist of. Where a
 document shares templates with a benchmark item, the values in the placeholders
-are compared: one value of the item must always stand for one value of the
-document and the other way round, as when somebody has changed the numbers of
-a question. Chance matches of a template do not pass that.
+are compared: most must be those of the item, or stand for one value of the item
+wherever it occurs, as when somebody has changed the numbers of a question.
 """
 
 from __future__ import annotations
@@ -189,6 +188,14 @@ def _document_windows(docs: DataFrame, lengths: list[int], bitmap) -> DataFrame:
     return map_batches(docs.select("doc_id", utf8("text")), f"doc_id {kind}, window bigint, pos int, slots array<string>", cut)
 
 
+def _correspond(pairs: list) -> bool:
+    """Whether at least half of the placeholders keep the item's value, or have the one that replaces it throughout."""
+    stands_for = {}
+    for p in pairs:
+        stands_for.setdefault(p["theirs"], set()).add(p["ours"])
+    return 2 * sum(p["ours"] == p["theirs"] or len(stands_for[p["theirs"]]) == 1 for p in pairs) >= len(pairs)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFrame:
     """The benchmark items that documents contain, one row per document and item.
 
@@ -196,11 +203,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
     ``text``; other columns are ignored. A document contains an item if, at
     one place, they share as many windows as 13 words in a row have (or half of
     a shorter item's), either word for word but for case and punctuation, or as
-    templates whose numbers, units and names correspond one to one. Items of
-    fewer than five words are found where all their words stand in a row. Null
-    and empty texts and empty tables match nothing; repeated rows count once; a
-    null id is an id of its own. ``work_dir`` is a new folder that all executors
-    share.
+    templates in which at least half of the numbers, units and names are the
+    item's or replace them consistently. Items of fewer than five words are
+    found where all their words stand in a row. Null and empty texts and empty
+    tables match nothing; repeated rows count once; a null id is an id of its
+    own. ``work_dir`` is a new folder that all executors share.
 
     Columns: doc_id, item_id, and of the place that agrees best: n_windows
     (shared), share (of the item's windows), changed (whether any number, unit
@@ -217,15 +224,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, work_dir: str) -> DataFram
 
     # Within a window the values correspond by place. A document may quote an item several times with
     # different values, so each place is judged by itself; it has as few windows as the item.
-    pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
-    one_to_one = (F.size(F.array_distinct("values.theirs")) == F.size("values")) & (F.size(F.array_distinct("values.ours")) == F.size("values"))
+    pairs = F.arrays_zip(F.col("slot_at").alias("at"), F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
+    correspond = F.udf(_correspond, "boolean")
     places = (
         shared.withColumn("pairs", pairs)
         .groupBy("doc_id", "item_id", "item_windows", "item_templates", (F.col("pos") - F.col("item_pos")).alias("place"))
         .agg(F.collect_set("item_pos").alias("all"), F.collect_set(F.when(F.size("slots") == 0, F.col("item_pos"))).alias("literal"),
              F.collect_set(F.when(F.col("templated"), F.col("item_pos"))).alias("templates"), F.collect_set("pairs").alias("pairs"))
         .withColumn("values", F.array_distinct(F.flatten("pairs")))
-        .where(enough("literal", "item_windows") | ((F.col("item_templates") > 0) & enough("templates", "item_templates") & one_to_one))
+        .where(enough("literal", "item_windows") | ((F.col("item_templates") > 0) & enough("templates", "item_templates") & correspond("values")))
         .select("doc_id", "item_id", "item_windows", F.size("all").alias("n_windows"), (~F.exists("values", lambda v: v["theirs"] != v["ours"])).alias("same"))
     )
     return (

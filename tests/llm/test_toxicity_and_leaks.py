@@ -83,6 +83,13 @@ def test_copies_of_mostly_placeholders_and_of_few_words_are_found(spark, scratch
     assert set(got) == {(1, 1), (2, 2), (3, 3)} and all(r.share == 1 and not r.changed for r in got.values())
 
 
+def test_values_that_changed_in_one_place_or_became_equal_are_found(spark, scratch):
+    items = [(1, "Tom has 5 apples and his sister carries 5 pears home to their mother"), (2, "Add 120 plums to 9 pears and tell how many there are")]
+    texts = [(1, items[0][1].replace("5 pears", "7 pears")), (2, items[1][1].replace("120", "5").replace("9", "5"))]
+    got = _leaks(spark, scratch, texts, items)
+    assert set(got) == {(1, 1), (2, 2)} and all(r.changed for r in got.values())
+
+
 def test_no_documents_or_items(spark, tmp_path):
     assert _leaks(spark, str(tmp_path / "a"), []) == {}
     docs = spark.createDataFrame([(1, FILL, "s", "i")], DOC)
