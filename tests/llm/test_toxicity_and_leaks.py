@@ -72,7 +72,7 @@ def test_leaks_with_changed_values_are_found(spark, scratch):
         (25, "he always says Quick brown foxes jump lazily over"),
     ]
     got = _leaks(spark, scratch, texts)
-    assert set(got) == {(10, 1), (12, 1), (13, 1), (18, 3), (19, 2), (21, 2), (22, 4), (None, 2), (24, 1), (25, 3)} | ({(11, 1)} & set(got))
+    assert set(got) == {(10, 1), (11, 1), (12, 1), (13, 1), (18, 3), (19, 2), (21, 2), (22, 4), (None, 2), (24, 1), (25, 3)}
     assert not got[10, 1].changed and got[12, 1].changed and got[10, 1].share == 1 and not got[24, 1].changed
 
 
@@ -90,6 +90,12 @@ def test_values_that_changed_in_one_place_or_became_equal_are_found(spark, scrat
     assert set(got) == {(1, 1), (2, 2)} and all(r.changed for r in got.values())
 
 
+def test_copies_in_other_case_are_found(spark, scratch):
+    item = "Warum trägt der Müller seinen Sack zur Mühle, wenn der Bauer das Korn im Dorf auf dem Markt verkauft?"
+    got = _leaks(spark, scratch, [(1, item.lower()), (2, item.upper()), (3, item.title())], [(1, item)])
+    assert set(got) == {(1, 1), (2, 1), (3, 1)} and not any(r.changed for r in got.values())
+
+
 def test_no_documents_or_items(spark, tmp_path):
     assert _leaks(spark, str(tmp_path / "a"), []) == {}
     docs = spark.createDataFrame([(1, FILL, "s", "i")], DOC)
