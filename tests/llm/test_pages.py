@@ -27,6 +27,12 @@ def test_article_is_kept_and_the_rest_dropped():
     assert main_text(PAGE).split("\n\n") == MAIN
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<svg viewBox='0 > 1' />", "<math/>"])
+def test_text_after_a_self_closed_icon_is_kept(icon):
+    page = f"<article><p>Before the icon.</p>{icon}<p>After the icon.</p><svg><text>Drawn</text></svg><p>The end.</p></article>"
+    assert main_text(page) == "Before the icon.\n\nAfter the icon.\n\nThe end."
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!-- open", "<script>x", "<nav><p>Menu</nav>", "</div></p>"])
 def test_pages_without_content(page):
     assert main_text(page) in ("", "<")
