@@ -39,6 +39,10 @@ _BAD_NAMES = re.compile(
     r"side-?bar|menus?|nav(?:bar|igation)?|breadcrumbs?|foot(?:er)?|masthead|site-?header|header|share|sharing|social|related|recommend(?:ed|ations)?|newsletter|"
     r"subscribe|subscription|sign-?up|log-?in|pop-?up|modal|overlay|widget|toolbar|pagination|pager|search|tags|copyright|legal|disclaimer|teasers?|outbrain|taboola)"
     r"(?=$|[\s_\d-])", re.IGNORECASE)
+# Class names that tell what an element has, lacks or is filed under, not what it is.
+_MODIFIERS = re.compile(r"(?:has|no|not|with|without|category|tag|type|format|status)[_-]", re.IGNORECASE)
+# The score of an article or content container that also has a boilerplate name: a long paragraph without links outweighs it.
+_DOUBTFUL = -1.0
 _GOOD_NAMES = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|body|text|articlebody)(?=$|[\s_-])", re.IGNORECASE)
 
 
@@ -84,14 +88,24 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
                     score = _TAG_SCORES.get(tag, 0.0)
                     if tag == "header" and any(s[0] in ("article", "main") for s in stack):
                         score = 0.0
+                    named, content, hidden = 0.0, False, False
                     for name, value in _ATTRIBUTE.findall(attributes or ""):
                         name, value = name.lower(), value.strip("\"'")
                         if name == "role":
                             score += _ROLE_SCORES.get(value.lower(), 0.0)
                         elif name == "hidden":
-                            score -= 8.0
+                            hidden = True
                         elif tag not in ("html", "body"):
-                            score += -7.0 if _BAD_NAMES.search(value) else 1.5 if _GOOD_NAMES.search(value) else 0.0
+                            names = [n for n in value.split() if not _MODIFIERS.match(n)] if name == "class" else [value]
+                            bad = [bool(_BAD_NAMES.search(n)) for n in names]
+                            good = any(_GOOD_NAMES.search(n) and not b for n, b in zip(names, bad))
+                            named += -7.0 if any(bad) else 1.5 if good else 0.0
+                            content = content or good
+                    if score > 0 or content and score == 0:
+                        score = max(score + named, _DOUBTFUL)
+                    else:
+                        score += named
+                    score -= 8.0 * hidden
                     counter += 1
                     # Support does not add up with depth; what speaks against a block does.
                     above = stack[-1][1]

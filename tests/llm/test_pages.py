@@ -33,6 +33,18 @@ def test_text_after_a_self_closed_icon_is_kept(icon):
     assert main_text(page) == "Before the icon.\n\nAfter the icon.\n\nThe end."
 
 
+@pytest.mark.parametrize("container", ['article class="post category-legal"', 'div class="content has-sidebar"', 'article class="post legal"',
+                                       'div id="content" class="widget"', 'main class="search"'])
+def test_a_boilerplate_name_does_not_empty_a_content_container(container):
+    long = "The river rose for three days before anybody in the village thought of moving the animals to the higher fields behind the old mill. "
+    assert main_text(f"<{container}><p>{long}</p><p>Then it fell.</p><p>{long}</p></{container.split()[0]}>").split("\n\n") == [long.strip(), "Then it fell.", long.strip()]
+
+
+@pytest.mark.parametrize("container", ['div class="sidebar"', 'div class="comment-content"', 'aside class="content sidebar"', 'article hidden'])
+def test_boilerplate_stays_out_however_long(container):
+    assert main_text(f"<{container}><p>{'Many words that belong to something else. ' * 9}</p></{container.split()[0]}>") == ""
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!-- open", "<script>x", "<nav><p>Menu</nav>", "</div></p>"])
 def test_pages_without_content(page):
     assert main_text(page) in ("", "<")
