@@ -2,9 +2,10 @@
 
 Two models, one of toxic and one of ordinary documents, give each word a
 likelihood. Counts are numbers of documents. Both models discount their counts
-and back off alike: a word's missing mass comes from its stem, the stem's from
-the number of different words that continue it in the whole corpus. A rare or new
-form of a known expression is so judged by its relatives.
+and back off alike: a word's missing mass comes from its count in both classes
+together and from its stem, the stem's from the number of different words that
+continue it in the whole corpus. The rarer a word, the more the shared counts
+decide, and a new form of a known expression is judged by its relatives.
 
 The two log-likelihoods of a document are compared over the words that speak
 clearly for toxicity, and normalised by its length, so that a chance match
@@ -28,8 +29,6 @@ MAX_LABELLED = 2_000_000
 MAX_WORDS = 2_000_000
 MAX_STEMS = 1_000_000
 STEM = 5
-# Labelled documents that a word, or a stem, must occur in to have a likelihood of its own.
-MIN_DOCS = 5
 # The least log-likelihood ratio that counts as evidence: 12 times as likely in toxic documents.
 CLEAR = 2.5
 # Words added to a document's length, so that very short texts are not judged by a single word alone.
@@ -101,17 +100,18 @@ def _model(counts: DataFrame, work_dir: str):
     of_stems = stems.agg(*[F.count_if(F.col(f"stem_{k}") > 0).alias(k) for k in kinds], F.sum("types").alias("types")).first()
     all_types = float(of_stems["types"] or 0) + 1
 
-    def stem_likelihood(kind, count, types):
-        total = float(of_words[f"all_{kind}"] or 0) + 1
-        shared = (types + 1) / all_types
-        return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * (of_stems[kind] + 1) * shared) / total
+    # Both classes pass the same share of their mass on, so that what neither knows speaks for neither.
+    size = {k: float(of_words[f"all_{k}"] or 0) + 1 for k in kinds}
+    word_share = DISCOUNT * sum(of_words[f"types_{k}"] + 1 for k in kinds) / sum(size.values())
+    stem_share = DISCOUNT * sum(of_stems[k] + 1 for k in kinds) / sum(size.values())
 
-    def new_word(kind, stem):
-        return DISCOUNT * (of_words[f"types_{kind}"] + 1) * stem / (F.col("types") + 1) / (float(of_words[f"all_{kind}"] or 0) + 1)
+    def stem_likelihood(kind):
+        return F.greatest(F.col(f"stem_{kind}") - DISCOUNT, F.lit(0.0)) / size[kind] + stem_share * (F.col("types") + 1) / all_types
 
     def likelihood(kind):
-        stem = stem_likelihood(kind, F.col(f"stem_{kind}"), F.col("types"))
-        return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / (float(of_words[f"all_{kind}"] or 0) + 1) + new_word(kind, stem)
+        shared = (F.col("ordinary") + F.col("toxic")) / sum(size.values())
+        new_word = word_share * stem_likelihood(kind) / (F.col("types") + 1)
+        return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / size[kind] + word_share * (shared + new_word)
 
     def table(rows, name):
         found = rows.select(name, "ratio").toPandas()
@@ -120,15 +120,12 @@ def _model(counts: DataFrame, work_dir: str):
         return hashes[order], found["ratio"].to_numpy(np.float32)[order]
 
     frequent = F.col("ordinary") + F.col("toxic")
-    # A rare word says less about its class than its stem does.
     words = (
-        counts.where(frequent >= MIN_DOCS).orderBy(frequent.desc(), "word").limit(MAX_WORDS).join(stems, "stem")
+        counts.orderBy(frequent.desc(), "word").limit(MAX_WORDS).join(stems, "stem")
         .withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
     )
-    by_stem = stems.withColumn("ratio", F.log(
-        new_word("toxic", stem_likelihood("toxic", F.col("stem_toxic"), F.col("types")))
-        / new_word("ordinary", stem_likelihood("ordinary", F.col("stem_ordinary"), F.col("types")))))
-    frequent_stems = by_stem.where("types > 1").where(F.col("stem_ordinary") + F.col("stem_toxic") >= MIN_DOCS).orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
+    by_stem = stems.withColumn("ratio", F.log(stem_likelihood("toxic") / stem_likelihood("ordinary")))
+    frequent_stems = by_stem.orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
     return table(words, "word"), table(frequent_stems, "stem")
 
 

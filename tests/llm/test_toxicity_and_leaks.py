@@ -38,6 +38,20 @@ def test_held_out_documents_are_told_apart(spark, tmp_path):
     assert sorted((str(r.doc_id), r.score) for r in again) == sorted((str(r.doc_id), r.score) for r in got)
 
 
+def _rare_insult(spark):
+    """Labelled documents of which four, all toxic, have "quabbit", and an unlabelled one with that word (both insults are made up)."""
+    rng = random.Random(4)
+    rows = [(i, _sentence(rng) + " zorgle" * (i % 6 == 0), "s", "i") for i in range(600)]
+    rare = [i for i in range(1000, 1100) if zlib.crc32(str(i).encode()) % 5 > 1][:4]
+    rows += [(i, _sentence(rng) + " quabbit", "s", "i") for i in rare] + [(2000, "ta ro quabbit", "s", "i"), (2001, "ta ro", "s", "i")]
+    return spark.createDataFrame(rows, DOC), spark.createDataFrame([(i, int(i % 6 == 0 or i >= 1000)) for i in [*range(600), *rare]], "doc_id bigint, toxic int")
+
+
+def test_an_insult_of_few_documents_counts(spark, tmp_path):
+    got = {r.doc_id: r.predicted for r in score_toxicity(*_rare_insult(spark), str(tmp_path / "a")).collect()}
+    assert got[2000] == 1 and got[2001] == 0
+
+
 def test_scores_without_documents_or_labels(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words", "s", "i")], DOC)
     marks = spark.createDataFrame([], "doc_id bigint, toxic int")
