@@ -15,19 +15,20 @@ the counts leave out.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import Memo, map_batches, utf8
+from feedlake.llm.bitmap import BITS, hash_bitmap
 from feedlake.workspace import materialize
 
 # Labelled documents that the models are fitted on, at most (about; drawn by a hash of the id).
 MAX_LABELLED = 2_000_000
-# Words with counts of their own, the most frequent ones; all others are judged by their stems.
-MAX_WORDS = 2_000_000
-MAX_STEMS = 1_000_000
 STEM = 5
 # The least log-likelihood ratio that counts as evidence: 12 times as likely in toxic documents.
 CLEAR = 2.5
@@ -91,8 +92,13 @@ def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _model(counts: DataFrame, work_dir: str):
-    """Log-likelihood ratios of words and stems, as sorted hashes with values, and that of an unknown stem."""
+def _clear_words(counts: DataFrame, work_dir: str) -> DataFrame:
+    """``word`` and ``ratio`` of the words that speak clearly for toxicity.
+
+    The log-likelihood ratio is in millionths, a whole number, so that sums do
+    not depend on their order. Words without a labelled document have their
+    stem's share alone.
+    """
     kinds = ("ordinary", "toxic")
     stems = materialize(
         counts.groupBy("stem").agg(*[F.sum(k).alias(f"stem_{k}") for k in kinds], F.count(F.lit(1)).alias("types")), f"{work_dir}/stems")
@@ -113,20 +119,35 @@ def _model(counts: DataFrame, work_dir: str):
         new_word = word_share * stem_likelihood(kind) / (F.col("types") + 1)
         return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / size[kind] + word_share * (shared + new_word)
 
-    def table(rows, name):
-        found = rows.select(name, "ratio").toPandas()
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in found[name]], np.uint64)
-        order = np.argsort(hashes)
-        return hashes[order], found["ratio"].to_numpy(np.float32)[order]
-
-    frequent = F.col("ordinary") + F.col("toxic")
-    words = (
-        counts.orderBy(frequent.desc(), "word").limit(MAX_WORDS).join(stems, "stem")
-        .withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
+    return (
+        counts.join(stems, "stem").withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
+        .where(F.col("ratio") > CLEAR).select("word", F.round(F.col("ratio") * 1_000_000).cast("bigint").alias("ratio"))
     )
-    by_stem = stems.withColumn("ratio", F.log(stem_likelihood("toxic") / stem_likelihood("ordinary")))
-    frequent_stems = by_stem.orderBy((F.col("stem_ordinary") + F.col("stem_toxic")).desc(), "stem").limit(MAX_STEMS)
-    return table(words, "word"), table(frequent_stems, "stem")
+
+
+def _evidence(texts: DataFrame, clear: DataFrame) -> DataFrame:
+    """For each row of ``texts`` a number, its length in words, and how often it has each word that may be in ``clear``."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(hash_bitmap(clear.select(F.xxhash64("word").alias("hash")), "hash"))
+
+    def read(batches):
+        bits, row = bitmap.value, TaskContext.get().partitionId() << 40
+
+        def candidate(raw):
+            word = _word(raw)
+            at = xxhash.xxh64_intdigest(word.encode(), 42) >> (64 - BITS)  # as Spark's xxhash64
+            return word if bits[at >> 3] >> (at & 7) & 1 else None
+
+        known = Memo(candidate)
+        for batch in batches:
+            lengths, words = [], []
+            for text in batch.column("text").to_pylist():
+                found = text.split()
+                lengths.append(len(found))
+                words.append(list(Counter(filter(None, map(known.__getitem__, found))).items()))
+            yield {"row": range(row, row + len(batch)), "doc_id": batch.column("doc_id"), "n_words": lengths, "words": words}
+            row += len(batch)
+
+    return map_batches(texts, "row bigint, doc_id bigint, n_words bigint, words map<string,bigint>", read)
 
 
 def _threshold(rows: list) -> float:
@@ -158,36 +179,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
 
     Columns: doc_id, held_out, score, predicted (1 if score >= 0.5).
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text"))
     fitted = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")).withColumn("fold", fold(F.col("doc_id"))).where("fold > 0")
     share = min(1.0, MAX_LABELLED / max(1, fitted.count()))
     fitted = materialize(fitted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), f"{work_dir}/labels")
     counts = materialize(_counts(texts, fitted), f"{work_dir}/counts")
-    model = spark.sparkContext.broadcast(_model(counts, work_dir))
-
-    def score(batches):
-        (words, word_ratios), (stems, stem_ratios) = model.value
-
-        def ratio(raw):
-            word = _word(raw)
-            for hashes, values, text in ((words, word_ratios, word), (stems, stem_ratios, word[:STEM])):
-                digest = np.uint64(xxhash.xxh3_64_intdigest(text))
-                at = hashes.searchsorted(digest)
-                if at < len(hashes) and hashes[at] == digest:
-                    return float(values[at]) if values[at] > CLEAR else 0.0
-            return 0.0
-
-        known = Memo(ratio)
-        for batch in batches:
-            ratios = []
-            for text in batch.column("text").to_pylist():
-                found = text.split()
-                ratios.append(sum(map(known.__getitem__, found)) / (len(found) + EXTRA_LENGTH) ** 0.5)
-            yield {"doc_id": batch.column("doc_id"), "ratio": ratios}
-
-    scored = materialize(map_batches(texts, "doc_id bigint, ratio double", score), f"{work_dir}/ratios")
+    clear = materialize(_clear_words(counts, work_dir), f"{work_dir}/clear")
+    evidence = materialize(_evidence(texts, clear), f"{work_dir}/evidence")
+    sums = evidence.select("row", F.explode("words").alias("word", "n")).join(clear, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("ratio")).alias("total"))
+    ratio = F.coalesce("total", F.lit(0)) / 1_000_000 / F.sqrt(F.col("n_words") + EXTRA_LENGTH)
+    scored = materialize(evidence.drop("words").join(sums, "row", "left").select("doc_id", ratio.alias("ratio")), f"{work_dir}/ratios")
     kinds = (
         scored.join(fitted.where("fold = 1"), "doc_id").groupBy(F.round("ratio", 2).alias("ratio"))
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")).orderBy("ratio")

@@ -52,6 +52,14 @@ def test_an_insult_of_few_documents_counts(spark, tmp_path):
     assert got[2000] == 1 and got[2001] == 0
 
 
+def test_the_vocabulary_is_not_collected(spark, tmp_path, monkeypatch):
+    kind, collected = type(spark.range(0)), []
+    to_pandas = kind.toPandas
+    monkeypatch.setattr(kind, "toPandas", lambda df: collected.extend(df.columns) or to_pandas(df))
+    score_toxicity(*_rare_insult(spark), str(tmp_path / "a"))
+    assert not {"word", "stem"} & set(collected)
+
+
 def test_scores_without_documents_or_labels(spark, tmp_path):
     docs = spark.createDataFrame([(1, "some words", "s", "i")], DOC)
     marks = spark.createDataFrame([], "doc_id bigint, toxic int")
