@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -36,6 +37,19 @@ def utf8(column: str = "text"):
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+_WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def word_pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in pieces of about ``size`` bytes that end at white space, so that few words of a long text exist at once."""
+    start = 0
+    while start < len(text):
+        space = _WHITE_SPACE.search(text, start + size)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
 class Memo(dict):
     """Values of a function by argument, remembered up to a bound.
 

@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import decontaminate, main_text, mixing, simhash, toxicity, url_rules, warc
+from feedlake.llm import decontaminate, filter_audit, main_text, mixing, simhash, toxicity, url_rules, warc
 from feedlake.llm import exact_copies as copies
 from feedlake.llm import token_counts as counts
 from feedlake.llm import token_files as tokens
@@ -95,3 +95,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     index = warc.write_index(captures, f"{work}/archives", work)
     found = warc.find_captures(captures.select("key"), index, f"{work}/archives")
     return warc.read_records(found, f"{work}/archives")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes per language, in every order of the filters."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), new_run_dir(spark, "filter-audit"))
