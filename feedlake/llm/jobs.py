@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import decontaminate, filter_audit, main_text, mixing, simhash, toxicity, url_rules, warc
+from feedlake.llm import decontaminate, filter_audit, main_text, mixing, simhash, source_divergence, toxicity, url_rules, warc
 from feedlake.llm import exact_copies as copies
 from feedlake.llm import token_counts as counts
 from feedlake.llm import token_files as tokens
@@ -100,3 +100,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each quality filter removes per language, in every order of the filters."""
     return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), new_run_dir(spark, "filter-audit"))
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the wording of every source is from the others of its language, and in which terms."""
+    return source_divergence.audit_sources(read_table(spark, folder, "documents"), new_run_dir(spark, "source-divergence"))
