@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.llm import decontaminate, filter_audit, main_text, mixing, simhash, source_divergence, toxicity, url_rules, warc
+from feedlake.llm import decontaminate, filter_audit, main_text, mixing, repeated_passages, simhash, source_divergence, toxicity, url_rules, warc
 from feedlake.llm import exact_copies as copies
 from feedlake.llm import token_counts as counts
 from feedlake.llm import token_files as tokens
@@ -105,3 +105,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def source_distances(spark: SparkSession, folder: str) -> DataFrame:
     """How far the wording of every source is from the others of its language, and in which terms."""
     return source_divergence.audit_sources(read_table(spark, folder, "documents"), new_run_dir(spark, "source-divergence"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), new_run_dir(spark, "repeated-passages"))
