@@ -9,6 +9,7 @@ them. No body is ever shuffled, whatever the sizes of table and list.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 import numpy as np
@@ -23,7 +24,7 @@ from feedlake.sinks.objects import open_store
 PLACE = ["_file", "_split", "_row"]
 # Bodies that are decoded together, and bytes that one returned batch holds at most, except for a single larger body.
 _CHUNK_ROWS = 16
-_BATCH_BYTES = 64 * 1024 * 1024
+_BATCH_BYTES = 16 * 1024 * 1024
 
 
 def placed(files: DataFrame, *columns) -> DataFrame:
@@ -66,11 +67,13 @@ class _Bodies:
         self.ends = np.cumsum([self.table.metadata.row_group(i).num_rows for i in range(self.table.num_row_groups)])
 
 
-def read_bodies(rows: DataFrame, column: str = "content") -> DataFrame:
+def read_bodies(rows: DataFrame, column: str = "content", then: Callable | None = None, then_schema: T.StructType | None = None) -> DataFrame:
     """``rows`` with the body at each row's place (see :func:`placed`) as ``column``.
 
     A row without a place gets a null body. Rows of one stretch of a file are
-    read by one task, in order, a few bodies at a time.
+    read by one task, in order, a few bodies at a time. ``then``, a function
+    for ``mapInArrow`` that returns ``then_schema``, works on the rows in the
+    process that reads them, so the bodies need not leave it.
     """
     keep = [c for c in rows.columns if c not in PLACE]
     out = T.StructType([*(rows.schema[c] for c in keep), T.StructField(column, T.BinaryType())])
@@ -98,4 +101,4 @@ def read_bodies(rows: DataFrame, column: str = "content") -> DataFrame:
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretch = F.coalesce(F.col("_split"), F.xxhash64(keep[0]))
     dealt = rows.repartition(n, F.col("_file"), stretch).sortWithinPartitions("_file", "_row")
-    return dealt.mapInArrow(read, out)
+    return dealt.mapInArrow(lambda batches: then(read(batches)), then_schema) if then else dealt.mapInArrow(read, out)
