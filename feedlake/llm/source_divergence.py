@@ -32,6 +32,9 @@ SCALE = 1_000_000_000
 # Terms whose counts one task compares, on average.
 BLOCK_TERMS = 1 << 16
 
+# Counts that a task gathers before it passes them on.
+HELD_ROWS = 1_000_000
+
 # Lower-cases A-Z and turns every other ASCII character but letters into a space.
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -40,21 +43,37 @@ def count_terms(docs: DataFrame) -> DataFrame:
     """``lang``, ``source``, ``term``, its occurrences ``n`` and the documents ``n_docs`` that hold it."""
 
     def count(batches):
+        groups: dict[tuple, int] = {}
+        held, n_held = [], 0
+
+        def merged():
+            table = pa.concat_tables(held).group_by(["group", "term"], use_threads=False).aggregate([("n", "sum"), ("n_docs", "sum")])
+            return table.rename_columns(["group", "term", "n", "n_docs"])
+
+        def columns(table):
+            table, names = table.combine_chunks(), list(zip(*groups)) or [(), ()]
+            return {"lang": pa.array(names[0], pa.string()).take(table["group"]).combine_chunks(),
+                    "source": pa.array(names[1], pa.string()).take(table["group"]).combine_chunks(),
+                    "term": table["term"].cast(pa.string()).combine_chunks(), "n": table["n"].to_numpy(), "n_docs": table["n_docs"].to_numpy()}
+
         for batch in batches:
-            groups: dict[tuple, int] = {}
             of_doc = pa.array([groups.setdefault(g, len(groups)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist())], pa.int32())
             texts = pa.array([t.translate(_TERM_BYTES) for t in batch["text"].to_pylist()], pa.large_string())
             words = pc.ascii_split_whitespace(texts)
             found = pa.table({"doc": pc.list_parent_indices(words), "term": pc.list_flatten(words)})
             found = found.filter(pc.not_equal(found["term"], "")).group_by(["doc", "term"], use_threads=False).aggregate([([], "count_all")])
             found = found.append_column("group", of_doc.take(found["doc"]))
-            found = found.group_by(["group", "term"], use_threads=False).aggregate([("count_all", "sum"), ("count_all", "count")]).combine_chunks()
-            group = found["group"].to_numpy()
-            names = list(groups)
-            yield {"lang": pa.array([g[0] for g in names], pa.string()).take(pa.array(group)),
-                   "source": pa.array([g[1] for g in names], pa.string()).take(pa.array(group)),
-                   "term": pa.array(found["term"].to_pylist(), pa.string()),
-                   "n": found["count_all_sum"].to_numpy(), "n_docs": found["count_all_count"].to_numpy()}
+            found = found.group_by(["group", "term"], use_threads=False).aggregate([("count_all", "sum"), ("count_all", "count")])
+            held.append(found.rename_columns(["group", "term", "n", "n_docs"]))
+            n_held += len(found)
+            if n_held > HELD_ROWS:
+                held = [merged()]
+                n_held = len(held[0])
+                if n_held > HELD_ROWS // 2:
+                    yield columns(held[0])
+                    held, n_held = [], 0
+        if held:
+            yield columns(merged())
 
     partial = map_batches(docs.select("lang", "source", utf8("text")), "lang string, source string, term string, n bigint, n_docs bigint", count)
     return partial.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))

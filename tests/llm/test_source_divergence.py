@@ -51,6 +51,7 @@ def _docs(seed):
 @pytest.mark.parametrize("block", [1 << 16, 4])
 def test_audit_equals_exact_arithmetic(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(sd, "BLOCK_TERMS", block)
+    monkeypatch.setattr(sd, "HELD_ROWS", 10 * block)
     docs = _docs(block)
     assert sorted(map(tuple, sd.audit_sources(spark.createDataFrame(docs, SCHEMA), str(tmp_path / "a")).collect())) == _expected(docs)
 
