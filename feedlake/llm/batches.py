@@ -16,8 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_ROWS = 1000
 
 
-def map_batches(df: DataFrame, schema: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]) -> DataFrame:
-    """``df.mapInArrow`` for a function that yields each output batch as a dict of columns."""
+def batch_function(schema: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]) -> tuple[Callable, T.StructType]:
+    """The arguments of ``mapInArrow`` for a function that yields each output batch as a dict of columns."""
     fields = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
@@ -29,7 +29,12 @@ def map_batches(df: DataFrame, schema: str, function: Callable[[Iterator[pa.Reco
                 schema=arrow,
             )
 
-    return df.mapInArrow(run, fields)
+    return run, fields
+
+
+def map_batches(df: DataFrame, schema: str, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]]) -> DataFrame:
+    """``df.mapInArrow`` for a function that yields each output batch as a dict of columns."""
+    return df.mapInArrow(*batch_function(schema, function))
 
 
 def utf8(column: str = "text"):

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.batches import map_batches, utf8
+from feedlake.llm.batches import batch_function, map_batches, utf8
 from feedlake.sources.bodies import PLACE, placed, read_bodies
 from feedlake.workspace import materialize
 
@@ -43,8 +43,8 @@ SPAN = 256
 # Bytes from the anchor on that every passage with this anchor holds.
 CORE = LENGTH - SPAN + 1
 # Bytes of suffixes that a task sorts at a time, and suffixes that one task merges on average.
-RUN_BYTES = 32 << 20
-BUCKET_SUFFIXES = 50_000
+RUN_BYTES = 8 << 20
+BUCKET_SUFFIXES = 20_000
 # Different continuations of one beginning that a single task compares.
 GROUP_CONTEXTS = 10_000
 
@@ -188,14 +188,14 @@ def _anchors(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("row", "text"), ANCHORS, find)
 
 
-def _read_marked(marks: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """``row``, its ``marks`` (a list of ``columns``) and its ``text``, for rows that have marks."""
+def _map_marked(marks: DataFrame, places: DataFrame, columns: list[str], schema: str, function) -> DataFrame:
+    """:func:`map_batches` over the texts that have ``marks``, each with a list of the marks' ``columns`` (see :func:`_marked`)."""
     gathered = marks.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("marks"))
-    return read_bodies(gathered.join(places, "row").select("row", "marks", *PLACE), "text")
+    return read_bodies(gathered.join(places, "row").select("row", "marks", *PLACE), "text", *batch_function(schema, function))
 
 
 def _marked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, Iterable[tuple]]]:
-    """(row, text, marks) of each row of :func:`_read_marked`."""
+    """(row, text, marks) of each row of a batch."""
     for row, marks, text in zip(batch.column("row").to_pylist(), batch.column("marks"), batch.column("text")):
         yield row, text.as_py(), zip(*(c.to_pylist() for c in marks.values.flatten()))
 
@@ -243,8 +243,7 @@ def _merge_sorted(shared: DataFrame, places: DataFrame) -> DataFrame:
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
                         names=["core", "whole", "first", "last"])
 
-    marked = _read_marked(shared, places, "at", "before", "after", "core", "whole")
-    runs = map_batches(marked, "bucket bigint, entries binary, tails binary", sort)
+    runs = _map_marked(shared, places, ["at", "before", "after", "core", "whole"], "bucket bigint, entries binary, tails binary", sort)
     return runs.groupBy("bucket").applyInArrow(merge, "core bigint, whole bigint, first int, last int")
 
 
@@ -261,7 +260,7 @@ def _count_passages(crowded: DataFrame, places: DataFrame) -> DataFrame:
                     yield {"core": [core] * len(digests), "whole": [whole] * len(digests), "n": [n] * len(digests),
                            "first": range(-before, 1 - after), "passage": digests}
 
-    passages = map_batches(_read_marked(contexts, places, "at", "before", "after", "core", "whole", "n"),
+    passages = _map_marked(contexts, places, ["at", "before", "after", "core", "whole", "n"],
                            "core bigint, whole bigint, n bigint, first int, passage binary", spread)
     repeated = passages.groupBy("passage").agg(F.sum("n").alias("total")).where("total > 1")
     return passages.join(repeated, "passage").select("core", "whole", "first", F.col("first").alias("last"))
@@ -312,7 +311,7 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str) -> DataFrame:
                     column.append(value)
             yield out
 
-    shortened = map_batches(_read_marked(spans, places, "start", "end"), "row bigint, n_removed bigint, n_spans bigint, kept_sha256 string", cut)
+    shortened = _map_marked(spans, places, ["start", "end"], "row bigint, n_removed bigint, n_spans bigint, kept_sha256 string", cut)
     whole = texts.select("row", "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.sha2("text", 256).alias("text_sha256"))
     return whole.join(shortened, "row", "left").select(
         "doc_id", "n_bytes", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_removed", "n_spans")],
