@@ -47,11 +47,14 @@ RUN_BYTES = 8 << 20
 BUCKET_SUFFIXES = 20_000
 # Different continuations of one beginning that a single task compares.
 GROUP_CONTEXTS = 10_000
+HOT_SHARE = 1000
 
 _PIECE = 1 << 18  # passage starts whose anchors are searched for together
 _PLACE_BITS = np.uint64((1 << 20) - 1)
 
 ANCHORS = "row bigint, at bigint, before int, after int, core bigint, whole bigint"
+# Starts from ``first`` to ``last``, counted from the anchor, of repeated passages; ``n`` anchors are surrounded alike.
+FOUND = "core bigint, whole bigint, n bigint, first int, last int"
 _ENTRY = np.dtype([("core", "<i8"), ("whole", "<i8"), ("count", "<i8"), ("before", "<i2"), ("after", "<i2"), ("shared", "<i2"), ("size", "<i2")])
 
 
@@ -149,8 +152,8 @@ def _passages(context: bytes) -> list[bytes]:
     return [xxhash.xxh3_128_digest(context[i:i + LENGTH]) for i in range(len(context) - LENGTH + 1)]
 
 
-def _repeated(group: dict[tuple, list]) -> Iterator[tuple[int, int, int, int]]:
-    """(core, whole, first, last start from the anchor on) for the repeated passages of suffixes with a common beginning."""
+def _repeated(group: dict[tuple, list]) -> Iterator[tuple[int, int, int, int, int]]:
+    """FOUND for the repeated passages of suffixes with a common beginning."""
     digests, seen = {}, Counter()
     if len(group) > 1:
         for key, (_, _, count) in group.items():
@@ -162,12 +165,12 @@ def _repeated(group: dict[tuple, list]) -> Iterator[tuple[int, int, int, int]]:
     for key, (core, whole, count) in group.items():
         _, before, after = key
         if count > 1:
-            yield core, whole, -before, -after
+            yield core, whole, count, -before, -after
         elif key in digests:
             again = np.array([False, *(seen[d] > 1 for d in digests[key]), False])
             edges = np.flatnonzero(again[1:] != again[:-1])
             for first, end in edges.reshape(-1, 2).tolist():
-                yield core, whole, first - before, end - 1 - before
+                yield core, whole, count, first - before, end - 1 - before
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
@@ -188,6 +191,17 @@ def _anchors(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("row", "text"), ANCHORS, find)
 
 
+def _join_counted(rows: DataFrame, n_rows: int, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, whose ``n`` says how many rows have its key.
+
+    Keys of more than a ``HOT_SHARE``-th of the rows are at most ``HOT_SHARE``
+    many. They are broadcast, so that no task gets all rows of one.
+    """
+    is_hot = F.col("n") > n_rows / HOT_SHARE
+    hot, others = F.broadcast(table.where(is_hot).drop("n")), table.where(~is_hot).drop("n")
+    return rows.join(hot, keys).unionByName(rows.join(hot.select(keys).distinct().hint("broadcast"), keys, "left_anti").join(others, keys))
+
+
 def _map_marked(marks: DataFrame, places: DataFrame, columns: list[str], schema: str, function) -> DataFrame:
     """:func:`map_batches` over the texts that have ``marks``, each with a list of the marks' ``columns`` (see :func:`_marked`)."""
     gathered = marks.groupBy("row").agg(F.collect_list(F.struct(*columns)).alias("marks"))
@@ -201,7 +215,7 @@ def _marked(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, Iterable[tuple]
 
 
 def _merge_sorted(shared: DataFrame, places: DataFrame) -> DataFrame:
-    """core, whole, first, last: repeated passages by the merge sort of suffixes."""
+    """Repeated passages (see FOUND) by the merge sort of suffixes."""
     n_buckets = -(-shared.count() // BUCKET_SUFFIXES) or 1
 
     def sort(batches):
@@ -240,15 +254,15 @@ def _merge_sorted(shared: DataFrame, places: DataFrame) -> DataFrame:
                 group = {}
             group.setdefault((suffix, before, after), [core, whole, 0])[2] += count
         found += _repeated(group)
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                        names=["core", "whole", "first", "last"])
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                        names=["core", "whole", "n", "first", "last"])
 
     runs = _map_marked(shared, places, ["at", "before", "after", "core", "whole"], "bucket bigint, entries binary, tails binary", sort)
-    return runs.groupBy("bucket").applyInArrow(merge, "core bigint, whole bigint, first int, last int")
+    return runs.groupBy("bucket").applyInArrow(merge, FOUND)
 
 
 def _count_passages(crowded: DataFrame, places: DataFrame) -> DataFrame:
-    """core, whole, first, last: the same for beginnings with very many continuations, counted passage by passage."""
+    """The same for beginnings with very many continuations, counted passage by passage."""
     contexts = crowded.groupBy("core", "whole").agg(
         F.min(F.struct("row", "at", "before", "after")).alias("one"), F.count(F.lit(1)).alias("n")).select("one.*", "core", "whole", "n")
 
@@ -263,7 +277,7 @@ def _count_passages(crowded: DataFrame, places: DataFrame) -> DataFrame:
     passages = _map_marked(contexts, places, ["at", "before", "after", "core", "whole", "n"],
                            "core bigint, whole bigint, n bigint, first int, passage binary", spread)
     repeated = passages.groupBy("passage").agg(F.sum("n").alias("total")).where("total > 1")
-    return passages.join(repeated, "passage").select("core", "whole", "first", F.col("first").alias("last"))
+    return passages.join(repeated, "passage").select("core", "whole", "n", "first", F.col("first").alias("last"))
 
 
 def remove_repeated_passages(docs: DataFrame, work_dir: str) -> DataFrame:
@@ -285,14 +299,16 @@ def remove_repeated_passages(docs: DataFrame, work_dir: str) -> DataFrame:
     anchors = materialize(_anchors(texts), f"{work_dir}/anchors")
     cores = (
         anchors.groupBy("core", "whole").count().groupBy("core").agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("contexts"))
-        .where("n > 1").select("core", (F.col("contexts") > GROUP_CONTEXTS).alias("crowded")))
-    shared = materialize(anchors.join(cores, "core"), f"{work_dir}/shared")
+        .where("n > 1").select("core", "n", (F.col("contexts") > GROUP_CONTEXTS).alias("crowded")))
+    cores = materialize(cores, f"{work_dir}/cores")
+    shared = materialize(_join_counted(anchors, anchors.count(), cores, ["core"]), f"{work_dir}/shared")
     found = _merge_sorted(shared.where("NOT crowded"), places)
     crowded = shared.where("crowded")
     if not crowded.isEmpty():
         found = found.union(_count_passages(crowded, places))
     found = materialize(found, f"{work_dir}/found")
-    spans = shared.join(found, ["core", "whole"]).select("row", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + LENGTH).alias("end"))
+    spans = _join_counted(shared, shared.count(), found, ["core", "whole"]).select(
+        "row", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("last") + LENGTH).alias("end"))
 
     def cut(batches):
         for batch in batches:

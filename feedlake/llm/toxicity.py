@@ -1,16 +1,17 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
 Two models, one of toxic and one of ordinary documents, give each word a
-likelihood. Counts are numbers of documents. Both models discount their counts
-and back off alike: a word's missing mass comes from its count in both classes
-together and from its stem, the stem's from the number of different words that
-continue it in the whole corpus. The rarer a word, the more the shared counts
-decide, and a new form of a known expression is judged by its relatives.
-
-The two log-likelihoods of a document are compared over the words that speak
-clearly for toxicity, and normalised by its length, so that a chance match
-counts less in a long text. The threshold is fitted on labelled documents that
-the counts leave out.
+likelihood. All counts are numbers of documents, and both models are smoothed
+alike: what a class' count deviates from the word's count in both classes is
+discounted, the more the rarer the word, and the mass taken goes back to these
+shared counts. In the same way the word's stem decides what is expected of the
+word, so a new form of a known expression is judged by its relatives.
+
+A document's two log-likelihoods are compared over all of its words, and the
+difference is normalised by its length. No word needs to reach any bound: the
+discount follows from the counts, so that it suits small and large tables with
+few or many toxic documents. The threshold is fitted on labelled documents
+that the counts leave out.
 """
 
 from __future__ import annotations
@@ -30,11 +31,12 @@ from feedlake.workspace import materialize
 # Labelled documents that the models are fitted on, at most (about; drawn by a hash of the id).
 MAX_LABELLED = 2_000_000
 STEM = 5
-# The least log-likelihood ratio that counts as evidence: 12 times as likely in toxic documents.
-CLEAR = 2.5
 # Words added to a document's length, so that very short texts are not judged by a single word alone.
 EXTRA_LENGTH = 50
-DISCOUNT = 0.9
+# What deviations from the shared counts are discounted by: documents, and standard errors of the count.
+DISCOUNT, ERRORS = 0.5, 2.5
+# How fast scores rise around the threshold.
+STEEPNESS = 5.0
 _MARKS = b".,!?:;|()\"'*#$%&"
 # Words that one task counts before it passes the counts on.
 _HELD_WORDS = 50_000
@@ -50,10 +52,11 @@ def fold(doc_id):
 
 
 def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``word``, ``stem``, and the numbers of ordinary and toxic documents with the word.
+    """``word``, and the numbers of ordinary and toxic documents with the word.
 
-    Words of all documents are there, also those that no labelled one has:
-    how many words continue a stem is a matter of the whole corpus.
+    Words of all documents are there, also those that no labelled one has.
+    Stems of labelled documents are counted likewise, once per document; they
+    end in "*", as no word does.
     """
     spark = docs.sparkSession
     rows = labels.where("fold > 1").toPandas().sort_values("doc_id")
@@ -79,7 +82,8 @@ def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 if kind == 2:
                     found.update(dict.fromkeys(map(words.__getitem__, set(text.split())), 1))
                 else:
-                    for word in set(map(words.__getitem__, set(text.split()))):
+                    distinct = set(map(words.__getitem__, set(text.split())))
+                    for word in distinct | {word[:STEM] + "*" for word in distinct if word}:
                         found[word] = found.get(word, 0) + 1
                 if len(found) > _HELD_WORDS:
                     yield from flush()
@@ -88,46 +92,39 @@ def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return (
         map_batches(docs, "word string, ordinary bigint, toxic bigint", count).where("word != ''")
         .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .withColumn("stem", F.substring("word", 1, STEM))
     )
 
 
-def _clear_words(counts: DataFrame, work_dir: str) -> DataFrame:
-    """``word`` and ``ratio`` of the words that speak clearly for toxicity.
+def _toxic_share(toxic, both, expected):
+    """The share of toxic among ``both`` documents, smoothed towards the expected share."""
+    deviation = toxic - both * expected
+    discount = DISCOUNT + ERRORS * F.sqrt(both * expected * (1 - expected))
+    kept = F.when(F.abs(deviation) > discount, deviation * (1 - F.pow(discount / deviation, 2))).otherwise(0.0)
+    return (both * expected + kept + expected) / (both + 1)
 
-    The log-likelihood ratio is in millionths, a whole number, so that sums do
-    not depend on their order. Words without a labelled document have their
-    stem's share alone.
-    """
-    kinds = ("ordinary", "toxic")
-    stems = materialize(
-        counts.groupBy("stem").agg(*[F.sum(k).alias(f"stem_{k}") for k in kinds], F.count(F.lit(1)).alias("types")), f"{work_dir}/stems")
-    of_words = counts.agg(*[F.sum(k).alias(f"all_{k}") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"types_{k}") for k in kinds]).first()
-    of_stems = stems.agg(*[F.count_if(F.col(f"stem_{k}") > 0).alias(k) for k in kinds], F.sum("types").alias("types")).first()
-    all_types = float(of_stems["types"] or 0) + 1
-
-    # Both classes pass the same share of their mass on, so that what neither knows speaks for neither.
-    size = {k: float(of_words[f"all_{k}"] or 0) + 1 for k in kinds}
-    word_share = DISCOUNT * sum(of_words[f"types_{k}"] + 1 for k in kinds) / sum(size.values())
-    stem_share = DISCOUNT * sum(of_stems[k] + 1 for k in kinds) / sum(size.values())
-
-    def stem_likelihood(kind):
-        return F.greatest(F.col(f"stem_{kind}") - DISCOUNT, F.lit(0.0)) / size[kind] + stem_share * (F.col("types") + 1) / all_types
-
-    def likelihood(kind):
-        shared = (F.col("ordinary") + F.col("toxic")) / sum(size.values())
-        new_word = word_share * stem_likelihood(kind) / (F.col("types") + 1)
-        return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / size[kind] + word_share * (shared + new_word)
 
-    return (
-        counts.join(stems, "stem").withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
-        .where(F.col("ratio") > CLEAR).select("word", F.round(F.col("ratio") * 1_000_000).cast("bigint").alias("ratio"))
-    )
+def _word_ratios(counts: DataFrame) -> DataFrame:
+    """``word`` and ``ratio``, the logarithm of how much likelier it is in toxic documents, where that is not 0.
 
-
-def _evidence(texts: DataFrame, clear: DataFrame) -> DataFrame:
-    """For each row of ``texts`` a number, its length in words, and how often it has each word that may be in ``clear``."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(hash_bitmap(clear.select(F.xxhash64("word").alias("hash")), "hash"))
+    The ratio is in millionths, a whole number, so that sums do not depend on
+    their order.
+    """
+    is_stem = F.endswith("word", F.lit("*"))
+    words, both = counts.where(~is_stem), F.col("ordinary") + F.col("toxic")
+    sizes = words.agg(F.sum("toxic").alias("toxic"), F.sum(both).alias("both")).first()
+    share = ((sizes["toxic"] or 0) + 1) / ((sizes["both"] or 0) + 2)
+    stems = counts.where(is_stem).select(
+        F.expr("left(word, length(word) - 1)").alias("stem"), _toxic_share(F.col("toxic"), both, F.lit(share)).alias("of_stem"))
+    own = _toxic_share(F.col("toxic"), both, F.coalesce("of_stem", F.lit(share)))
+    # By Bayes' rule the likelihoods' ratio follows from the shares.
+    ratio = words.withColumn("stem", F.substring("word", 1, STEM)).join(stems, "stem", "left").withColumn("share", own).select(
+        "word", F.round(F.log(F.col("share") / (1 - F.col("share")) * ((1 - share) / share)) * 1_000_000).cast("bigint").alias("ratio"))
+    return ratio.where("ratio != 0")
+
+
+def _evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """For each row of ``texts`` a number, its length in words, and how often it has each word that may be in ``ratios``."""
+    bitmap = texts.sparkSession.sparkContext.broadcast(hash_bitmap(ratios.select(F.xxhash64("word").alias("hash")), "hash"))
 
     def read(batches):
         bits, row = bitmap.value, TaskContext.get().partitionId() << 40
@@ -154,16 +151,17 @@ def _threshold(rows: list) -> float:
     """The score that separates toxic from ordinary documents with the fewest errors.
 
     ``rows`` has (score, ordinary documents, toxic documents) in ascending
-    order of scores. Between equally good scores the middle one is taken.
+    order of scores. Between equally good scores it lies nearer to the ordinary
+    documents, since rare insults score less than the common ones fitted on.
     """
     if not any(r[2] for r in rows) or not any(r[1] for r in rows):
-        return 2.0  # nothing to fit on: about three insults in a short text
+        return 1.0  # nothing to fit on: about two insults in a short text
     scores, ordinary, toxic = (np.array(c, float) for c in zip(*rows))
     errors = np.cumsum(toxic) + (ordinary.sum() - np.cumsum(ordinary))
     best = np.flatnonzero(errors == errors.min())
     low = scores[best[0]]
     high = scores[best[-1] + 1] if best[-1] + 1 < len(scores) else scores[-1] + 1
-    return float((low + high) / 2)
+    return float(low + (high - low) / 4)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
@@ -172,9 +170,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     ``docs`` has ``doc_id`` (an integer) and ``text``, ``labels`` has
     ``doc_id`` and ``toxic`` (0 or 1). Only labels outside fold 0 are used; a
     document that is labelled twice counts as toxic if any label says so, and
-    null labels are ignored. Texts are the only input of a score. Empty and
-    null texts score 0; repeated rows are scored alike; an empty table
-    gives no rows; without labels every document scores 0. ``work_dir``
+    null labels are ignored. Texts are the only input of a score. Null texts
+    count as empty; repeated rows are scored alike; an empty table gives no
+    rows; without labels of both kinds all documents get the same score, below
+    0.5. ``work_dir``
     is a new folder that all executors share.
 
     Columns: doc_id, held_out, score, predicted (1 if score >= 0.5).
@@ -185,16 +184,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     share = min(1.0, MAX_LABELLED / max(1, fitted.count()))
     fitted = materialize(fitted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), f"{work_dir}/labels")
     counts = materialize(_counts(texts, fitted), f"{work_dir}/counts")
-    clear = materialize(_clear_words(counts, work_dir), f"{work_dir}/clear")
-    evidence = materialize(_evidence(texts, clear), f"{work_dir}/evidence")
-    sums = evidence.select("row", F.explode("words").alias("word", "n")).join(clear, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("ratio")).alias("total"))
+    ratios = materialize(_word_ratios(counts), f"{work_dir}/word-ratios")
+    evidence = materialize(_evidence(texts, ratios), f"{work_dir}/evidence")
+    sums = evidence.select("row", F.explode("words").alias("word", "n")).join(ratios, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("ratio")).alias("total"))
     ratio = F.coalesce("total", F.lit(0)) / 1_000_000 / F.sqrt(F.col("n_words") + EXTRA_LENGTH)
     scored = materialize(evidence.drop("words").join(sums, "row", "left").select("doc_id", ratio.alias("ratio")), f"{work_dir}/ratios")
     kinds = (
-        scored.join(fitted.where("fold = 1"), "doc_id").groupBy(F.round("ratio", 2).alias("ratio"))
+        scored.join(fitted.where("fold = 1"), "doc_id").groupBy(F.round("ratio", 3).alias("ratio"))
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")).orderBy("ratio")
-    )  # scores have two decimals here, so there are a few thousand rows at most
+    )  # scores have three decimals here, so there are some thousand rows at most
     threshold = _threshold([tuple(r) for r in kinds.collect()])
-    result = F.col("ratio") / (F.col("ratio") + F.lit(threshold))
+    result = 1 / (1 + F.exp(STEEPNESS * (threshold - F.col("ratio"))))
     return scored.select(
         "doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), result.alias("score"), (result >= 0.5).cast("int").alias("predicted"))

@@ -43,7 +43,7 @@ def _docs(seed):
 @pytest.mark.parametrize("contexts, bucket, run", [(10_000, 50_000, 1 << 20), (2, 40, 3000), (0, 10, 1)])
 def test_equals_comparing_all_passages(spark, tmp_path, monkeypatch, contexts, bucket, run):
     """Also with tiny runs and buckets, and with beginnings that are counted passage by passage."""
-    for name, value in (("GROUP_CONTEXTS", contexts), ("BUCKET_SUFFIXES", bucket), ("RUN_BYTES", run)):
+    for name, value in (("GROUP_CONTEXTS", contexts), ("BUCKET_SUFFIXES", bucket), ("RUN_BYTES", run), ("HOT_SHARE", 30 if contexts == 2 else 1000)):
         monkeypatch.setattr(rp, name, value)
     docs = _docs(contexts)
     result = rp.remove_repeated_passages(spark.createDataFrame(docs, SCHEMA).repartition(5), str(tmp_path / "a"))

@@ -1,8 +1,11 @@
+import math
 import random
 import zlib
 
+import pytest
+
 from feedlake.llm.decontaminate import find_leaks
-from feedlake.llm.toxicity import score_toxicity
+from feedlake.llm.toxicity import _word_ratios, score_toxicity
 
 DOC = "doc_id bigint, text string, score string, item_id string"
 
@@ -47,6 +50,38 @@ def _rare_insult(spark):
     return spark.createDataFrame(rows, DOC), spark.createDataFrame([(i, int(i % 6 == 0 or i >= 1000)) for i in [*range(600), *rare]], "doc_id bigint, toxic int")
 
 
+@pytest.mark.parametrize("share, syllables", [(0.02, 4), (0.1, 1), (0.2, 9), (0.5, 4)])
+def test_any_share_of_toxic_documents_and_of_rare_words(spark, tmp_path, share, syllables):
+    """Longer random words are rarer: from a few hundred different ones to nearly all unique."""
+    rng = random.Random(syllables)
+    word = lambda: "".join(rng.choice("aeioubdgklmnprst") for _ in range(syllables + 1))
+    toxic = {i for i in range(1500) if rng.random() < share}
+    rows = [(i, " ".join([word() for _ in range(30)] + ["zorgle"] * (i in toxic) + [word() for _ in range(30)]), "s", "i") for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(1500)], "doc_id bigint, toxic int")
+    got = score_toxicity(spark.createDataFrame(rows, DOC), labels, str(tmp_path / "a")).collect()
+    assert {r.doc_id for r in got if r.predicted} == toxic
+
+
+def test_word_ratios_equal_their_definition(spark):
+    counts = {"good": (90, 3), "bad": (1, 30), "bads": (0, 2), "new": (0, 0), "rare": (1, 0), "b*": (0, 0), "good*": (90, 3), "bad*": (1, 30), "bads*": (0, 2), "rare*": (1, 0)}
+
+    def share(toxic, both, expected):
+        deviation, discount = toxic - both * expected, 0.5 + 2.5 * (both * expected * (1 - expected)) ** 0.5
+        kept = deviation * (1 - (discount / deviation) ** 2) if abs(deviation) > discount else 0
+        return (both * expected + kept + expected) / (both + 1)
+
+    overall, expected = 36 / 129, {}
+    for word, (ordinary, toxic) in counts.items():
+        if not word.endswith("*"):
+            of_stem = share(counts[word + "*"][1], sum(counts[word + "*"]), overall) if word + "*" in counts else overall
+            own = share(toxic, ordinary + toxic, of_stem)
+            expected[word] = math.log(own / (1 - own) * (1 - overall) / overall)
+    table = spark.createDataFrame([(w, *c) for w, c in counts.items()], "word string, ordinary bigint, toxic bigint")
+    got = {r.word: r.ratio / 1e6 for r in _word_ratios(table).collect()}
+    assert got == pytest.approx({w: r for w, r in expected.items() if abs(r) > 5e-7}, abs=1e-6)
+    assert got["bad"] > 1 > 0 > got["good"] and "new" not in got
+
+
 def test_an_insult_of_few_documents_counts(spark, tmp_path):
     got = {r.doc_id: r.predicted for r in score_toxicity(*_rare_insult(spark), str(tmp_path / "a")).collect()}
     assert got[2000] == 1 and got[2001] == 0
