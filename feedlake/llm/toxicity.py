@@ -90,7 +90,7 @@ def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         yield from flush()
 
     return (
-        map_batches(docs, "word string, ordinary bigint, toxic bigint", count).where("word != ''")
+        map_batches(docs.select("doc_id", "text"), "word string, ordinary bigint, toxic bigint", count).where("word != ''")
         .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
     )
 
@@ -141,10 +141,10 @@ def _evidence(texts: DataFrame, ratios: DataFrame) -> DataFrame:
                 found = text.split()
                 lengths.append(len(found))
                 words.append(list(Counter(filter(None, map(known.__getitem__, found))).items()))
-            yield {"row": range(row, row + len(batch)), "doc_id": batch.column("doc_id"), "n_words": lengths, "words": words}
+            yield {"row": range(row, row + len(batch)), "doc_id": batch.column("doc_id"), "key": batch.column("key"), "n_words": lengths, "words": words}
             row += len(batch)
 
-    return map_batches(texts, "row bigint, doc_id bigint, n_words bigint, words map<string,bigint>", read)
+    return map_batches(texts, "row bigint, doc_id bigint, key bigint, n_words bigint, words map<string,bigint>", read)
 
 
 def _threshold(rows: list) -> float:
@@ -164,7 +164,7 @@ def _threshold(rows: list) -> float:
     return float(low + (high - low) / 4)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str, key: str = "doc_id") -> DataFrame:
     """A toxicity score between 0 and 1 for every document.
 
     ``docs`` has ``doc_id`` (an integer) and ``text``, ``labels`` has
@@ -176,9 +176,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     0.5. ``work_dir``
     is a new folder that all executors share.
 
-    Columns: doc_id, held_out, score, predicted (1 if score >= 0.5).
+    Columns: doc_id, held_out, score, predicted (1 if score >= 0.5), and
+    ``key`` if it names another column of integers than the default.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(key).cast("bigint").alias("key"), utf8("text"))
     fitted = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
         F.max(F.col("toxic").cast("int")).alias("toxic")).withColumn("fold", fold(F.col("doc_id"))).where("fold > 0")
     share = min(1.0, MAX_LABELLED / max(1, fitted.count()))
@@ -188,7 +189,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     evidence = materialize(_evidence(texts, ratios), f"{work_dir}/evidence")
     sums = evidence.select("row", F.explode("words").alias("word", "n")).join(ratios, "word").groupBy("row").agg(F.sum(F.col("n") * F.col("ratio")).alias("total"))
     ratio = F.coalesce("total", F.lit(0)) / 1_000_000 / F.sqrt(F.col("n_words") + EXTRA_LENGTH)
-    scored = materialize(evidence.drop("words").join(sums, "row", "left").select("doc_id", ratio.alias("ratio")), f"{work_dir}/ratios")
+    scored = materialize(evidence.drop("words").join(sums, "row", "left").select("doc_id", "key", ratio.alias("ratio")), f"{work_dir}/ratios")
     kinds = (
         scored.join(fitted.where("fold = 1"), "doc_id").groupBy(F.round("ratio", 3).alias("ratio"))
         .agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") > 0).alias("toxic")).orderBy("ratio")
@@ -196,4 +197,5 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str) -> DataFra
     threshold = _threshold([tuple(r) for r in kinds.collect()])
     result = 1 / (1 + F.exp(STEEPNESS * (threshold - F.col("ratio"))))
     return scored.select(
-        "doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), result.alias("score"), (result >= 0.5).cast("int").alias("predicted"))
+        "doc_id", F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False)).alias("held_out"), result.alias("score"), (result >= 0.5).cast("int").alias("predicted"),
+        *[F.col("key").alias(key)] * (key != "doc_id"))

@@ -1,7 +1,9 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.llm.mixing import mix_sources, poisson_cdf, repetition_rates
 
@@ -17,12 +19,37 @@ def _docs(spark, sizes):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("mean", [0.0, 0.01, 1.0, 7.5, 900.0])
+@pytest.mark.parametrize("mean", [0.0, 0.01, 1.0, 7.5, 900.0, 9_999.0, 10_001.0, 1e7, 1e12])
 def test_cdf_has_the_mean_and_ends_at_one(mean):
-    cdf = poisson_cdf(mean)
-    assert cdf[-1] == pytest.approx(1, abs=1e-12)
-    assert sum(1 - c for c in cdf) == pytest.approx(mean, rel=1e-9, abs=1e-9)
-    assert cdf[0] == pytest.approx(math.exp(-mean))
+    low, step, cdf = poisson_cdf(mean)
+    assert cdf[-1] == pytest.approx(1, abs=1e-12) and len(cdf) < 4000
+    assert low + step * sum(1 - cdf) == pytest.approx(mean, rel=1e-6, abs=1e-9)
+    if low == 0:
+        assert cdf[0] == pytest.approx(math.exp(-mean))
+    else:
+        places = low + step * np.arange(len(cdf))
+        spread = np.diff(cdf, prepend=0) @ (places - mean) ** 2.0
+        assert spread == pytest.approx(mean, rel=0.01)
+
+
+def test_documents_without_an_id_are_drawn_one_by_one(spark, tmp_path):
+    docs = spark.createDataFrame([(None, f"text {i:04}", "a", 1) for i in range(4000)], SCHEMA)
+    for seed in (0, 5):
+        mixed = mix_sources(docs, str(tmp_path / str(seed)), seed=seed).withColumn("at", F.spark_partition_id())
+        copies = Counter(r.text for r in mixed.collect())
+        assert abs(len(copies) - 4000 * (1 - math.exp(-1))) < 150 and abs(sum(copies.values()) - 4000) < 300
+    # Equal documents without an id are spread, too.
+    alike = spark.createDataFrame([(None, "same text", "a", 1)] * 4000, SCHEMA).coalesce(2)
+    sizes = [mix_sources(alike, str(tmp_path / f"s{seed}"), seed=seed).groupBy(F.spark_partition_id()).count().collect() for seed in range(3)]
+    assert any(len(s) > 1 or s == [] for s in sizes)
+
+
+def test_a_tiny_source_is_repeated_in_stretches(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "x", "tiny", 1), (2, "y" * 100_000, "big", 1)], SCHEMA)
+    mixed = mix_sources(docs, str(tmp_path / "a"))
+    tiny = mixed.where("source = 'tiny'")
+    n = tiny.count()
+    assert abs(n - 50_000) < 1500 and tiny.agg({"copy_": "max"}).first()[0] == n == tiny.select("copy_").distinct().count()
 
 
 def test_sources_reach_their_weights(spark, tmp_path):
