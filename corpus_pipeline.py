@@ -1,7 +1,9 @@
 """From raw documents to the token files of a training mixture.
 
 The stages run one after another; each one's result is written as Parquet and
-is the next one's input.
+is the next one's input. They tell documents apart by row, so null and
+repeated ids lose no document, and keep all columns. An empty table passes
+through all stages as an empty one.
 """
 
 from __future__ import annotations
@@ -9,43 +11,52 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.llm import decontaminate, mixing, simhash, token_files, toxicity
 from feedlake.tables import read_table
 from feedlake.workspace import materialize, new_run_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame, work_dir: str) -> DataFrame:
-    """``docs`` except those whose ``doc_id`` is in ``ids``. Documents without an id stay.
+ROW = "pipeline_row"
 
-    The ids are written first, so that the join is planned by their true size.
+
+def _numbered(docs: DataFrame, work_dir: str) -> DataFrame:
+    """``docs`` with a number for each row, written once: ids may be missing or repeated."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{work_dir}/numbered")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame, work_dir: str) -> DataFrame:
+    """The numbered documents except for the rows in ``rejected``.
+
+    Their numbers are written first, so that the join is planned by their true size.
     """
-    return docs.join(materialize(ids.select("doc_id").distinct(), f"{work_dir}/out"), "doc_id", "left_anti").select(*docs.columns)
+    rejected = materialize(rejected.select(ROW).distinct(), f"{work_dir}/rejected")
+    return numbered.join(rejected, ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the folder's labels, does not reject."""
     work = new_run_dir(spark, "drop-toxic")
-    scores = toxicity.score_toxicity(docs, read_table(spark, folder, "labels"), work)
-    return _without(docs, scores.where("predicted = 1"), work)
+    numbered = _numbered(docs, work)
+    scores = toxicity.score_toxicity(numbered, read_table(spark, folder, "labels"), work, key=ROW)
+    return _without(numbered, scores.where("predicted = 1"), work)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the first in the table."""
     work = new_run_dir(spark, "drop-near-duplicates")
-    groups = materialize(simhash.near_duplicates(docs, work, shingle=3, radius=3), f"{work}/groups")
-    kept = _without(docs, groups.where("doc_id != component_id"), work)
-    repeated = materialize(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), f"{work}/repeated")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    numbered = _numbered(docs, work)
+    groups = simhash.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"), work, shingle=3, radius=3)
+    return _without(numbered, groups.where("doc_id != component_id").withColumnRenamed("doc_id", ROW), work)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain none of the folder's benchmark items."""
     work = new_run_dir(spark, "drop-benchmark-leaks")
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, folder, "benchmark"), work), work)
+    numbered = _numbered(docs, work)
+    leaks = decontaminate.find_leaks(numbered.select(F.col(ROW).alias("doc_id"), "text"), read_table(spark, folder, "benchmark"), work)
+    return _without(numbered, leaks.withColumnRenamed("doc_id", ROW), work)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
