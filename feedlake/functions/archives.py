@@ -61,8 +61,10 @@ def inspect_gzip(data: bytes | None) -> tuple[str, int | None, bytes | None]:
     return OK, members, b"".join(parts)
 
 
-def gunzip_exact(name: str, data: bytes | None) -> bytes:
-    """Decompressed bytes of a valid gzip stream; raise naming ``name`` otherwise."""
+def gunzip_exact(name: str, data: bytes | None, empty_ok: bool = False) -> bytes:
+    """Decompressed bytes of a valid gzip stream; raise naming ``name`` otherwise. With ``empty_ok``, nothing gives nothing."""
+    if empty_ok and data is not None and len(data) == 0:
+        return b""
     verdict, _, payload = inspect_gzip(data)
     if verdict != OK:
         raise GzipError(f"{name!r} is not a valid gzip stream ({verdict})")
@@ -130,15 +132,15 @@ def gzip_report(content: Column | str) -> Column:
     return _gzip_report(F.col(content) if isinstance(content, str) else content)
 
 
-def _gunzip_strict_batch(names: pd.Series, contents: pd.Series) -> pd.Series:
-    return pd.Series([gunzip_exact(n, c) for n, c in zip(names, contents)], dtype=object)
+def _gunzip_strict_batch(names: pd.Series, contents: pd.Series, empty_ok: pd.Series) -> pd.Series:
+    return pd.Series([gunzip_exact(*row) for row in zip(names, contents, empty_ok)], dtype=object)
 
 
-def gunzip_strict(name: Column | str, content: Column | str) -> Column:
-    """Decompressed bytes; the job fails, naming the file, on a bad stream."""
+def gunzip_strict(name: Column | str, content: Column | str, empty_ok: bool = False) -> Column:
+    """Decompressed bytes; the job fails, naming the file, on a bad stream. With ``empty_ok``, an empty body is an empty file."""
     name = F.col(name) if isinstance(name, str) else name
     content = F.col(content) if isinstance(content, str) else content
-    return _gunzip_strict(name, content)
+    return _gunzip_strict(name, content, F.lit(empty_ok))
 
 
 def _gunzip_lenient_batch(contents: pd.Series) -> pd.DataFrame:
@@ -180,11 +182,11 @@ _gunzip_lenient = pandas_udf(_gunzip_lenient_batch, GUNZIP_TYPE).asNondeterminis
 _record_counts = pandas_udf(_record_counts_batch, COUNTS_TYPE).asNondeterministic()
 
 
-def gunzip_chunks(chunks, name: str):
+def gunzip_chunks(chunks, name: str, empty_ok: bool = False):
     """Decompress a gzip stream given as byte chunks, yielding output chunks.
 
     Handles concatenated members in bounded memory; raises :class:`GzipError`
-    naming the file when the stream is empty, not gzip, truncated, has a bad
+    naming the file when the stream is empty (unless ``empty_ok``), not gzip, truncated, has a bad
     checksum or length, or ends in bytes that are not a complete member.
     """
     pending = b""
@@ -210,7 +212,7 @@ def gunzip_chunks(chunks, name: str):
                 pending, inflater = inflater.unused_data, None
             else:
                 pending = b""
-    if not seen_any:
+    if not seen_any and (pending or not empty_ok):
         raise GzipError(f"{name!r} is not a valid gzip stream ({EMPTY if not pending else NOT_GZIP})")
     if inflater is not None or pending:
         raise GzipError(f"{name!r} is not a valid gzip stream ({TRUNCATED})")

@@ -41,12 +41,12 @@ def trailer_count_check(files: DataFrame) -> DataFrame:
 def decompress_files(files: DataFrame, name_col: str = "filename") -> DataFrame:
     """Exact decompressed bytes of every file; a bad stream fails the job.
 
-    Columns: filename, object_name, content, n_bytes, sha.
+    An empty file stays empty. Columns: filename, object_name, content, n_bytes, sha.
     """
     out = files.select(
         F.col(name_col).alias("filename"),
         csv_object_name(F.col(name_col)).alias("object_name"),
-        gunzip_strict(F.col(name_col), F.col("content")).alias("content"),
+        gunzip_strict(F.col(name_col), F.col("content"), empty_ok=True).alias("content"),
     )
     return out.select(
         "filename",

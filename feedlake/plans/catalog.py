@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.names import flow_label
 from feedlake.sources.listings import LISTING_COLUMNS, listing_reason, usable, with_shape
-from feedlake.workspace import materialize, new_run_dir, within_span
+from feedlake.workspace import materialize, new_run_dir, overwrite_partitions, within_span
 
 ARCHIVE_PARTITIONS = ["flow", "list_date"]
 CATALOG_KEY = ["bucket", "object_name"]
@@ -42,13 +42,7 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partit
     """
     if not staged and _exists(spark, table):
         rows = materialize(rows, new_run_dir(spark, "merge-stage"))
-    clustered = rows.repartition(*partitions)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clustered.write.mode("overwrite").partitionBy(*partitions).parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(rows.repartition(*partitions), table, *partitions)
 
 
 def merge_listings(spark: SparkSession, archive: str, batch: DataFrame) -> int:

@@ -63,8 +63,9 @@ def feed_mirror(names: DataFrame, portal, root: str, work_dir: str) -> DataFrame
 def decompress_publish(names: DataFrame, portal, root: str, work_dir: str) -> DataFrame:
     """Download leniently, gunzip exactly and store as ``root/<name .csv>``.
 
-    Names answering 400 or more are skipped; any kept body that is not a
-    valid gzip stream fails the job, naming the file. Columns: filename,
+    Names answering 400 or more are skipped and empty bodies stored as they
+    are; any other body that is not a valid gzip stream fails the job, naming
+    the file. Columns: filename,
     object_name, n_bytes, ok, error.
     """
     stream = getattr(portal, "download_to_store", None)
@@ -78,7 +79,7 @@ def decompress_publish(names: DataFrame, portal, root: str, work_dir: str) -> Da
     decompressed = got.select(
         "filename",
         csv_object_name("filename").alias("object_name"),
-        gunzip_strict(F.col("filename"), F.col("content")).alias("content"),
+        gunzip_strict(F.col("filename"), F.col("content"), empty_ok=True).alias("content"),
     )
     receipts = write_objects(decompressed, root, name_col="object_name", keep=["filename", "object_name"])
     return materialize(receipts, f"{work_dir}/receipts")

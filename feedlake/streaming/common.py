@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.workspace import within_span
+from feedlake.workspace import overwrite_partitions, within_span
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -56,13 +56,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int, by: str | None = None)
     if by is None:
         df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
         return
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy(by, "batch_id").parquet(table)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), table, by, "batch_id")
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -82,10 +76,10 @@ def landing_stream(spark: SparkSession, landing: str, schema: T.StructType, max_
     return reader.parquet(landing)
 
 
-def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle).outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

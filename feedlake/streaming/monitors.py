@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.names import flow_label, utc_date
 from feedlake.sources.announcements import RECORD_KEY, decode_records
 from feedlake.sources.listings import LISTING_COLUMNS, distinct_names, listing_reason, with_shape
-from feedlake.workspace import within_span
+from feedlake.workspace import overwrite_partitions, within_span
 from feedlake.streaming.common import (
     earlier_batches,
     landing_stream,
@@ -144,12 +144,7 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
         ).withColumn("pos", F.col("pos").cast("int"))
         # The replaced days are computed from the record log, never from the
         # table being overwritten, so they are written straight into it.
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            exploded.repartition(*DAY).write.mode("overwrite").partitionBy(*DAY).parquet(table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(exploded.repartition(*DAY), table, *DAY)
 
     run_available(landing_stream(spark, landing, schema, max_files), handle, checkpoint)
 

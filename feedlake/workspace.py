@@ -42,6 +42,11 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, table: str, *by: str) -> None:
+    """Write ``df`` to ``table``, replacing only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
+
+
 def within_span(df: DataFrame, columns: str | list[str], values: DataFrame) -> DataFrame:
     """``df`` restricted to the span that ``values`` covers in each of ``columns``.
 

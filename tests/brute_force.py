@@ -716,7 +716,7 @@ def decompress_publish(folder, flow="s0142"):
         f = served.get(name) or {"status": 404}
         if f["status"] >= 400:
             continue
-        verdict, _, payload = gunzip(f["content"])
+        verdict, _, payload = gunzip(f["content"]) if len(f["content"]) else ("ok", 0, b"")
         if verdict != "ok":
             return "fails"
         out.append((name, csv_name(name), len(payload), True, None))

@@ -1,10 +1,13 @@
 import gzip
+import hashlib
 import zlib
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from feedlake.functions.archives import count_records, inspect_gzip
+from feedlake.operators.decompress import decompress_files
 
 
 def test_multi_member_crlf_and_binary_bytes_come_back_exactly():
@@ -65,3 +68,14 @@ def test_many_members_take_linear_time():
 
     seconds(500)
     assert seconds(8000) < 20 * max(seconds(1000), 0.005)
+
+
+def test_decompress_files_gives_the_exact_bytes_or_fails_by_name(spark):
+    files = [("out/a.gz", gzip.compress(b"one\r\n") + gzip.compress(b"\xff")), ("b.gz.gz", gzip.compress(b"")), ("none", b"")]
+    schema = "filename string, content binary"
+    got = {r.filename: (r.object_name, bytes(r.content), r.n_bytes, r.sha) for r in decompress_files(spark.createDataFrame(files, schema)).collect()}
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    assert got == {"out/a.gz": ("a.csv", b"one\r\n\xff", 6, sha(b"one\r\n\xff")), "b.gz.gz": ("b.csv.csv", b"", 0, sha(b"")), "none": ("none", b"", 0, sha(b""))}
+    for name, body in [("cut.gz", gzip.compress(b"some text")[:-4]), ("page.gz", b"<html>")]:
+        with pytest.raises(Exception, match=f"{name}.* is not a valid gzip stream"):
+            decompress_files(spark.createDataFrame([*files, (name, body)], schema)).collect()

@@ -55,7 +55,7 @@ def test_decompress_publish_stores_exact_bytes(spark, tables, scratch):
     served = bf.served_files(tables)
     for row in got:
         stored = read_object(f"{scratch}/store", row.object_name)
-        assert bf.gunzip(bytes(served[row.filename]["content"]))[2] == stored == gzip.decompress(gzip.compress(stored))
+        assert (bf.gunzip(bytes(served[row.filename]["content"]))[2] or b"") == stored == gzip.decompress(gzip.compress(stored))
 
 
 def test_decompress_quarantine(spark, tables, scratch):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from feedlake.plans.catalog import merge_listings, merge_receipts, read_archive, read_catalog
 from feedlake.sources.listings import latest_usable_per_day
-from feedlake.streaming import monitors
+from feedlake.sources.portal import TablePortal
+from feedlake.streaming import announced, monitors
 from feedlake.streaming.files import ingest_new_files, read_ingested, read_quarantined
 
 RECEIPTS = "receipt_id long, listing_id long, object_name string, bucket string, ok boolean, error string, uploaded_at timestamp"
@@ -142,3 +143,38 @@ def test_the_latest_answer_may_list_no_files(spark, scratch):
     merge_listings(spark, f"{scratch}/archive", spark.createDataFrame(rows, LISTINGS))
     got = sorted((r.listing_id, r.usable, r.latest) for r in read_archive(spark, f"{scratch}/archive").collect())
     assert got == [(1, True, False), (2, False, True)]
+
+
+def test_announced_files_are_decompressed_once_whatever_the_batches(spark, scratch):
+    # Made-up announcements: repeats, a late record with an earlier time, names on two topics, and unusable records.
+    day = lambda n: b"2024-05-0%d_filenames" % n
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    records = [
+        (day(1), b'["a.gz", "gone.gz"]', "feed.s1.files", 0, 1, at(5), 0), (day(1), b'["a.gz", "bad.gz"]', "feed.s1.files", 0, 2, at(9), 0),
+        (day(2), b'["b.gz", "a.gz"]', "feed.s2.files", 0, 1, at(1), 0), (None, b'["c.gz"]', "feed.s1.files", 0, 3, at(0), 0),
+        (day(3), b"not json", "feed.s1.files", 0, 4, at(0), 0), (day(3), b'["empty.gz", "b.gz", "x/"]', "feed.s1.files", 0, 5, at(20), 0),
+    ]
+    served = [("a.gz", 200, gzip.compress(b"aa")), ("b.gz", 200, gzip.compress(b"b") + gzip.compress(b"\xff\r\n")), ("bad.gz", 200, gzip.compress(b"cut off")[:-3]),
+              ("gone.gz", 404, b"no"), ("c.gz", 200, gzip.compress(b"c")), ("empty.gz", 200, b""), ("x/", 200, gzip.compress(b"x"))]
+    spark.createDataFrame(served, "file_name string, status int, content binary").write.parquet(f"{scratch}/files")
+    downloads = []
+
+    class Store(TablePortal):
+        def download(self, names):
+            downloads.extend(r.filename for r in names.collect())
+            return super().download(names)
+
+    store = Store(None, spark.read.parquet(f"{scratch}/files"))
+    expected = [("a.gz", at(1), "decompressed", "a.csv", 2), ("b.gz", at(1), "decompressed", "b.csv", 4), ("bad.gz", at(9), "bad_archive", None, None),
+                ("empty.gz", at(20), "bad_archive", None, None), ("gone.gz", at(5), "missing", None, None), ("x/", at(20), "unwritable", None, None)]
+    for case, batches in enumerate([[records], [records[:1], records[1:2], records[2:] + records[:2]], [records[5:], records[:5], records]]):
+        landing, out, ck, root = (f"{scratch}/{n}-{case}" for n in ("landing", "out", "ck", "root"))
+        downloads.clear()
+        for rows in batches:
+            _land(spark, rows, RECORDS, landing)
+            for _ in range(2):  # the second run is a restart with nothing new
+                announced.announced_decompress_stream(spark, landing, spark.createDataFrame([], RECORDS).schema, store, root, out, ck)
+        assert sorted(tuple(r) for r in announced.read_decompressed(spark, out).collect()) == expected
+        assert sorted(downloads) == [e[0] for e in expected]
+        assert [open(f"{root}/{n}.csv", "rb").read() for n in "ab"] == [b"aa", b"b\xff\r\n"] and not os.path.exists(f"{root}/c.csv")
+        assert sorted(tuple(r)[2:] for r in announced.read_unusable(spark, out).collect()) == [(3, "null_key"), (4, "not_json")]
