@@ -23,7 +23,7 @@ ROW = "pipeline_row"
 
 def _numbered(docs: DataFrame, work_dir: str) -> DataFrame:
     """``docs`` with a number for each row, written once: ids may be missing or repeated."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{work_dir}/numbered")
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{work_dir}/numbered", compression="zstd")
 
 
 def _without(numbered: DataFrame, rejected: DataFrame, work_dir: str) -> DataFrame:

@@ -36,9 +36,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/feedlake/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Run ``df`` once, write it to ``path`` and return the written table."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 
