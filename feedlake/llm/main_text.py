@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.batches import map_batches
 
+# Raw text runs to the end of the page if its element is never closed. Other elements without text are skipped only if
+# they are closed before the next of their kind; an unclosed one is a tag like any other.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button|object|canvas|math|audio|video)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(noscript|template|svg|select|button|object|canvas|math|audio|video)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[!?/][^>]*>|<[a-zA-Z][^>]*\Z",
     re.DOTALL | re.IGNORECASE,
 )
@@ -37,7 +40,9 @@ _ROLE_SCORES = {"main": 2.0, "article": 3.0, "navigation": -8.0, "banner": -5.0,
 _BAD_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notices?|alert|comments?|disqus|respond|repl(?:y|ies)|"
     r"side-?bar|menus?|nav(?:bar|igation)?|breadcrumbs?|foot(?:er)?|masthead|site-?header|header|share|sharing|social|related|recommend(?:ed|ations)?|newsletter|"
-    r"subscribe|subscription|sign-?up|log-?in|pop-?up|modal|overlay|widget|toolbar|pagination|pager|search|tags|copyright|legal|disclaimer|teasers?|outbrain|taboola)"
+    r"subscribe|subscription|sign-?up|log-?in|pop-?up|modal|overlay|widget|toolbar|pagination|pager|search|tags|copyright|legal|disclaimer|teasers?|outbrain|taboola|"
+    r"werbung|anzeigen?|kommentare?|seitenleiste|fu(?:ss|ß)zeile|kopfzeile|hinweise?|publicit[eé]s?|commentaires?|pied-de-page|barre-lat[eé]rale|"
+    r"publicidad|anuncios?|comentarios?|pie-de-p[aá]gina|barra-lateral|avisos?)"
     r"(?=$|[\s_\d-])", re.IGNORECASE)
 # Class names that tell what an element has, lacks or is filed under, not what it is.
 _MODIFIERS = re.compile(r"(?:has|no|not|with|without|category|tag|type|format|status)[_-]", re.IGNORECASE)
@@ -49,7 +54,7 @@ _GOOD_NAMES = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|
 def blocks(page: str) -> list[tuple[str, float, int, int]]:
     """Text, score, parent and depth of each text block; a positive score speaks for content."""
     found, stack, counter = [], [("", 0.0, 0)], 0  # open elements: tag, score so far, number
-    text, linked, in_link, heading, at = [], 0, False, False, 0
+    text, linked, in_link, link_level, heading, at = [], 0, False, 0, False, 0
 
     def close():
         nonlocal linked
@@ -67,23 +72,24 @@ def blocks(page: str) -> list[tuple[str, float, int, int]]:
         if piece:
             text.append(piece)
             linked += len(piece) * in_link
-        end, tag, attributes = (token[k] if token[3] else token[k + 3] for k in (2, 3, 4))
+        end, tag, attributes = (token[k] if token[4] else token[k + 3] for k in (3, 4, 5))
         if not tag:
             continue
         tag = tag.lower()
         if tag == "a":
-            in_link = not end
+            in_link, link_level = not end, len(stack)
         elif tag == "br":
             text.append(" ")
         elif tag in _BLOCKS:
             close()
-            in_link = False
             heading = tag == "h1" and not end
             if tag in _CONTAINERS:
                 if end:
                     level = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
                     if level:
                         del stack[level:]
+                    # A link around blocks goes on after them; one that is never closed ends with its container.
+                    in_link = in_link and len(stack) >= link_level
                 else:
                     score = _TAG_SCORES.get(tag, 0.0)
                     if tag == "header" and any(s[0] in ("article", "main") for s in stack):

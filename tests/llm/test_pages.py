@@ -119,3 +119,29 @@ def test_no_pages_give_no_archives(spark, tmp_path):
     captures = warc.write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "r"), str(tmp_path / "w"))
     index = warc.write_index(captures, str(tmp_path / "r"), str(tmp_path / "w"))
     assert warc.read_records(warc.find_captures(captures.select("key"), index, str(tmp_path / "r")), str(tmp_path / "r")).count() == 0
+
+
+STORY = "<p>" + "The long story goes on with plain words and no links at all. " * 5 + "</p>"
+
+
+def _text(spark, page):
+    return extract_main_text(spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")).first().text
+
+
+@pytest.mark.parametrize("teaser", [
+    "<a href=x><h3>Another story</h3></a>", "<div><a href=x><div><h3>Another story</h3></div><p>Read what happened next door</p></a></div>",
+    "<ul><li><a href=x><h3>Another story</h3><p>with a summary</p></a><li><a href=y><h4>One more</h4></a></ul>"])
+def test_linked_teasers_are_left_out(spark, teaser):
+    assert _text(spark, f"<body><article><h1>Title</h1>{STORY}</article>{teaser}</body>") == "Title\n\n" + STORY[3:-4].strip()
+
+
+@pytest.mark.parametrize("tag", ["button", "select", "object", "canvas", "svg", "video", "template"])
+def test_an_unclosed_element_does_not_hide_the_article(spark, tag):
+    assert STORY[3:-4].strip() in _text(spark, f"<body><{tag} class=x><article>{STORY}</article><{tag}>inner</{tag}></body>")
+    assert _text(spark, f"<body><article>{STORY}<{tag}>inner</{tag}></article></body>") == STORY[3:-4].strip()
+
+
+@pytest.mark.parametrize("name", ["werbung", "kommentare", "publicité", "commentaires", "publicidad", "comentarios"])
+def test_boilerplate_names_in_other_languages(spark, name):
+    other = "<p>" + "Something else that nobody asked for stands here. " * 3 + "</p>"
+    assert _text(spark, f"<body><article>{STORY}</article><div class='{name}'>{other}</div></body>") == STORY[3:-4].strip()
