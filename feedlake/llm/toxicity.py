@@ -35,6 +35,9 @@ STEM = 5
 EXTRA_LENGTH = 50
 # What deviations from the shared counts are discounted by: documents, and standard errors of the count.
 DISCOUNT, ERRORS = 0.5, 2.5
+# Documents with a word come in clusters (copies, one author's texts), so counts vary more than independent draws:
+# the correlation between two of them.
+CLUSTERING = 0.03
 # How fast scores rise around the threshold.
 STEEPNESS = 5.0
 _MARKS = b".,!?:;|()\"'*#$%&"
@@ -98,7 +101,7 @@ def _counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _toxic_share(toxic, both, expected):
     """The share of toxic among ``both`` documents, smoothed towards the expected share."""
     deviation = toxic - both * expected
-    discount = DISCOUNT + ERRORS * F.sqrt(both * expected * (1 - expected))
+    discount = DISCOUNT + ERRORS * F.sqrt(both * expected * (1 - expected) * (1 + CLUSTERING * both))
     kept = F.when(F.abs(deviation) > discount, deviation * (1 - F.pow(discount / deviation, 2))).otherwise(0.0)
     return (both * expected + kept + expected) / (both + 1)
 

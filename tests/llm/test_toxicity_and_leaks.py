@@ -66,7 +66,7 @@ def test_word_ratios_equal_their_definition(spark):
     counts = {"good": (90, 3), "bad": (1, 30), "bads": (0, 2), "new": (0, 0), "rare": (1, 0), "b*": (0, 0), "good*": (90, 3), "bad*": (1, 30), "bads*": (0, 2), "rare*": (1, 0)}
 
     def share(toxic, both, expected):
-        deviation, discount = toxic - both * expected, 0.5 + 2.5 * (both * expected * (1 - expected)) ** 0.5
+        deviation, discount = toxic - both * expected, 0.5 + 2.5 * (both * expected * (1 - expected) * (1 + 0.03 * both)) ** 0.5
         kept = deviation * (1 - (discount / deviation) ** 2) if abs(deviation) > discount else 0
         return (both * expected + kept + expected) / (both + 1)
 
