@@ -24,6 +24,7 @@ from feedlake.plans import mirror as mirror_plans
 from feedlake.plans import repair as repair_plans
 from feedlake.plans import settlement
 from feedlake.plans.ingest import ingest
+from feedlake.plans.late_files import ingest_late_files
 from feedlake.reports import announcements as ann_reports
 from feedlake.reports import files as file_reports
 from feedlake.reports import listings as listing_reports
@@ -32,6 +33,7 @@ from feedlake.reports import receipts as receipt_reports
 from feedlake.reports import runs as run_reports
 from feedlake.sinks.messages import TopicSink, delivered
 from feedlake.sinks.objects import write_objects
+from feedlake.sinks.outbox import Outbox
 from feedlake.sources import announcements as ann
 from feedlake.sources import listings as lst
 from feedlake.sources.bodies import placed, read_bodies
@@ -333,6 +335,11 @@ def _sink(spark: SparkSession, sink):
     return sink if sink is not None else TopicSink("parquet", new_run_dir(spark, "topic"))
 
 
+def _resumable(sink, state: str | None) -> tuple:
+    """The sink and journal of a run that keeps ``state`` for the next one."""
+    return (sink, None) if state is None else (Outbox(sink, f"{state}/outbox"), f"{state}/journal")
+
+
 def _dates(values) -> list[dt.date]:
     """Dates given as ``datetime.date`` or ISO text."""
     return [v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v)) for v in values]
@@ -370,16 +377,21 @@ def _requested(spark: SparkSession, tables_dir: str, work_dir: str) -> DataFrame
     return materialize(requested_ingest_days(requests), f"{work_dir}/requested")
 
 
-def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, sink=None, portal=None) -> DataFrame:
+def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = None, sink=None, portal=None,
+                    state: str | None = None) -> DataFrame:
     """Ingest every (flow, day) valid run requests name, isolating failed days.
 
-    Columns: flow, list_date, outcome, filenames.
+    With the same ``state`` folder, ``root`` and ``sink``, a run goes on
+    where one that was broken off stopped: it downloads only the files not
+    stored yet and repeats no message. Columns: flow, list_date, outcome,
+    filenames.
     """
 
     work = new_run_dir(spark, "backfill")
     days = _requested(spark, tables_dir, work)
+    topics, journal = _resumable(_sink(spark, sink), state)
     result = ingest(spark, days, portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
-                    _sink(spark, sink), work, strict=False)
+                    topics, work, strict=False, journal=journal)
     return result.days.select("flow", "list_date", "outcome", "filenames")
 
 
@@ -416,6 +428,26 @@ def ingest_resume(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BU
     return result.days
 
 
+def late_files_ingest(spark: SparkSession, tables_dir: str, flow: str | None = None, root: str | None = None, sink=None,
+                      receipt_log: str | None = None, portal=None, bucket: str = DEFAULT_BUCKET,
+                      state: str | None = None) -> DataFrame:
+    """Store the files that joined a day after its announcement, and announce it again.
+
+    With the same ``state`` folder, ``root`` and ``sink``, a further run
+    returns only files not stored yet and repeats no message. Each stored
+    file gets a receipt in ``receipt_log``. Columns: flow, list_date,
+    filename, status, stored.
+    """
+
+    t = FeedTables(spark, tables_dir)
+    work = new_run_dir(spark, "late-files")
+    outbox, journal = _resumable(_sink(spark, sink), state or work)
+    late = ingest_late_files(t.portal_listings, t.announcements, portal or _portal(spark, tables_dir),
+                             root or new_run_dir(spark, "store"), outbox, journal, work, flow)
+    _log_receipts(late.receipts.where("ok"), bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
+    return late.files
+
+
 def backfill_until_complete(spark: SparkSession, tables_dir: str, bucket: str = DEFAULT_BUCKET,
                             root: str | None = None, sink=None, max_rounds: int = 3, portal=None) -> DataFrame:
     """Retry backfill rounds until each requested day is announced or given up.

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.functions.names import unwritable_name
+from feedlake.sinks.journal import TaskJournal
 
 RECEIPT_FIELDS = [
     T.StructField("n_bytes", T.LongType()),
@@ -91,12 +92,13 @@ def _receipt_schema(df: DataFrame, keep: list[str]) -> T.StructType:
 
 
 def write_objects(df: DataFrame, root: str, name_col: str = "object_name", content_col: str = "content",
-                  keep: list[str] | None = None, error_col: str | None = None) -> DataFrame:
+                  keep: list[str] | None = None, error_col: str | None = None, journal: str | None = None) -> DataFrame:
     """Write each row's bytes to ``root/<name>``; one receipt per row (lazy).
 
     A name that is empty, starts with ``/`` or ``\\`` or has a ``..`` segment
     is rejected without writing. When ``error_col`` is given, rows where it
     is set (a failed download, say) are not written and keep that error.
+    Tasks note what they stored in the folder ``journal``, if given.
     Receipt columns: ``keep`` (default: the name column), n_bytes, ok, error.
     """
     keep = list(keep or [name_col])
@@ -112,27 +114,30 @@ def write_objects(df: DataFrame, root: str, name_col: str = "object_name", conte
 
     def upload(batches):
         fs, base, local = open_store(root)
-        for batch in batches:
-            cols = batch.to_pydict()
-            n_bytes, ok, errors = [], [], []
-            for name, content, rejected, prior_error in zip(
-                cols[name_col], cols["_content"], cols["_rejected"], cols["_prior"]
-            ):
-                if prior_error is not None:
-                    n_bytes.append(None), ok.append(False), errors.append(prior_error)
-                elif rejected:
-                    n_bytes.append(None), ok.append(False), errors.append("rejected name: escapes the store root or is empty")
-                elif content is None:
-                    n_bytes.append(None), ok.append(False), errors.append("no content to write")
-                else:
-                    try:
-                        size = _with_retries(lambda: put_object(fs, base, local, name, [content]))
-                        n_bytes.append(size), ok.append(True), errors.append(None)
-                    except OSError as exc:
-                        n_bytes.append(None), ok.append(False), errors.append(f"write failed: {exc}")
-            out = {c: cols[c] for c in keep}
-            out.update(n_bytes=n_bytes, ok=ok, error=errors)
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+        with TaskJournal(journal, root) as notes:
+            for batch in batches:
+                cols = batch.to_pydict()
+                n_bytes, ok, errors = [], [], []
+                for name, content, rejected, prior_error in zip(
+                    cols[name_col], cols["_content"], cols["_rejected"], cols["_prior"]
+                ):
+                    if prior_error is not None:
+                        n_bytes.append(None), ok.append(False), errors.append(prior_error)
+                    elif rejected:
+                        n_bytes.append(None), ok.append(False), errors.append("rejected name: escapes the store root or is empty")
+                    elif content is None:
+                        n_bytes.append(None), ok.append(False), errors.append("no content to write")
+                    else:
+                        try:
+                            size = _with_retries(lambda: put_object(fs, base, local, name, [content]))
+                        except OSError as exc:
+                            n_bytes.append(None), ok.append(False), errors.append(f"write failed: {exc}")
+                        else:
+                            n_bytes.append(size), ok.append(True), errors.append(None)
+                            notes.stored(name, size)
+                out = {c: cols[c] for c in keep}
+                out.update(n_bytes=n_bytes, ok=ok, error=errors)
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return staged.mapInArrow(upload, out_schema)
 

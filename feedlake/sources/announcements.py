@@ -92,18 +92,22 @@ def announced_files(records: DataFrame) -> DataFrame:
     )
 
 
-def announced_days(records: DataFrame) -> DataFrame:
-    """Usable announcements per (flow upper-cased, list_date).
+def exact_day_records(records: DataFrame) -> DataFrame:
+    """The decoded records that announce a day of a flow.
 
-    A record counts for a flow's day when its key names the day, its value
-    is a JSON array of strings, and its topic is exactly
-    ``feed.<flow lower-cased>.files``. Columns: flow, list_date,
-    first_announced_at, last_announced_at, n_records.
+    The key names the day, the value is a JSON array of strings, and the
+    topic is exactly ``feed.<flow lower-cased>.files``.
     """
     decoded = decode_records(records).where("files_usable")
-    # The topic must be the lower-case form of the flow it names.
-    exact = decoded.where(F.col("flow").isNotNull() & (F.col("topic") == F.concat(
+    return decoded.where(F.col("flow").isNotNull() & (F.col("topic") == F.concat(
         F.lit("feed."), F.lower(F.col("flow")), F.lit(".files"))))
-    return exact.groupBy("flow", "list_date").agg(
+
+
+def announced_days(records: DataFrame) -> DataFrame:
+    """Usable announcements per (flow upper-cased, list_date).
+
+    Columns: flow, list_date, first_announced_at, last_announced_at, n_records.
+    """
+    return exact_day_records(records).groupBy("flow", "list_date").agg(
         F.min("timestamp").alias("first_announced_at"), F.max("timestamp").alias("last_announced_at"), F.count(F.lit(1)).alias("n_records")
     )

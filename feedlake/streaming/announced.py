@@ -15,7 +15,8 @@ from feedlake.functions.archives import OK, gunzip_lenient
 from feedlake.functions.names import csv_object_name
 from feedlake.sinks.objects import write_objects
 from feedlake.sources.announcements import RECORD_KEY, decode_records
-from feedlake.streaming.common import earlier_batches, landing_stream, path_exists, read_table, run_available, write_batch
+from feedlake.streaming.common import earlier_batches, landing_stream, read_table, run_available, write_batch
+from feedlake.workspace import path_exists
 
 FILES = "filename string, outcome string, object_name string, n_bytes bigint"
 

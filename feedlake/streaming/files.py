@@ -19,8 +19,7 @@ from feedlake.functions.archives import gunzip_lenient
 from feedlake.functions.names import csv_object_name
 from feedlake.sinks.objects import write_objects
 from feedlake.sources.folders import list_folder, read_files
-from feedlake.streaming.common import path_exists
-from feedlake.workspace import materialize, new_run_dir
+from feedlake.workspace import materialize, new_run_dir, path_exists
 
 
 def ingest_new_files(spark: SparkSession, landing: str, out_root: str, state: str) -> int:

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from feedlake.functions.names import flow_label, utc_date
 from feedlake.sources.announcements import RECORD_KEY, decode_records
 from feedlake.sources.listings import LISTING_COLUMNS, distinct_names, listing_reason, with_shape
-from feedlake.workspace import overwrite_partitions, within_span
 from feedlake.streaming.common import (
     earlier_batches,
     landing_stream,
     month_of,
-    path_exists,
     read_table,
     run_available,
     write_batch,
 )
+from feedlake.workspace import overwrite_partitions, path_exists, within_span
 
 DAY = ["flow", "list_date"]
 

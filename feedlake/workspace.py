@@ -36,6 +36,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/feedlake/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def materialize(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Run ``df`` once, write it to ``path`` and return the written table."""
     df.write.mode("errorifexists").parquet(path, compression=compression)
