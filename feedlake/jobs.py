@@ -668,14 +668,17 @@ def listing_http_scan(spark: SparkSession, days: DataFrame, portal) -> DataFrame
 
 
 def live_portal_ingest(spark: SparkSession, days: DataFrame, portal, root: str | None = None, topic: str | None = None, sink=None,
-                       bucket: str = DEFAULT_BUCKET, receipt_log: str | None = None) -> DataFrame:
+                       bucket: str = DEFAULT_BUCKET, receipt_log: str | None = None, state: str | None = None) -> DataFrame:
     """Ingest ``days`` (flow, list_date) from a live portal, isolating failed days.
 
+    With a ``state`` folder, a run that was broken off can be continued, as
+    in :func:`backfill_ingest`.
     Each stored file gets a receipt in ``receipt_log``. Columns: list_date,
     outcome, n_files and n_bytes (both 0 unless published).
     """
     work = new_run_dir(spark, "live-ingest")
-    result = ingest(spark, days, portal, root or new_run_dir(spark, "store"), _sink(spark, sink), work, strict=False, topic=topic)
+    topics, journal = _resumable(_sink(spark, sink), state)
+    result = ingest(spark, days, portal, root or new_run_dir(spark, "store"), topics, work, strict=False, topic=topic, journal=journal)
     _log_receipts(result.receipts.where("ok"), bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
     names = result.days.select("flow", "list_date", "outcome", F.explode_outer("filenames").alias("filename"))
     return names.join(result.receipts.select("filename", "n_bytes"), "filename", "left").groupBy("flow", "list_date", "outcome").agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.sinks.objects import write_objects
+from feedlake.plans.ingest import download_and_store, in_store
 from feedlake.sources.listings import latest_usable_per_day
 from feedlake.workspace import materialize
 
@@ -37,7 +37,6 @@ def repair(damaged: DataFrame, portal, root: str, work_dir: str) -> DataFrame:
     answer with status 200, and names that no store takes, are not repaired.
     """
     found = materialize(damaged, f"{work_dir}/damaged")
-    got = portal.download(found).withColumn(
-        "error", F.when(~F.coalesce(F.col("status") == 200, F.lit(False)), F.coalesce("error", F.lit("no full answer"))))
-    receipts = write_objects(got, root, name_col="filename", keep=["filename", "damage"], error_col="error")
-    return materialize(receipts.withColumnRenamed("ok", "repaired"), f"{work_dir}/repaired")
+    names = found.select("filename", F.lit(None).cast("bigint").alias("listing_id"))
+    receipts = materialize(download_and_store(portal, names, root, strict=False), f"{work_dir}/receipts")
+    return found.join(receipts, "filename").select("filename", "damage", in_store().alias("repaired"), "n_bytes", "error")

@@ -627,6 +627,23 @@ def served_files(folder):
     return {f["file_name"]: f for f in load(folder, "portal_files")}
 
 
+def late_files_ingest(folder):
+    announced = defaultdict(set)
+    for r in load(folder, "announcements"):
+        day, names, flow = decode(r)
+        if day is not None and names is not None and flow is not None and r["topic"] == f"feed.{flow.lower()}.files":
+            announced[(flow, day)] |= set(names)
+    served = served_files(folder)
+    out = []
+    for flow, day, *_, names in latest_listing_per_day(folder):
+        for name in names if (flow, day) in announced else []:
+            if name not in announced[(flow, day)]:
+                status = (served.get(name) or {"status": 404})["status"]
+                writable = name and name[0] not in "/\\" and ".." not in name.replace("\\", "/").split("/")
+                out.append((flow, day, name, status, bool(status == 200 and writable)))
+    return out
+
+
 def day_outcome(folder, flow, day, served=None):
     """(outcome before publishing, names) of a day of ``flow`` (lower-case)."""
     served = served if served is not None else served_files(folder)

@@ -60,6 +60,7 @@ CASES = {
     "reannounce_days": (lambda f: bf.reannounce_days(f), None),
     "listing_retry_effect": (lambda f: bf.listing_retry_effect(f), None),
     "announcement_listing_diff": (lambda f: bf.announcement_listing_diff(f), None),
+    "late_files_ingest": (lambda f: bf.late_files_ingest(f), None),
 }
 
 
