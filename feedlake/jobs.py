@@ -396,7 +396,7 @@ def backfill_ingest(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def _log_receipts(receipts: DataFrame, bucket: str, run: str, receipt_log: str) -> None:
-    """Append a run's receipts to a log in the layout of the upload receipts."""
+    """Append a run's receipts to a log in the layout of the upload receipts, with each object's MD5 besides."""
     receipts.select(
         F.abs(F.xxhash64(F.lit(run), "filename")).alias("receipt_id"),
         "listing_id",
@@ -405,6 +405,7 @@ def _log_receipts(receipts: DataFrame, bucket: str, run: str, receipt_log: str)
         "ok",
         "error",
         F.current_timestamp().alias("uploaded_at"),
+        "md5",
     ).write.mode("append").parquet(receipt_log)
 
 
@@ -529,7 +530,7 @@ def object_write(spark: SparkSession, tables_dir: str, root: str | None = None)
     files = FeedTables(spark, tables_dir).portal_files.where(F.col("status") == 200)
     staged = files.select(F.col("file_name").alias("object_name"), "content")
     receipts = write_objects(staged, root or new_run_dir(spark, "store"))
-    return materialize(receipts, new_run_dir(spark, "object-write"))
+    return materialize(receipts, new_run_dir(spark, "object-write")).drop("md5")
 
 
 def message_publish(spark: SparkSession, tables_dir: str, flow: str = DEFAULT_FLOW, topic: str = "files",
@@ -635,6 +636,14 @@ def settlement_run_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settlement.run_revisions(settlement_records_load(spark, tables_dir))
 
 
+def settlement_current_series(spark: SparkSession, tables_dir: str, series: str | None = None) -> DataFrame:
+    """Each settlement day's totals per period by its newest run, kept as a table at ``series`` (default: a new one)."""
+    series = series or new_run_dir(spark, "settlement-series")
+    settlement.update_current_series(series, settlement_records_load(spark, tables_dir))
+    return settlement.current_series(spark, series).select(
+        "flow", "settlement_date", "period", "run_type", "created_at", "n_records", "n_units", "total_1", "total_2")
+
+
 def bucket_repair(spark: SparkSession, tables_dir: str, flow: str | None = None, bucket: str = DEFAULT_BUCKET, root: str | None = None,
                   receipt_log: str | None = None, portal=None) -> DataFrame:
     """Store again the listed files that ``bucket`` lacks or holds damaged.
@@ -684,3 +693,22 @@ def live_portal_ingest(spark: SparkSession, days: DataFrame, portal, root: str |
     return names.join(result.receipts.select("filename", "n_bytes"), "filename", "left").groupBy("flow", "list_date", "outcome").agg(
         F.count("filename").cast("int").alias("n_files"), F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("n_bytes"),
     ).select("list_date", "outcome", "n_files", "n_bytes")
+
+
+def resumable_download(spark: SparkSession, tables_dir: str, portal, flow: str | None = None, root: str | None = None,
+                       bucket: str = DEFAULT_BUCKET, receipt_log: str | None = None) -> DataFrame:
+    """Store every file that ``flow`` (default: every flow) lists, from a live portal that breaks transfers off.
+
+    Transfers go on where they stopped, and all tasks together keep within
+    the portal's ``requests_per_second``. Each stored file gets a receipt in
+    ``receipt_log``. Columns: filename, status (200 for a completed file),
+    n_requests, n_bytes, md5.
+    """
+    t = FeedTables(spark, tables_dir)
+    listings = t.portal_listings if flow is None else t.portal_listings.where(flow_key("flow") == flow.strip().lower())
+    listed = lst.latest_usable_per_day(listings).select("listing_id", F.explode("names").alias("filename"))
+    names = listed.groupBy("filename").agg(F.max("listing_id").alias("listing_id"))
+    work = new_run_dir(spark, "resumable-download")
+    receipts = materialize(portal.download_to_store(names, root or new_run_dir(spark, "store"), keep_statuses=(200,)), work)
+    _log_receipts(receipts.where("ok"), bucket, work, receipt_log or new_run_dir(spark, "receipt-log"))
+    return receipts.select("filename", "status", "n_requests", "n_bytes", "md5")

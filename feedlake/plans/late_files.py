@@ -34,7 +34,7 @@ class LateFiles:
     """The written results of one run."""
 
     files: DataFrame  # flow, list_date, filename, status, stored: the late files that were not stored before
-    receipts: DataFrame  # filename, listing_id, status, n_bytes, ok, error
+    receipts: DataFrame  # filename, listing_id, status, n_bytes, ok, error, md5
     messages: DataFrame  # flow, list_date, topic, msg_key, msg_value
 
 

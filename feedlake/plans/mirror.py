@@ -82,7 +82,7 @@ def decompress_publish(names: DataFrame, portal, root: str, work_dir: str) -> Da
         gunzip_strict(F.col("filename"), F.col("content"), empty_ok=True).alias("content"),
     )
     receipts = write_objects(decompressed, root, name_col="object_name", keep=["filename", "object_name"])
-    return materialize(receipts, f"{work_dir}/receipts")
+    return materialize(receipts.drop("md5"), f"{work_dir}/receipts")
 
 
 def decompress_folder_publish(spark: SparkSession, folder: str, root: str, work_dir: str) -> DataFrame:

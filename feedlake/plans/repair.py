@@ -33,10 +33,10 @@ def damaged_files(listings: DataFrame, digests: DataFrame, objects: DataFrame, c
 def repair(damaged: DataFrame, portal, root: str, work_dir: str) -> DataFrame:
     """Download the ``damaged`` files again and store them under ``root``.
 
-    Columns: filename, damage, repaired, n_bytes, error. Files that do not
+    Columns: filename, damage, repaired, n_bytes, error, md5. Files that do not
     answer with status 200, and names that no store takes, are not repaired.
     """
     found = materialize(damaged, f"{work_dir}/damaged")
     names = found.select("filename", F.lit(None).cast("bigint").alias("listing_id"))
     receipts = materialize(download_and_store(portal, names, root, strict=False), f"{work_dir}/receipts")
-    return found.join(receipts, "filename").select("filename", "damage", in_store().alias("repaired"), "n_bytes", "error")
+    return found.join(receipts, "filename").select("filename", "damage", in_store().alias("repaired"), "n_bytes", "error", "md5")

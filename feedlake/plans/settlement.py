@@ -19,12 +19,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.functions.records import parse_records
+from feedlake.workspace import materialize, new_run_dir, overwrite_partitions, path_exists, within_span
 
 _TEXT = T.StringType()
 _PARSED = T.StructType([T.StructField(name, kind) for name, kind in {
     "file_name": _TEXT, "reason": _TEXT, "line_no": T.LongType(), "flow": _TEXT, "settlement_date": T.DateType(), "run_type": _TEXT,
     "created_at": T.TimestampNTZType(), "unit": _TEXT, "period": _TEXT, "value_1": _TEXT, "value_2": _TEXT, "code": _TEXT, "flag": _TEXT,
 }.items()])
+_SERIES = {
+    "flow": "string", "period": "int", "run_type": "string", "created_at": "timestamp_ntz", "file_name": "string", "n_records": "bigint",
+    "n_units": "bigint", "total_1": "decimal(22,3)", "total_2": "decimal(22,3)", "settlement_date": "date",
+}
 # Records that one returned batch holds at most.
 _BATCH_ROWS = 50_000
 
@@ -102,3 +107,39 @@ def run_revisions(records: DataFrame) -> DataFrame:
     return latest.withColumn("_before", F.lag(F.struct("run_type", "_f")).over(before)).select(
         *run, "_f.created_at", "_f.n_records", "_f.total_1", "_f.total_2", F.col("_before.run_type").alias("previous_run"),
         *[(F.col(f"_f.total_{i}") - F.col(f"_before._f.total_{i}")).alias(f"change_{i}") for i in (1, 2)])
+
+
+def current_series(spark: SparkSession, series: str) -> DataFrame:
+    """The series at ``series``: each settlement day's totals per period, by its newest run."""
+    return spark.read.schema(", ".join(map(" ".join, _SERIES.items()))).parquet(series)
+
+
+def update_current_series(series: str, records: DataFrame) -> None:
+    """Bring the series at ``series`` up to date with the ``records`` of some files.
+
+    Per flow and settlement date the file created last counts alone (then the
+    greatest name), so files may come in any order, in any batches and again.
+    Only settlement dates with a newer file are written.
+    """
+    spark, day = records.sparkSession, ["flow", "settlement_date"]
+    # Totals come before the choice of a file, so that a day's records are never gathered in one task.
+    totals = materialize(
+        records.groupBy(*day, "created_at", "file_name", "run_type", "period").agg(
+            F.count(F.lit(1)).alias("n_records"), F.countDistinct("unit").alias("n_units"),
+            F.sum("value_1").cast(_SERIES["total_1"]).alias("total_1"), F.sum("value_2").cast(_SERIES["total_2"]).alias("total_2")),
+        new_run_dir(spark, "series-totals"))
+    age = F.struct("created_at", "file_name")
+    newest = totals.groupBy(*day).agg(F.max(age).alias("_newest"))
+    kept = None
+    if path_exists(spark, series):
+        kept = within_span(current_series(spark, series), "settlement_date", totals)
+        held = kept.groupBy(*day).agg(F.max(age).alias("_held"))
+        newest = newest.join(held, day, "left").where("_held IS NULL OR _newest > _held").drop("_held")
+    newest = materialize(newest, new_run_dir(spark, "series-newest"))
+    rows = totals.join(newest, day).where(age == F.col("_newest")).select(*_SERIES)
+    if kept is not None:
+        # A date is one partition for all flows: those without a newer file stay as they are.
+        others = kept.join(newest.select("settlement_date").distinct(), "settlement_date", "left_semi").join(newest, day, "left_anti")
+        rows = rows.unionByName(others.select(*_SERIES))
+    rows = materialize(rows, new_run_dir(spark, "series-rows"))
+    overwrite_partitions(rows.repartition("settlement_date"), series, "settlement_date")

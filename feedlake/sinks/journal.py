@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from feedlake.workspace import path_exists
 
 COMMIT_SECONDS = 10.0
-_ENTRY = pa.schema([("root", pa.string()), ("filename", pa.string()), ("n_bytes", pa.int64())])
+_ENTRY = pa.schema([("root", pa.string()), ("filename", pa.string()), ("n_bytes", pa.int64()), ("md5", pa.string())])
 
 
 class TaskJournal:
@@ -34,7 +34,7 @@ class TaskJournal:
 
     def __init__(self, folder: str | None, root: str, every: float = COMMIT_SECONDS):
         self.folder, self.root, self.every = folder, root, every
-        self.notes: list[tuple[str, int]] = []
+        self.notes: list[tuple[str, int, str]] = []
         self.committed_at = time.monotonic()
 
     def __enter__(self) -> TaskJournal:
@@ -43,11 +43,11 @@ class TaskJournal:
     def __exit__(self, *_) -> None:
         self.commit()
 
-    def stored(self, filename: str, n_bytes: int) -> None:
+    def stored(self, filename: str, n_bytes: int, md5: str) -> None:
         """Note an object once it is whole in the store."""
         if self.folder is None:
             return
-        self.notes.append((filename, n_bytes))
+        self.notes.append((filename, n_bytes, md5))
         if time.monotonic() - self.committed_at >= self.every:
             self.commit()
 
@@ -55,8 +55,8 @@ class TaskJournal:
         from feedlake.sinks.objects import open_store, put_object
 
         if self.notes:
-            names, sizes = zip(*self.notes)
-            table = pa.table([[self.root] * len(names), names, sizes], schema=_ENTRY)
+            names, sizes, digests = zip(*self.notes)
+            table = pa.table([[self.root] * len(names), names, sizes, digests], schema=_ENTRY)
             buffer = pa.BufferOutputStream()
             pq.write_table(table, buffer)
             fs, base, local = open_store(self.folder)
@@ -66,8 +66,8 @@ class TaskJournal:
 
 
 def stored_before(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """The files that earlier runs noted as stored under ``root``: filename, n_bytes."""
-    schema = "root string, filename string, n_bytes bigint"
+    """The files that earlier runs noted as stored under ``root``: filename, n_bytes, md5."""
+    schema = "root string, filename string, n_bytes bigint, md5 string"
     notes = spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
     # A file may have been stored twice, by a task that ran again.
-    return notes.where(F.col("root") == root).groupBy("filename").agg(F.max("n_bytes").alias("n_bytes"))
+    return notes.where(F.col("root") == root).groupBy("filename").agg(F.max(F.struct("n_bytes", "md5")).alias("_n")).select("filename", "_n.*")

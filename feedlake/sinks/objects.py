@@ -15,6 +15,8 @@ see half an object; on object stores a broken write is deleted.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import re
 import time
@@ -33,8 +35,10 @@ RECEIPT_FIELDS = [
     T.StructField("n_bytes", T.LongType()),
     T.StructField("ok", T.BooleanType()),
     T.StructField("error", T.StringType()),
+    T.StructField("md5", T.StringType()),
 ]
 WRITE_ATTEMPTS = 3
+REJECTED = "rejected name: escapes the store root or is empty"
 COPY_CHUNK = 8 * 1024 * 1024
 # Stores where renaming copies the whole object.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
@@ -65,16 +69,22 @@ def _with_retries(action):
 
 def put_object(fs, base: str, local: bool, name: str, chunks) -> int:
     """Write the byte chunks as ``base/name``, replacing it; return the length."""
+    return put_hashed(fs, base, local, name, chunks)[0]
+
+
+def put_hashed(fs, base: str, local: bool, name: str, chunks) -> tuple[int, str]:
+    """Write the byte chunks as ``base/name``, replacing it; return the length and the MD5 as stores report it (base64)."""
     target = f"{base}/{name}"
     parent = target.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     renames = fs.type_name not in _OBJECT_STORES
     path = f"{parent}/.{uuid.uuid4().hex}.part" if renames else target
-    size = 0
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
     try:
         with fs.open_output_stream(path, compression=None) as out:
             for chunk in chunks:
                 out.write(chunk)
+                digest.update(chunk)
                 size += len(chunk)
         if renames:
             fs.move(path, target)
@@ -83,7 +93,7 @@ def put_object(fs, base: str, local: bool, name: str, chunks) -> int:
         if fs.get_file_info(path).type.name == "File":
             fs.delete_file(path)
         raise
-    return size
+    return size, base64.b64encode(digest.digest()).decode()
 
 
 def _receipt_schema(df: DataFrame, keep: list[str]) -> T.StructType:
@@ -91,6 +101,15 @@ def _receipt_schema(df: DataFrame, keep: list[str]) -> T.StructType:
     return T.StructType(fields + RECEIPT_FIELDS)
 
 
+def failed(error: str) -> tuple:
+    """The receipt of an object that was not written."""
+    return None, False, error, None
+
+
+def _receipt_columns(receipts: list[tuple]) -> dict[str, list]:
+    return {f.name: [r[i] for r in receipts] for i, f in enumerate(RECEIPT_FIELDS)}
+
+
 def write_objects(df: DataFrame, root: str, name_col: str = "object_name", content_col: str = "content",
                   keep: list[str] | None = None, error_col: str | None = None, journal: str | None = None) -> DataFrame:
     """Write each row's bytes to ``root/<name>``; one receipt per row (lazy).
@@ -99,7 +118,7 @@ def write_objects(df: DataFrame, root: str, name_col: str = "object_name", conte
     is rejected without writing. When ``error_col`` is given, rows where it
     is set (a failed download, say) are not written and keep that error.
     Tasks note what they stored in the folder ``journal``, if given.
-    Receipt columns: ``keep`` (default: the name column), n_bytes, ok, error.
+    Receipt columns: ``keep`` (default: the name column), n_bytes, ok, error, md5.
     """
     keep = list(keep or [name_col])
     prior = F.col(error_col) if error_col else F.lit(None).cast("string")
@@ -117,26 +136,25 @@ def write_objects(df: DataFrame, root: str, name_col: str = "object_name", conte
         with TaskJournal(journal, root) as notes:
             for batch in batches:
                 cols = batch.to_pydict()
-                n_bytes, ok, errors = [], [], []
+                receipts = []
                 for name, content, rejected, prior_error in zip(
                     cols[name_col], cols["_content"], cols["_rejected"], cols["_prior"]
                 ):
                     if prior_error is not None:
-                        n_bytes.append(None), ok.append(False), errors.append(prior_error)
+                        receipts.append(failed(prior_error))
                     elif rejected:
-                        n_bytes.append(None), ok.append(False), errors.append("rejected name: escapes the store root or is empty")
+                        receipts.append(failed(REJECTED))
                     elif content is None:
-                        n_bytes.append(None), ok.append(False), errors.append("no content to write")
+                        receipts.append(failed("no content to write"))
                     else:
                         try:
-                            size = _with_retries(lambda: put_object(fs, base, local, name, [content]))
+                            size, md5 = _with_retries(lambda: put_hashed(fs, base, local, name, [content]))
                         except OSError as exc:
-                            n_bytes.append(None), ok.append(False), errors.append(f"write failed: {exc}")
+                            receipts.append(failed(f"write failed: {exc}"))
                         else:
-                            n_bytes.append(size), ok.append(True), errors.append(None)
-                            notes.stored(name, size)
-                out = {c: cols[c] for c in keep}
-                out.update(n_bytes=n_bytes, ok=ok, error=errors)
+                            receipts.append((size, True, None, md5))
+                            notes.stored(name, size, md5)
+                out = {c: cols[c] for c in keep} | _receipt_columns(receipts)
                 yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return staged.mapInArrow(upload, out_schema)
@@ -148,7 +166,7 @@ def copy_objects(df: DataFrame, root: str, path_col: str = "path", name_col: str
     Content never enters a row: each file is copied in chunks from source to
     store inside the task. A missing or unreadable source, or a rejected
     name, gives a failed receipt and writes nothing. Receipt columns: path,
-    object_name, n_bytes, ok, error.
+    object_name, n_bytes, ok, error, md5.
     """
     staged = df.select(path_col, name_col, unwritable_name(F.col(name_col)).alias("_rejected"))
     out_schema = _receipt_schema(df, [path_col, name_col])
@@ -158,10 +176,10 @@ def copy_objects(df: DataFrame, root: str, path_col: str = "path", name_col: str
         fs, base, local = open_store(root)
         for batch in batches:
             cols = batch.to_pydict()
-            n_bytes, ok, errors = [], [], []
+            receipts = []
             for path, name, rejected in zip(cols[path_col], cols[name_col], cols["_rejected"]):
                 if rejected:
-                    n_bytes.append(None), ok.append(False), errors.append("rejected name: escapes the store root or is empty")
+                    receipts.append(failed(REJECTED))
                     continue
                 try:
                     src_fs, src_path, _ = open_store(path)
@@ -171,13 +189,13 @@ def copy_objects(df: DataFrame, root: str, path_col: str = "path", name_col: str
 
                     def run():
                         with src_fs.open_input_stream(src_path, compression=None) as src:
-                            return put_object(fs, base, local, name, iter(lambda: src.read(COPY_CHUNK), b""))
+                            return put_hashed(fs, base, local, name, iter(lambda: src.read(COPY_CHUNK), b""))
 
-                    size = _with_retries(run)
-                    n_bytes.append(size), ok.append(True), errors.append(None)
+                    size, md5 = _with_retries(run)
+                    receipts.append((size, True, None, md5))
                 except OSError as exc:
-                    n_bytes.append(None), ok.append(False), errors.append(f"copy failed: {exc}")
-            out = {path_col: cols[path_col], name_col: cols[name_col], "n_bytes": n_bytes, "ok": ok, "error": errors}
+                    receipts.append(failed(f"copy failed: {exc}"))
+            out = {path_col: cols[path_col], name_col: cols[name_col]} | _receipt_columns(receipts)
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return staged.mapInArrow(copy, out_schema)

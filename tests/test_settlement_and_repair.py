@@ -5,6 +5,7 @@ import datetime as dt
 import gzip
 import hashlib
 import os
+import pathlib
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -13,7 +14,7 @@ import pytest
 import brute_force as bf
 from feedlake import jobs
 from feedlake.functions.records import parse_records
-from feedlake.plans.settlement import load_records, quarantined_files, settlement_records
+from feedlake.plans.settlement import current_series, load_records, quarantined_files, settlement_records, update_current_series
 from feedlake.sinks.messages import TopicSink
 from feedlake.sinks.objects import read_object
 
@@ -69,6 +70,50 @@ def test_revisions_add_up(spark, tables):
     assert sorted(map(tuple, jobs.settlement_run_revisions(spark, tables).collect()), key=repr) == sorted(want, key=repr)
 
 
+def _current(records):
+    """Totals per period of each day's newest file."""
+    newest, groups = {}, defaultdict(list)
+    for r in records:
+        newest[r[2:4]] = max(newest.get(r[2:4], (r[5], r[0])), (r[5], r[0]))
+    for r in records:
+        if newest[r[2:4]] == (r[5], r[0]):
+            groups[(*r[2:4], r[7], *r[4:6])].append(r)
+    return sorted((*key, len(g), len({r[6] for r in g}), sum(r[8] for r in g), sum(r[9] for r in g)) for key, g in groups.items())
+
+
+def test_the_current_series_holds_the_newest_run(spark, tables):
+    got = jobs.settlement_current_series(spark, tables).collect()
+    assert got and sorted(map(tuple, got)) == _current(list(_records(tables)))
+
+
+def test_files_may_reach_the_series_in_any_order(spark, scratch):
+    def file(name, flow, day, made, periods):
+        rows = [(name, n, flow, dt.date(2024, 1, day), "SF", dt.datetime(2024, 2, made), f"U{n % 2}", p, Decimal(n), Decimal("0.5"), "", "")
+                for n, p in enumerate(periods, 2)]
+        return rows
+
+    files = [file("a", "S1", 5, 1, [1, 1, 2, 3]), file("b", "S1", 5, 2, [1, 2, 2]), file("c", "S2", 5, 1, [1]), file("d", "S1", 6, 1, [4]),
+             file("e", "S1", 5, 2, [9]), file("f", "S1", 7, 1, [1])]
+    schema = ("file_name string, line_no bigint, flow string, settlement_date date, run_type string, created_at timestamp_ntz, unit string, "
+              "period int, value_1 decimal(12,3), value_2 decimal(12,3), code string, flag string")
+    want = _current([r for f in files for r in f])
+    columns = ["flow", "settlement_date", "period", "run_type", "created_at", "n_records", "n_units", "total_1", "total_2"]
+    for n, batches in enumerate([[[0], [1, 2], [3, 4, 5], [0, 1]], [[4, 5], [3, 1], [2], [0]]]):
+        series = f"{scratch}/series-{n}"
+        for batch in batches:
+            update_current_series(series, spark.createDataFrame([r for i in batch for r in files[i]], schema))
+        assert sorted(tuple(r) for r in current_series(spark, series).select(columns).collect()) == want
+    # An older run, a known one and no records at all leave every file of the table in place.
+    before = {p: os.stat(p).st_ino for p in map(str, pathlib.Path(series).rglob("*.parquet"))}
+    for rows in (files[0] + files[4], []):
+        update_current_series(series, spark.createDataFrame(rows, schema))
+    assert before == {p: os.stat(p).st_ino for p in map(str, pathlib.Path(series).rglob("*.parquet"))}
+    # A newer run of one day leaves the other days' files in place.
+    update_current_series(series, spark.createDataFrame(file("g", "S1", 6, 9, [5]), schema))
+    after = set(map(str, pathlib.Path(series).rglob("*.parquet")))
+    assert {p.split("settlement_date=")[1][:10] for p in set(before) - after} == {"2024-01-06"}
+
+
 def test_reasons_of_damaged_files():
     good = "BPV|U1|1|-1.500|2.000||x"
     assert parse_records(_text(good))[2] == [(2, "U1", "1", "-1.500", "2.000", "", "x")]
