@@ -25,6 +25,7 @@ from feedlake.plans import repair as repair_plans
 from feedlake.plans import settlement
 from feedlake.plans.ingest import ingest
 from feedlake.plans.late_files import ingest_late_files
+from feedlake.plans.release import release_days
 from feedlake.reports import announcements as ann_reports
 from feedlake.reports import files as file_reports
 from feedlake.reports import listings as listing_reports
@@ -662,6 +663,20 @@ def bucket_repair(spark: SparkSession, tables_dir: str, flow: str | None = None,
     return result.select("filename", "damage", "repaired", "n_bytes")
 
 
+def audited_release(spark: SparkSession, tables_dir: str, flow: str | None = None, root: str | None = None, sink=None,
+                    quarantine: str | None = None, portal=None) -> DataFrame:
+    """Release the days of ``flow`` (default: every flow) to ``root`` whose files are all served, intact and complete.
+
+    Each released day is announced on its flow's topic; faulty files are
+    listed in the table at ``quarantine``. Columns: flow, list_date, outcome
+    (released, held or no_data), n_files, n_faulty, faults.
+    """
+    t = FeedTables(spark, tables_dir)
+    listings = t.portal_listings if flow is None else t.portal_listings.where(flow_key("flow") == flow.strip().lower())
+    return release_days(lst.latest_usable_per_day(listings), portal or _portal(spark, tables_dir), root or new_run_dir(spark, "store"),
+                        _sink(spark, sink), quarantine or new_run_dir(spark, "quarantine"), new_run_dir(spark, "audited-release"))
+
+
 # Against a live portal ------------------------------------------------------
 
 

@@ -101,7 +101,8 @@ class FailingPortal:
         bad = F.col("filename") == name
         return names.select(
             "*", F.when(bad, F.lit(status)).otherwise(200).cast("int").alias("status"), F.lit(1).cast("bigint").alias("n_bytes"),
-            (~bad).alias("ok"), F.when(bad, F.lit(error)).alias("error"))
+            (~bad).alias("ok"), F.when(bad, F.lit(error)).alias("error"),
+            F.lit(None).cast("string").alias("md5"))
 
 
 @pytest.mark.parametrize("status, error", [(None, "no response"), (200, "transfer failed"), (200, "write failed")])
