@@ -1,8 +1,9 @@
 """Gzip checks and decompression as vectorized per-file helpers.
 
 Spark has no gunzip expression, and ``binaryFile`` hands back compressed
-bytes, so decompression runs in pandas UDFs over Arrow batches (bounded in
-bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``). Each file is read
+bytes, so decompression runs in Arrow UDFs. Their input batches are bounded in
+bytes by ``spark.sql.execution.arrow.maxBytesPerBatch``; what files decompress
+to is not, so it is passed on a few megabytes at a time. Each file is read
 member by member with ``zlib`` so that concatenated members, CRLF line ends
 and non-UTF-8 bytes come back exactly, and a broken file can be classified
 instead of only raising.
@@ -13,12 +14,14 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 GZIP_MAGIC = b"\x1f\x8b"
 # Verdicts, in the order they are tested.
@@ -26,11 +29,20 @@ EMPTY, NOT_GZIP, TRUNCATED, OK = "empty", "not_gzip", "truncated", "ok"
 
 # Bytes of compressed data that zlib gets at a time.
 _FIRST_SLICE, _LAST_SLICE = 1 << 12, 1 << 20
+# Bytes of bodies that are passed on together at most, except for a single larger one.
+BATCH_BYTES = 16 * 1024 * 1024
 _INTEGER = re.compile(rb"-?[0-9]+")
 
 
 class GzipError(ValueError):
-    """A file that is not a complete gzip stream."""
+    """A file that is not a complete gzip stream; ``verdict`` says what it is."""
+
+    def __init__(self, name: str, verdict: str):
+        super().__init__(name, verdict)
+        self.name, self.verdict = name, verdict
+
+    def __str__(self) -> str:
+        return f"{self.name!r} is not a valid gzip stream ({self.verdict})"
 
 
 def inspect_gzip(data: bytes | None) -> tuple[str, int | None, bytes | None]:
@@ -67,7 +79,7 @@ def gunzip_exact(name: str, data: bytes | None, empty_ok: bool = False) -> bytes
         return b""
     verdict, _, payload = inspect_gzip(data)
     if verdict != OK:
-        raise GzipError(f"{name!r} is not a valid gzip stream ({verdict})")
+        raise GzipError(name, verdict)
     return payload
 
 
@@ -110,17 +122,33 @@ COUNTS_TYPE = T.StructType([
 ])
 
 
-def _gzip_report_batch(contents: pd.Series) -> pd.DataFrame:
+def in_pieces(values: Iterable[tuple[object, bytes | None]], kind: T.DataType) -> Iterator[pa.Array]:
+    """Arrays of the ``kind`` values, each given with the body it holds, of :data:`BATCH_BYTES` at most."""
+    size, found = 0, []
+    for value, body in values:
+        found.append(value)
+        size += len(body or b"")
+        if size >= BATCH_BYTES:
+            yield pa.array(found, to_arrow_type(kind))
+            size, found = 0, []
+    if found:
+        yield pa.array(found, to_arrow_type(kind))
+
+
+def _rows(names: list[str], rows: list[tuple]) -> list[dict]:
+    return [dict(zip(names, row)) for row in rows]
+
+
+def _gzip_report_batch(contents: pa.Array) -> pa.Array:
     rows = []
     for data in contents:
-        verdict, members, payload = inspect_gzip(data)
+        verdict, members, payload = inspect_gzip(data.as_py())
         if verdict == OK:
             rows.append((verdict, members, len(payload), b"\r\n" in payload, _is_utf8(payload),
                          hashlib.sha256(payload).hexdigest()))
         else:
             rows.append((verdict, None, None, None, None, None))
-    frame = pd.DataFrame(rows, columns=["verdict", "members", "n_bytes", "crlf", "utf8", "sha"])
-    return frame.astype({"members": "Int32", "n_bytes": "Int64", "crlf": "boolean", "utf8": "boolean"})
+    return pa.array(_rows(REPORT_TYPE.names, rows), to_arrow_type(REPORT_TYPE))
 
 
 def gzip_report(content: Column | str) -> Column:
@@ -132,8 +160,10 @@ def gzip_report(content: Column | str) -> Column:
     return _gzip_report(F.col(content) if isinstance(content, str) else content)
 
 
-def _gunzip_strict_batch(names: pd.Series, contents: pd.Series, empty_ok: pd.Series) -> pd.Series:
-    return pd.Series([gunzip_exact(*row) for row in zip(names, contents, empty_ok)], dtype=object)
+def _gunzip_strict_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for batch in batches:
+        payloads = (gunzip_exact(*(value.as_py() for value in row)) for row in zip(*batch))
+        yield from in_pieces(((payload, payload) for payload in payloads), T.BinaryType())
 
 
 def gunzip_strict(name: Column | str, content: Column | str, empty_ok: bool = False) -> Column:
@@ -143,13 +173,10 @@ def gunzip_strict(name: Column | str, content: Column | str, empty_ok: bool = Fa
     return _gunzip_strict(name, content, F.lit(empty_ok))
 
 
-def _gunzip_lenient_batch(contents: pd.Series) -> pd.DataFrame:
-    verdicts, payloads = [], []
-    for data in contents:
-        verdict, _, payload = inspect_gzip(data)
-        verdicts.append(verdict)
-        payloads.append(payload)
-    return pd.DataFrame({"verdict": verdicts, "content": payloads})
+def _gunzip_lenient_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for contents in batches:
+        checked = (inspect_gzip(data.as_py()) for data in contents)
+        yield from in_pieces((({"verdict": verdict, "content": payload}, payload) for verdict, _, payload in checked), GUNZIP_TYPE)
 
 
 def gunzip_lenient(content: Column | str) -> Column:
@@ -157,16 +184,15 @@ def gunzip_lenient(content: Column | str) -> Column:
     return _gunzip_lenient(F.col(content) if isinstance(content, str) else content)
 
 
-def _record_counts_batch(contents: pd.Series) -> pd.DataFrame:
+def _record_counts_batch(contents: pa.Array) -> pa.Array:
     rows = []
     for data in contents:
-        verdict, _, payload = inspect_gzip(data)
+        verdict, _, payload = inspect_gzip(data.as_py())
         if verdict == OK:
             rows.append((verdict, *count_records(payload)))
         else:
             rows.append((verdict, None, None))
-    frame = pd.DataFrame(rows, columns=["verdict", "n_records", "trailer_count"])
-    return frame.astype({"n_records": "Int64", "trailer_count": "Int64"})
+    return pa.array(_rows(COUNTS_TYPE.names, rows), to_arrow_type(COUNTS_TYPE))
 
 
 def record_counts(content: Column | str) -> Column:
@@ -176,10 +202,10 @@ def record_counts(content: Column | str) -> Column:
 
 # Marked nondeterministic so that Catalyst never copies a call into a
 # pushed-down filter: each file or body is parsed exactly once.
-_gzip_report = pandas_udf(_gzip_report_batch, REPORT_TYPE).asNondeterministic()
-_gunzip_strict = pandas_udf(_gunzip_strict_batch, T.BinaryType()).asNondeterministic()
-_gunzip_lenient = pandas_udf(_gunzip_lenient_batch, GUNZIP_TYPE).asNondeterministic()
-_record_counts = pandas_udf(_record_counts_batch, COUNTS_TYPE).asNondeterministic()
+_gzip_report = arrow_udf(_gzip_report_batch, REPORT_TYPE).asNondeterministic()
+_gunzip_strict = arrow_udf(_gunzip_strict_batches, T.BinaryType()).asNondeterministic()
+_gunzip_lenient = arrow_udf(_gunzip_lenient_batches, GUNZIP_TYPE).asNondeterministic()
+_record_counts = arrow_udf(_record_counts_batch, COUNTS_TYPE).asNondeterministic()
 
 
 def gunzip_chunks(chunks, name: str, empty_ok: bool = False):
@@ -199,13 +225,13 @@ def gunzip_chunks(chunks, name: str, empty_ok: bool = False):
                 if len(pending) < 2:
                     break
                 if pending[:2] != GZIP_MAGIC:
-                    raise GzipError(f"{name!r} is not a valid gzip stream ({NOT_GZIP if not seen_any else TRUNCATED})")
+                    raise GzipError(name, NOT_GZIP if not seen_any else TRUNCATED)
                 inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
                 seen_any = True
             try:
                 out = inflater.decompress(pending)
             except zlib.error as exc:
-                raise GzipError(f"{name!r} is not a valid gzip stream ({TRUNCATED})") from exc
+                raise GzipError(name, TRUNCATED) from exc
             if out:
                 yield out
             if inflater.eof:
@@ -213,6 +239,6 @@ def gunzip_chunks(chunks, name: str, empty_ok: bool = False):
             else:
                 pending = b""
     if not seen_any and (pending or not empty_ok):
-        raise GzipError(f"{name!r} is not a valid gzip stream ({EMPTY if not pending else NOT_GZIP})")
+        raise GzipError(name, EMPTY if not pending else NOT_GZIP)
     if inflater is not None or pending:
-        raise GzipError(f"{name!r} is not a valid gzip stream ({TRUNCATED})")
+        raise GzipError(name, TRUNCATED)

@@ -2,10 +2,12 @@ import gzip
 import hashlib
 import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from feedlake.functions import archives
 from feedlake.functions.archives import count_records, inspect_gzip
 from feedlake.operators.decompress import decompress_files
 
@@ -79,3 +81,14 @@ def test_decompress_files_gives_the_exact_bytes_or_fails_by_name(spark):
     for name, body in [("cut.gz", gzip.compress(b"some text")[:-4]), ("page.gz", b"<html>")]:
         with pytest.raises(Exception, match=f"{name}.* is not a valid gzip stream"):
             decompress_files(spark.createDataFrame([*files, (name, body)], schema)).collect()
+
+
+def test_decompressed_bodies_are_passed_on_a_few_megabytes_at_a_time():
+    # Small archives that decompress to 5 MB each, 100 MB in all.
+    plain = [bytes([i]) * 5_000_000 for i in range(20)]
+    packed = pa.array([gzip.compress(p) for p in plain])
+    strict = list(archives._gunzip_strict_batches(iter([(pa.array(["a.gz"] * 20), packed, pa.array([False] * 20))])))
+    lenient = [piece.field("content") for piece in archives._gunzip_lenient_batches(iter([packed]))]
+    for pieces in (strict, lenient):
+        assert [body.as_py() for piece in pieces for body in piece] == plain
+        assert max(piece.nbytes for piece in pieces) <= archives.BATCH_BYTES + 5_100_000
