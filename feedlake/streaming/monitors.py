@@ -105,8 +105,9 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
                                  max_files: int | None = None) -> None:
     """Keep, per (flow, list_date), the names of its latest usable announcement.
 
-    Usable records go to a record log; each batch recomputes only the days it
-    touched from that log and replaces their partitions of the table.
+    Usable records go to a record log; each batch recomputes only the months it
+    touched from that log and replaces their partitions of the table. A
+    partition per flow and day would be a folder for every few names.
     Unusable records are quarantined with topic, partition and offset.
     """
     seen, records = f"{out}/seen", f"{out}/records"
@@ -127,23 +128,22 @@ def announcement_consumer_stream(spark: SparkSession, landing: str, schema, out:
         write_batch(decoded.where("usable").select(*RECORD_KEY, "flow", "list_date", "month", "timestamp", "names"),
                     records, batch_id, by="month")
         write_batch(decoded.where(~F.col("usable")).select(*RECORD_KEY, "reason"), quarantine, batch_id)
-        touched = decoded.where("usable").select(*DAY, "month").distinct()
+        touched = decoded.where("usable").select("month").distinct()
         if touched.limit(1).count() == 0:
             return
         every = within_span(spark.read.parquet(records).where(F.col("batch_id") <= batch_id), "month", touched)
-        days = every.join(touched.select(*DAY), DAY, "left_semi")
-        latest = days.groupBy(*DAY).agg(
+        latest = every.join(touched, "month", "left_semi").groupBy(*DAY, "month").agg(
             F.max(F.struct("timestamp", "partition", "offset", "names")).alias("_last"),
             F.countDistinct(*RECORD_KEY).cast("int").alias("n_versions"),
         )
         # A day whose latest record names no files keeps one row without a name, which replaces its older ones.
         exploded = latest.select(
-            *DAY, F.posexplode_outer(F.array_distinct("_last.names")).alias("pos", "filename"),
+            *DAY, "month", F.posexplode_outer(F.array_distinct("_last.names")).alias("pos", "filename"),
             F.col("_last.timestamp").alias("announced_at"), "n_versions",
         ).withColumn("pos", F.col("pos").cast("int"))
-        # The replaced days are computed from the record log, never from the
+        # The replaced months are computed from the record log, never from the
         # table being overwritten, so they are written straight into it.
-        overwrite_partitions(exploded.repartition(*DAY), table, *DAY)
+        overwrite_partitions(exploded.hint("rebalance", "month"), table, "month")
 
     run_available(landing_stream(spark, landing, schema, max_files), handle, checkpoint)
 

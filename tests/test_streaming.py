@@ -178,3 +178,17 @@ def test_announced_files_are_decompressed_once_whatever_the_batches(spark, scrat
         assert sorted(downloads) == [e[0] for e in expected]
         assert [open(f"{root}/{n}.csv", "rb").read() for n in "ab"] == [b"aa", b"b\xff\r\n"] and not os.path.exists(f"{root}/c.csv")
         assert sorted(tuple(r)[2:] for r in announced.read_unusable(spark, out).collect()) == [(3, "null_key"), (4, "not_json")]
+
+
+def test_announced_days_of_a_month_share_a_partition(spark, scratch):
+    # Made-up announcements of 50 days in two months; one day of the first month is announced again later.
+    days = [dt.date(2024, 5, 1) + dt.timedelta(days=i) for i in range(50)]
+    rows = [(bytearray(f"{d}_filenames".encode()), bytearray(f'["{d}.gz"]'.encode()), "feed.s0142.files", 0, i, T0, 0) for i, d in enumerate(days)]
+    again = [(bytearray(b"2024-05-02_filenames"), bytearray(b'["new.gz"]'), "feed.s0142.files", 0, 99, T0 + dt.timedelta(hours=1), 0)]
+    landing, out, ck = (f"{scratch}/{n}" for n in ("landing", "out", "ck"))
+    for part in (rows, again):
+        _land(spark, part, RECORDS, landing)
+        monitors.announcement_consumer_stream(spark, landing, spark.createDataFrame([], RECORDS).schema, out, ck)
+    got = {r.list_date: (r.filename, r.n_versions) for r in monitors.read_announced(spark, out).collect()}
+    assert got == {d: (f"{d}.gz", 1) for d in days} | {days[1]: ("new.gz", 2)}
+    assert len([name for name in os.listdir(f"{out}/announced") if "=" in name]) == 2
