@@ -60,6 +60,14 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).mapInArrow(entries, FILE_SCHEMA)
 
 
+def spread_files(listing: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """``listing`` dealt over tasks that have about :data:`TARGET_PARTITION_BYTES` of files each."""
+    if parallelism is None:
+        total = listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+        parallelism = max(listing.sparkSession.sparkContext.defaultParallelism, -(-total // TARGET_PARTITION_BYTES))
+    return listing.repartition(parallelism, "path")
+
+
 def read_files(listing: DataFrame, parallelism: int | None = None) -> DataFrame:
     """Add ``content`` (the bytes of each listed path), read on executors.
 
@@ -67,11 +75,7 @@ def read_files(listing: DataFrame, parallelism: int | None = None) -> DataFrame:
     :data:`TARGET_PARTITION_BYTES` each) and files are spread over them by a
     hash of their path.
     """
-    spark = listing.sparkSession
-    if parallelism is None:
-        total = listing.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-        parallelism = max(spark.sparkContext.defaultParallelism, -(-total // TARGET_PARTITION_BYTES))
-    spread = listing.repartition(parallelism, "path")
+    spread = spread_files(listing, parallelism)
     out_schema = T.StructType(listing.schema.fields + [T.StructField("content", T.BinaryType())])
     names = out_schema.names
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.archives import gunzip_lenient
+from feedlake.functions.archives import EMPTY, NOT_GZIP, TRUNCATED
 from feedlake.functions.names import csv_object_name
-from feedlake.sinks.objects import write_objects
-from feedlake.sources.folders import list_folder, read_files
+from feedlake.sinks.objects import copy_objects
+from feedlake.sources.folders import list_folder, spread_files
 from feedlake.workspace import materialize, new_run_dir, path_exists
 
 
@@ -38,19 +38,11 @@ def ingest_new_files(spark: SparkSession, landing: str, out_root: str, state: st
     n = todo.count()
     if n == 0:
         return 0
-    checked = read_files(todo).select(
-        F.col("filename").alias("file_name"),
-        csv_object_name("filename").alias("object_name"),
-        gunzip_lenient("content").alias("_g"),
-    ).select(
-        "file_name", "object_name", F.col("_g.content").alias("content"),
-        F.when(F.col("_g.verdict") != "ok", F.col("_g.verdict")).alias("reason"),
-    )
-    receipts = materialize(
-        write_objects(checked, out_root, name_col="object_name", keep=["file_name", "object_name", "reason"],
-                      error_col="reason"),
-        f"{state}/runs/{run}/receipts",
-    )
+    named = spread_files(todo).select("path", F.col("filename").alias("file_name"), csv_object_name("filename").alias("object_name"))
+    # Each file is decompressed on its way into the store, so no task holds whole files.
+    stored = copy_objects(named, out_root, keep=["file_name", "object_name"], gunzip=True)
+    reason = F.when(F.col("error").isin(EMPTY, NOT_GZIP, TRUNCATED), F.col("error"))
+    receipts = materialize(stored.withColumn("reason", reason), f"{state}/runs/{run}/receipts")
     receipts.where(F.col("reason").isNotNull()).select("file_name", "reason").write.parquet(
         f"{state}/runs/{run}/quarantine"
     )

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from feedlake.plans.catalog import merge_listings, merge_receipts, read_archive, read_catalog
+from feedlake.sinks.objects import copy_objects, read_object
 from feedlake.sources.listings import latest_usable_per_day
 from feedlake.sources.portal import TablePortal
 from feedlake.streaming import announced, monitors
@@ -192,3 +193,20 @@ def test_announced_days_of_a_month_share_a_partition(spark, scratch):
     got = {r.list_date: (r.filename, r.n_versions) for r in monitors.read_announced(spark, out).collect()}
     assert got == {d: (f"{d}.gz", 1) for d in days} | {days[1]: ("new.gz", 2)}
     assert len([name for name in os.listdir(f"{out}/announced") if "=" in name]) == 2
+
+
+def test_files_are_decompressed_on_their_way_into_the_store(spark, scratch):
+    good = gzip.compress(b"a\r\n") + gzip.compress(b"\xff" * 100_000)
+    # Made-up archives, some of them broken on purpose.
+    files = {"good.gz": good, "none.gz": gzip.compress(b""), "cut.gz": good[:-3], "tail.gz": good + b"x", "page.gz": b"<html>", "zero.gz": b""}
+    os.makedirs(f"{scratch}/in")
+    for name, body in files.items():
+        with open(f"{scratch}/in/{name}", "wb") as out:
+            out.write(body)
+    rows = spark.createDataFrame([(f"{scratch}/in/{n}", n) for n in files] + [(f"{scratch}/in/good.gz", "../up")], "path string, object_name string")
+    got = {r.object_name: (r.ok, r.n_bytes, r.error) for r in copy_objects(rows, f"{scratch}/store", gunzip=True).collect()}
+    assert got.pop("../up")[0] is False
+    assert got == {"good.gz": (True, 100_003, None), "none.gz": (True, 0, None), "cut.gz": (False, None, "truncated"),
+                   "tail.gz": (False, None, "truncated"), "page.gz": (False, None, "not_gzip"), "zero.gz": (False, None, "empty")}
+    assert read_object(f"{scratch}/store", "good.gz") == b"a\r\n" + b"\xff" * 100_000
+    assert sorted(os.listdir(f"{scratch}/store")) == ["good.gz", "none.gz"]
