@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from feedlake.sources.bodies import placed, read_bodies
+from feedlake.sources.bodies import _Bodies, placed, read_bodies
 
 
 def test_bodies_are_found_by_their_place(spark, scratch):
@@ -20,3 +20,12 @@ def test_bodies_are_found_by_their_place(spark, scratch):
     got = read_bodies(wanted.join(files, "name", "left").withColumn("n", F.length("name"))).collect()
     assert len(got) == wanted.count()
     assert all((None if r.content is None else bytes(r.content)) == bodies.get(r.name) and r.n == len(r.name) for r in got)
+
+
+def test_a_large_row_group_is_not_read_whole(scratch):
+    bodies = [os.urandom(1_000_000) for _ in range(100)]
+    pq.write_table(pa.table({"content": pa.array(bodies, pa.binary())}), f"{scratch}/a.parquet", use_dictionary=False, write_batch_size=1)
+    before, reader = pa.total_allocated_bytes(), _Bodies("content")
+    assert reader.at(f"{scratch}/a.parquet", 0) == bodies[0]
+    assert pa.total_allocated_bytes() - before < 60_000_000
+    assert reader.at(f"{scratch}/a.parquet", 99) == bodies[99]
